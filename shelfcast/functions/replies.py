@@ -13,12 +13,18 @@ from __future__ import annotations
 import json
 import math
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's helpers to executors by value, so Python workers need only the
+# standard library and pandas, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FENCED = r"(?s)```(?:json)?(.*?)```"
 OBJECT_SPAN = r"(?s)(\{.*\})"
 PARSED_SCHEMA = T.StructType([

@@ -239,28 +239,30 @@ def compare_policies(context: DataFrame, replies: DataFrame) -> DataFrame:
         "reply_id", "reply_requested_at", "reply_latency_ms")
 
 
-def explain_decisions(decisions: DataFrame, context: DataFrame, version: str) -> DataFrame:
-    """An explanation record per decision: source, status, version, facts used and fallback detail."""
-    facts = context.select(
-        *SCENARIO, "history_actions",
-        F.struct(F.struct("inventory_qty", "projected_days_to_stockout", "inventory_risk_level").alias("inventory"),
-                 F.struct("supplier_risk_level", "supplier_risk_score", "reliability_score",
-                          "lead_time_days").alias("supplier"),
-                 F.struct("forecast_7d", "forecast_14d", "forecast_30d").alias("forecast"),
-                 F.struct("previous_action").alias("recommendation"),
-                 F.struct("open_po_count").alias("purchase_orders")).alias("_facts"),
-        F.array_compact(F.array(
-            F.when(F.col("inventory_risk_level").isNotNull(), F.lit(TOOLS[0])),
-            F.when(F.col("supplier_risk_level").isNotNull(), F.lit(TOOLS[1])),
-            F.when(F.col("forecast_7d").isNotNull(), F.lit(TOOLS[2])),
-            F.when(F.col("previous_action").isNotNull(), F.lit(TOOLS[3])),
-            F.when(F.col("open_po_count").isNotNull(), F.lit(TOOLS[4])))).alias("tools_used"))
+def explain_decisions(decided: DataFrame, version: str) -> DataFrame:
+    """An explanation record per decision: source, status, version, facts used and fallback detail.
+
+    ``decided`` is the hybrid output, which still carries every context column.
+    """
+    facts = F.struct(
+        F.struct("inventory_qty", "projected_days_to_stockout", "inventory_risk_level").alias("inventory"),
+        F.struct("supplier_risk_level", "supplier_risk_score", "reliability_score", "lead_time_days").alias("supplier"),
+        F.struct("forecast_7d", "forecast_14d", "forecast_30d").alias("forecast"),
+        F.struct("previous_action").alias("recommendation"),
+        F.struct("open_po_count").alias("purchase_orders"))
+    tools = F.array_compact(F.array(
+        F.when(F.col("inventory_risk_level").isNotNull(), F.lit(TOOLS[0])),
+        F.when(F.col("supplier_risk_level").isNotNull(), F.lit(TOOLS[1])),
+        F.when(F.col("forecast_7d").isNotNull(), F.lit(TOOLS[2])),
+        F.when(F.col("previous_action").isNotNull(), F.lit(TOOLS[3])),
+        F.when(F.col("open_po_count").isNotNull(), F.lit(TOOLS[4]))))
     src = F.coalesce(F.col("decision_engine"), F.lit("unknown"))
-    return decisions.join(facts, list(SCENARIO), "left").select(
-        *SCENARIO, src.alias("decision_source"), F.coalesce(F.col("engine_status"), F.lit("unknown")).alias("engine_status"),
+    return decided.select(
+        *SCENARIO, src.alias("decision_source"),
+        F.coalesce(F.col("engine_status"), F.lit("unknown")).alias("engine_status"),
         F.lit(version).alias("decision_version"), "complexity_score", "action", "confidence",
         F.slice(F.coalesce(F.col("history_actions"), F.array().cast("array<string>")), 1, 3).alias("recent_actions"),
         (src == "rule_fallback").alias("fallback_occurred"),
         F.when(src == "rule_fallback", F.coalesce(F.col("fallback_reason"), F.lit("model decision unavailable")))
         .alias("fallback_reason"),
-        "tools_used", F.to_json("_facts").alias("facts_json"))
+        tools.alias("tools_used"), F.to_json(facts).alias("facts_json"))

@@ -39,8 +39,9 @@ def day_numbers(day_cols: Sequence[str]) -> list[int]:
 
 def pack_days(wide: DataFrame, day_cols: Sequence[str]) -> DataFrame:
     """The wide rows with their day columns packed into one ``days`` array (in day order)."""
-    ids = [c for c in wide.columns if not DAY_COLUMN.match(c)]
-    return wide.select(*ids, F.array(*[F.col(c) for c in day_cols]).alias("days"))
+    ids = [f"`{c}`" for c in wide.columns if not DAY_COLUMN.match(c)]
+    days = ", ".join(f"`{c}`" for c in day_cols)
+    return wide.selectExpr(*ids, f"array({days}) AS days")
 
 
 def long_sales(wide: DataFrame, calendar: DataFrame, day_cols: Sequence[str],

@@ -47,7 +47,8 @@ def audit_table(name: str, raw: DataFrame, value_check: Column | None,
 
 def any_day_bad(day_cols: Sequence[str]) -> Column:
     """True when any day value of a wide sales row is NULL or negative."""
-    return F.exists(F.array(*[F.col(c) for c in day_cols]), lambda x: x.isNull() | (x < 0))
+    days = ", ".join(f"`{c}`" for c in day_cols)
+    return F.expr(f"exists(array({days}), x -> x IS NULL OR x < 0)")
 
 
 def quality_audit(wide: DataFrame, prices: DataFrame, stock: DataFrame, orders: DataFrame,

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT, Params
+from shelfcast.operators import audit
+from shelfcast.operators import decisions as dec
 from shelfcast.operators import features as feat
 from shelfcast.operators import forecast as fc
 from shelfcast.operators import normalize as norm
-from shelfcast.operators import risk
+from shelfcast.operators import reports, risk
 from shelfcast.operators import warehouse as wh
 from shelfcast.plans.materialize import materialize
 from shelfcast.sources.tables import RetailTables
@@ -179,3 +181,76 @@ class RetailPipeline:
     @cached_property
     def stores(self) -> DataFrame:
         return wh.store_dimension(self.wide, self.stock)
+
+    # ------------------------------------------------------------ reports
+    @cached_property
+    def supplier_report(self) -> DataFrame:
+        return reports.supplier_risk_report(self.supplier_snapshot, self.disruptions, self.po_current, self.p)
+
+    @cached_property
+    def daily_status(self) -> DataFrame:
+        return reports.daily_status(self.as_of, self.daily, self.stock, self.latest_stock, self.po_current,
+                                    self.disruptions, self.inventory_risk, self.supplier_report)
+
+    # ------------------------------------------------------------ decisions
+    @cached_property
+    def scenarios(self) -> DataFrame:
+        return self.replenishment.select("item_id", "store_id", "supplier_code")
+
+    @cached_property
+    def latest_recommendation(self) -> DataFrame:
+        return risk.latest_recommendation(self.registry)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return self.wide.select("item_id").distinct()
+
+    @cached_property
+    def open_pos(self) -> DataFrame:
+        return dec.open_po_counts(self.items, self.po_current)
+
+    @cached_property
+    def actions(self) -> DataFrame:
+        return self.t.agent_actions
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return dec.action_history(self.actions, self.p.history_limit)
+
+    @cached_property
+    def context(self) -> DataFrame:
+        return dec.decision_context(self.scenarios, self.inventory_risk, self.supplier_risk,
+                                    self.latest_recommendation, self.open_pos, self.history)
+
+    @cached_property
+    def replies(self) -> DataFrame:
+        return self.t.model_replies
+
+    @cached_property
+    def latest_replies(self) -> DataFrame:
+        """Each series' newest reply, parsed and validated, materialised once.
+
+        The parse runs Python on executors; writing its result keeps a retried or
+        recomputed task from parsing again and keeps every reader on the same rows.
+        """
+        return materialize(dec.latest_replies(self.replies), "latest_replies")
+
+    @cached_property
+    def hybrid(self) -> DataFrame:
+        return dec.flatten_decisions(dec.hybrid_decisions(self.context, self.latest_replies, self.p))
+
+    @cached_property
+    def decisions(self) -> DataFrame:
+        return self.hybrid.select(*dec.DECISION_COLUMNS)
+
+    @cached_property
+    def comparison(self) -> DataFrame:
+        return dec.compare_policies(self.context, self.latest_replies)
+
+    def explanations(self, version: str = "v1") -> DataFrame:
+        return dec.explain_decisions(self.hybrid, version)
+
+    # ------------------------------------------------------------ audit logs
+    @cached_property
+    def run_state(self) -> DataFrame:
+        return audit.run_state(self.t.agent_runs)

@@ -19,20 +19,26 @@ def conform(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) ->
     """Select ``schema``'s columns from ``df`` with their declared types.
 
     A value that does not fit its declared type becomes NULL (``try_cast``) and its
-    row is kept; a declared column the input lacks is a typed NULL.  Casts that are
-    no-ops are removed by the optimizer, so column pruning and filter pushdown still
-    reach the Parquet scan.
+    row is kept; a declared column the input lacks is a typed NULL.  When the input
+    already has the declared names and types the input is returned as is, and the
+    projection is otherwise one SQL expression list, so a table with thousands of
+    columns costs a single call into the JVM.
     """
     have = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
+    names = [f.name for f in schema.fields]
+    if not keep and list(have) == names and all(have[f.name] == f.dataType for f in schema.fields):
+        return df
+    exprs = []
     for f in schema.fields:
+        q = f"`{f.name}`"
         if f.name not in have:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            exprs.append(f"CAST(NULL AS {f.dataType.simpleString()}) AS {q}")
         elif have[f.name] == f.dataType:
-            cols.append(F.col(f.name))
+            exprs.append(q)
         else:
-            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
-    return df.select(*cols, *[df[k] for k in keep])
+            exprs.append(f"TRY_CAST({q} AS {f.dataType.simpleString()}) AS {q}")
+    exprs.extend(keep)
+    return df.selectExpr(*exprs)
 
 
 def table_path(root: str, name: str) -> str:
