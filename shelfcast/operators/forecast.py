@@ -198,3 +198,55 @@ def outlook_from_summary(summary: DataFrame, champion: Column) -> DataFrame:
     return (out.withColumn("forecast_7d", F.col("forecast_daily_demand") * 7)
             .withColumn("forecast_14d", F.col("forecast_daily_demand") * 14)
             .withColumn("forecast_30d", F.col("forecast_daily_demand") * 30))
+
+
+ENSEMBLE_FEATURES = ["rolling_7d_avg", "rolling_7d_stddev", "rolling_30d_avg", "rolling_30d_stddev", "sales_velocity",
+                     "expanding_avg", "expanding_stddev", "expanding_cv", "weekday"]
+
+
+def holdout_split(training: DataFrame, holdout_start: Column) -> tuple[DataFrame, DataFrame]:
+    """Time-ordered split: rows dated before ``holdout_start`` train, the rest are held out."""
+    rows = training.withColumn("weekday", F.dayofweek("date").cast("double"))
+    return rows.filter(F.col("date") < holdout_start), rows.filter(F.col("date") >= holdout_start)
+
+
+def fit_boosted(train: DataFrame, p: Params = DEFAULT, seed: int = 42):
+    """Fit a gradient-boosted regression of next-day sales on the training features."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import Imputer, VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    filled = [f"{c}_f" for c in ENSEMBLE_FEATURES]
+    stages = [
+        Imputer(inputCols=ENSEMBLE_FEATURES, outputCols=filled, strategy="mean"),
+        VectorAssembler(inputCols=filled, outputCol="features"),
+        GBTRegressor(featuresCol="features", labelCol="label", maxIter=p.gbt_max_iter, maxDepth=p.gbt_max_depth,
+                     seed=seed, checkpointInterval=10, lossType="squared"),
+    ]
+    data = train.withColumn("label", F.col("target").cast("double"))
+    for c in ENSEMBLE_FEATURES:
+        data = data.withColumn(c, F.col(c).cast("double"))
+    return Pipeline(stages=stages).fit(data)
+
+
+def ensemble_predictions(model, holdout: DataFrame, seasonal: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """Holdout rows with the boosted prediction and the seasonal/boosted blend for the target day."""
+    rows = holdout
+    for c in ENSEMBLE_FEATURES:
+        rows = rows.withColumn(c, F.col(c).cast("double"))
+    scored = model.transform(rows).withColumn("boosted_demand", F.greatest(F.col("prediction"), F.lit(0.0)))
+    seas = seasonal.select(*SERIES, F.col("forecast_date").alias("_target_date"),
+                           F.col("predicted_demand").alias("seasonal_demand"))
+    out = scored.withColumn("_target_date", F.date_add("date", 1)).join(seas, [*SERIES, "_target_date"], "left")
+    ens = (F.lit(p.ensemble_seasonal_weight) * F.coalesce(F.col("seasonal_demand"), F.col("boosted_demand"))
+           + F.lit(p.ensemble_boosted_weight) * F.col("boosted_demand"))
+    return out.select(*SERIES, "date", "target", "boosted_demand", ens.alias("ensemble_demand"), "rolling_7d_avg")
+
+
+def holdout_wmape(scored: DataFrame) -> DataFrame:
+    """WMAPE of the ensemble and of the 7-day average on the same holdout rows."""
+    a = F.col("target").cast("double")
+    return scored.agg(
+        F.try_divide(F.sum(F.abs(a - F.col("ensemble_demand"))), F.sum(F.abs(a))).alias("ensemble_wmape"),
+        F.try_divide(F.sum(F.abs(a - F.col("rolling_7d_avg"))), F.sum(F.abs(a))).alias("baseline_wmape"),
+        F.count(F.lit(1)).alias("holdout_rows"))

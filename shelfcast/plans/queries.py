@@ -442,3 +442,24 @@ def tool_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = upserts.start_tool_health_stream(spark, t.path("tool_calls"), f"{work}/table", f"{work}/checkpoint")
     upserts.run_to_completion(q)
     return upserts.read_tool_health(spark, f"{work}/table")
+
+
+def boosted_forecast_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted next-day demand blended 0.6/0.4 with the seasonal model, on a 28-day holdout.
+
+    The model is fitted on training rows before the holdout only; the fitted model and
+    its holdout metrics are saved under the shared checkpoint folder.
+    """
+    from shelfcast.plans.materialize import materialize
+    p = pipeline(spark, data_dir)
+    holdout_start = F.date_sub(p.last_sales_date, DEFAULT.holdout_days - 1)
+    training = materialize(p.training, "ensemble_training")
+    train, holdout = fc.holdout_split(training, holdout_start)
+    model = fc.fit_boosted(train)
+    seasonal = fc.seasonal_forecast(fc.seasonal_fit(p.daily.filter(F.col("date") < holdout_start)),
+                                    horizon=DEFAULT.holdout_days + 1)
+    scored = materialize(fc.ensemble_predictions(model, holdout, seasonal), "ensemble_holdout")
+    work = _work_dir(spark, "boosted_forecast_ensemble")
+    model.write().overwrite().save(f"{work}/model")
+    fc.holdout_wmape(scored).write.mode("overwrite").json(f"{work}/metrics")
+    return scored.select("item_id", "store_id", "date", "target", "boosted_demand", "ensemble_demand")
