@@ -189,3 +189,20 @@ def fallback_rate(log: DataFrame, p: Params = DEFAULT) -> DataFrame:
     pct = F.coalesce(F.try_divide(100.0 * F.col("fallback_count"), F.col("total_decisions").cast("double")), F.lit(0.0))
     return agg.select("total_decisions", "fallback_count", pct.alias("fallback_pct"),
                       (pct > p.fallback_flag_pct).alias("is_flagged"))
+
+
+def pipeline_health(stage_runs: DataFrame, healthy_quality: float = 0.99) -> DataFrame:
+    """Per pipeline and UTC day: records processed and failed, runtime, quality and a status.
+
+    ``stage_runs`` has one row per stage run: ``pipeline, stage, started_at, finished_at,
+    records_processed, records_failed, status``.  Quality is 1 - failed / processed.
+    """
+    secs = (F.unix_micros("finished_at") - F.unix_micros("started_at")).cast("double") / 1e6
+    agg = stage_runs.groupBy("pipeline", F.to_date("started_at").alias("run_date")).agg(
+        F.sum("records_processed").cast("long").alias("records_processed"),
+        F.sum("records_failed").cast("long").alias("records_failed"), F.sum(secs).alias("runtime_seconds"),
+        F.count_if(F.col("status") == "FAILED").alias("failed_stages"), F.count(F.lit(1)).alias("stage_runs"))
+    quality = 1 - F.try_divide(F.col("records_failed").cast("double"), F.col("records_processed").cast("double"))
+    return agg.withColumn("quality_score", quality).withColumn(
+        "health_status", F.when(F.coalesce(F.col("quality_score"), F.lit(0.0)) >= healthy_quality, "HEALTHY")
+        .otherwise("DEGRADED"))

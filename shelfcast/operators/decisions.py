@@ -266,3 +266,113 @@ def explain_decisions(decided: DataFrame, version: str) -> DataFrame:
         F.when(src == "rule_fallback", F.coalesce(F.col("fallback_reason"), F.lit("model decision unavailable")))
         .alias("fallback_reason"),
         tools.alias("tools_used"), F.to_json(facts).alias("facts_json"))
+
+
+# ---------------------------------------------------------------- point lookups
+
+def lookup_inventory_risk(scenarios: DataFrame, risk: DataFrame) -> DataFrame:
+    """Stock, forecasts, days to stockout and risk level of each scenario's series (NULL if none)."""
+    return scenarios.join(risk.select("item_id", "store_id", "inventory_qty", "forecast_7d", "forecast_14d",
+                                      "forecast_30d", "projected_days_to_stockout", "risk_level"),
+                          ["item_id", "store_id"], "left")
+
+
+def lookup_supplier_risk(scenarios: DataFrame, supplier_risk: DataFrame) -> DataFrame:
+    """The whole supplier risk row of each scenario's supplier (NULL if none)."""
+    return scenarios.join(supplier_risk, "supplier_code", "left")
+
+
+def lookup_forecast(scenarios: DataFrame, risk: DataFrame) -> DataFrame:
+    """7, 14 and 30-day forecasts of each scenario's series, read from the inventory risk table."""
+    return scenarios.join(risk.select("item_id", "store_id", "forecast_7d", "forecast_14d", "forecast_30d"),
+                          ["item_id", "store_id"], "left")
+
+
+# ---------------------------------------------------------------- prompts and batch scoring
+
+PROMPT_TEMPLATE = (
+    "Decide the replenishment action for item %s at store %s (supplier %s). "
+    "Stock on hand: %s units. Forecast demand: %s units over 7 days, %s over 14 days, %s over 30 days. "
+    "Projected days to stockout: %s. Inventory risk: %s. Supplier risk: %s (score %s, reliability %s). "
+    "Open purchase orders: %s. Previous recommendation: %s. Recent actions: %s. "
+    "Answer with a JSON object with the fields action (EXPEDITE_PO, REORDER, SUPPLIER_ALERT or NO_ACTION), "
+    "priority (CRITICAL, HIGH, MEDIUM or LOW), confidence (0 to 1) and reasoning.")
+
+
+def _show(c: str) -> Column:
+    return F.coalesce(F.col(c).cast("string"), F.lit("unknown"))
+
+
+def render_prompts(context: DataFrame) -> DataFrame:
+    """One model prompt per scenario from its context values; missing values read 'unknown'."""
+    fields = ["item_id", "store_id", "supplier_code", "inventory_qty", "forecast_7d", "forecast_14d", "forecast_30d",
+              "projected_days_to_stockout", "inventory_risk_level", "supplier_risk_level", "supplier_risk_score",
+              "reliability_score", "open_po_count", "previous_action"]
+    recent = F.coalesce(F.nullif(F.array_join(F.slice("history_actions", 1, 3), ", "), F.lit("")), F.lit("none"))
+    return context.select(*SCENARIO, F.format_string(PROMPT_TEMPLATE, *[_show(c) for c in fields], recent)
+                          .alias("prompt"))
+
+
+SCORED_SCHEMA = "item_id string, store_id string, supplier_code string, reply_text string, error_message string, latency_ms double"
+
+
+def score_with_model(prompts: DataFrame, predict) -> DataFrame:
+    """Batch model inference: ``predict(list_of_prompts) -> list_of_replies`` per Arrow batch.
+
+    Runs with ``mapInPandas`` so each executor calls the model once per batch; a
+    failing batch becomes per-row ``error_message`` values instead of failing the job.
+    Calls are not pure, so callers should materialise the result before reusing it.
+    """
+    import time
+
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            start = time.perf_counter()
+            try:
+                replies, errors = list(predict(pdf["prompt"].tolist())), [None] * len(pdf)
+            except Exception as exc:  # a model failure is data, not a job failure
+                replies, errors = [None] * len(pdf), [f"{type(exc).__name__}: {exc}"] * len(pdf)
+            per_row = 1000.0 * (time.perf_counter() - start) / max(len(pdf), 1)
+            yield pd.DataFrame({"item_id": pdf["item_id"], "store_id": pdf["store_id"],
+                                "supplier_code": pdf["supplier_code"], "reply_text": replies,
+                                "error_message": errors, "latency_ms": [per_row] * len(pdf)})
+
+    return prompts.mapInPandas(run, SCORED_SCHEMA)
+
+
+# ---------------------------------------------------------------- log rows of a decision run
+
+def action_log_rows(decisions: DataFrame, recorded_at: Column) -> DataFrame:
+    """One PENDING inventory action per decision, keyed by a deterministic action id."""
+    return decisions.select(
+        F.xxhash64("item_id", "store_id", "supplier_code", recorded_at).alias("action_id"),
+        F.lit("inventory").alias("entity_type"), item_number("item_id").alias("entity_id"),
+        F.col("action").alias("action_type"), F.col("reasoning").alias("recommendation_reason"),
+        recorded_at.alias("recommendation_timestamp"), F.lit("PENDING").alias("action_status"),
+        F.lit(None).cast("timestamp").alias("resolved_timestamp"))
+
+
+def tool_log_rows(explanations: DataFrame, run_id: str, recorded_at: Column) -> DataFrame:
+    """One lookup-call row per tool a decision's facts came from, with entity and success flag."""
+    rows = explanations.select("item_id", "supplier_code", F.explode("tools_used").alias("tool_name"))
+    supplier_tool = F.col("tool_name") == TOOLS[1]
+    return rows.select(
+        F.xxhash64(F.lit(run_id), "item_id", "supplier_code", "tool_name").alias("tool_execution_id"),
+        F.lit(run_id).alias("run_id"), "tool_name",
+        F.when(supplier_tool, "supplier").otherwise("product").alias("entity_type"),
+        F.when(supplier_tool, F.regexp_extract("supplier_code", r"(\d+)$", 1).try_cast("bigint"))
+        .otherwise(item_number("item_id")).alias("entity_id"),
+        recorded_at.alias("execution_start_timestamp"), recorded_at.alias("execution_end_timestamp"),
+        F.lit(None).cast("double").alias("execution_duration_ms"), F.lit(True).alias("success_flag"),
+        F.lit(None).cast("string").alias("error_message"))
+
+
+def explanation_rows(explanations: DataFrame, recorded_at: Column) -> DataFrame:
+    """Explanations flattened for the append-only log: arrays and facts as JSON text."""
+    return explanations.select(
+        "item_id", "store_id", "supplier_code", "decision_source", "engine_status", "decision_version",
+        "complexity_score", "action", "confidence", "fallback_occurred", "fallback_reason",
+        F.to_json("recent_actions").alias("recent_actions_json"), F.to_json("tools_used").alias("tools_used_json"),
+        "facts_json", recorded_at.alias("recorded_at"))

@@ -63,6 +63,16 @@ def forecast_metrics(predictions: DataFrame) -> DataFrame:
             .withColumn("is_active", F.col("rank") == 1))
 
 
+def model_leaderboard(metrics: DataFrame) -> DataFrame:
+    """Models in ascending WMAPE order (NULL last, ties by name)."""
+    return metrics.orderBy(F.col("wmape").asc_nulls_last(), F.col("model_name").asc())
+
+
+def select_champion(metrics: DataFrame) -> DataFrame:
+    """The one active model row with its four accuracy metrics."""
+    return metrics.filter(F.col("rank") == 1).select("model_name", "mae", "rmse", "mape", "wmape", "is_active")
+
+
 def champion_name(metrics: DataFrame) -> Column:
     """Scalar subquery: the active (rank 1) model's name."""
     return metrics.filter(F.col("rank") == 1).select(F.max("model_name")).scalar()

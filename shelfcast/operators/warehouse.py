@@ -219,6 +219,12 @@ def inventory_health(latest: DataFrame, as_of: Column, p: Params = DEFAULT) -> D
 TRACKED = ["supplier_name", "supplier_category", "lead_time_days", "risk_score", "supplier_status"]
 
 
+def scd2_init(df: DataFrame, as_of: Column) -> DataFrame:
+    """Open version one of every entity: starts at ``as_of``, no end, current, INSERT, not deleted."""
+    return df.withColumns({"effective_start_date": as_of, "effective_end_date": F.lit(None).cast("date"),
+                           "is_current": F.lit(True), "change_type": F.lit("INSERT"), "is_deleted": F.lit(False)})
+
+
 def supplier_scd2(feed: DataFrame) -> DataFrame:
     """Replay monthly supplier snapshots into a versioned dimension.
 

@@ -76,3 +76,27 @@ class RetailTables:
     def day_columns(self) -> list[str]:
         """Day columns of the wide sales table (read from the file footer only)."""
         return schemas.day_columns(self.spark.read.parquet(self.path("sales_wide")).columns)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a raw CSV export (with header) against its declared schema, never inferring types.
+
+    For the wide sales table the day columns are taken from the header line; values
+    that do not parse as their declared type become NULL and the row is kept.
+    """
+    if name == "sales_wide":
+        header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+        schema = schemas.sales_wide_schema(header)
+    else:
+        schema = schemas.FIXED[name]
+    return spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
+
+
+def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row-count audit: one ``(table_name, row_count)`` row per table, from partial counts."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+             for n, df in tables.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
