@@ -178,26 +178,38 @@ def price_change(prices: DataFrame) -> DataFrame:
 def hierarchy_stats(daily: DataFrame, products: DataFrame) -> DataFrame:
     """Totals, mean daily units, volatility and product counts at item, category, store and total level.
 
-    One ``GROUPING SETS`` aggregation builds the daily totals of all four levels from
-    a single expansion of the daily rows (each with a map-side partial sum); a second
-    aggregation turns each level's daily totals into mean and sample stddev.  The
-    product counts come from the small distinct series table, not the daily rows.
+    Daily totals are rolled up the hierarchy instead of expanding every daily row
+    four ways: item and store totals per day come from the daily rows (two partial
+    aggregations), category totals from the item totals, and the grand total from the
+    category totals.  A second aggregation turns each level's daily totals into mean
+    and sample stddev; product counts come from the small distinct series table.
     """
     q = F.coalesce(F.col("sales_qty"), F.lit(0)).cast("long")
+    rows = daily.select("item_id", "store_id", "date", q.alias("q"))
     cats = products.select("item_id", "cat_id")
-    rows = daily.select("item_id", "store_id", "date", q.alias("q")).join(cats, "item_id", "left")
-    lvl = (F.when(F.grouping("item_id") == 0, "item").when(F.grouping("cat_id") == 0, "category")
-           .when(F.grouping("store_id") == 0, "store").otherwise("total"))
-    val = F.coalesce(F.col("item_id"), F.col("cat_id"), F.col("store_id"))
-    per_day = (rows.groupingSets([["item_id", "date"], ["cat_id", "date"], ["store_id", "date"], ["date"]],
-                                 "item_id", "cat_id", "store_id", "date")
-               .agg(F.sum("q").alias("units"), lvl.alias("level"), val.alias("level_value")))
+    item_day = rows.groupBy("item_id", "date").agg(F.sum("q").alias("units"))
+    store_day = rows.groupBy("store_id", "date").agg(F.sum("q").alias("units"))
+    cat_day = item_day.join(cats, "item_id", "left").groupBy("cat_id", "date").agg(F.sum("units").alias("units"))
+    total_day = cat_day.groupBy("date").agg(F.sum("units").alias("units"))
+    per_day = (item_day.select(F.lit("item").alias("level"), F.col("item_id").alias("level_value"), "date", "units")
+               .unionByName(cat_day.select(F.lit("category").alias("level"), F.col("cat_id").alias("level_value"),
+                                           "date", "units"))
+               .unionByName(store_day.select(F.lit("store").alias("level"), F.col("store_id").alias("level_value"),
+                                             "date", "units"))
+               .unionByName(total_day.select(F.lit("total").alias("level"),
+                                             F.lit(None).cast("string").alias("level_value"), "date", "units")))
     stats = per_day.groupBy("level", "level_value").agg(
         F.sum("units").cast("long").alias("total_units"), F.avg("units").alias("mean_daily_units"),
         F.stddev_samp("units").alias("volatility"))
-    series = rows.select("item_id", "store_id", "cat_id").distinct()
-    counts = (series.groupingSets([["item_id"], ["cat_id"], ["store_id"], []], "item_id", "cat_id", "store_id")
-              .agg(F.count_distinct("item_id").alias("product_count"), lvl.alias("level"), val.alias("level_value")))
+    series = rows.select("item_id", "store_id").distinct().join(cats, "item_id", "left")
+    counts = (series.select(F.lit("item").alias("level"), F.col("item_id").alias("level_value"), "item_id")
+              .unionByName(series.select(F.lit("category").alias("level"), F.col("cat_id").alias("level_value"),
+                                         "item_id"))
+              .unionByName(series.select(F.lit("store").alias("level"), F.col("store_id").alias("level_value"),
+                                         "item_id"))
+              .unionByName(series.select(F.lit("total").alias("level"), F.lit(None).cast("string").alias("level_value"),
+                                         "item_id"))
+              .groupBy("level", "level_value").agg(F.count_distinct("item_id").alias("product_count")))
     s, c = stats.alias("s"), counts.alias("c")
     on = (F.col("s.level") == F.col("c.level")) & F.col("s.level_value").eqNullSafe(F.col("c.level_value"))
     return s.join(c, on).select("s.level", "s.level_value", "s.total_units", "s.mean_daily_units", "s.volatility",

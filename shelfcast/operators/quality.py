@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import one_row
+from shelfcast.operators.normalize import pack_days
 from shelfcast.sources.schemas import DAY_COLUMN
 
 
@@ -45,21 +46,23 @@ def audit_table(name: str, raw: DataFrame, value_check: Column | None,
     return report, flagged
 
 
-def any_day_bad(day_cols: Sequence[str]) -> Column:
-    """True when any day value of a wide sales row is NULL or negative."""
-    days = ", ".join(f"`{c}`" for c in day_cols)
-    return F.expr(f"exists(array({days}), x -> x IS NULL OR x < 0)")
+def any_day_bad() -> Column:
+    """True when any day value of a packed wide sales row is NULL or negative."""
+    return F.expr("exists(days, x -> x IS NULL OR x < 0)")
 
 
 def quality_audit(wide: DataFrame, prices: DataFrame, stock: DataFrame, orders: DataFrame,
                   disruptions: DataFrame, feed: DataFrame, as_of: Column) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Quality report of the five checked feeds and each feed's flagged distinct rows."""
     day_cols = [c for c in wide.columns if DAY_COLUMN.match(c)]
+    # whole-row checks on the wide table run on its packed form (ids + one day array):
+    # the same distinct rows, grouped on 7 columns instead of ~1,500
+    packed = pack_days(wide, day_cols)
     series = wide.select("item_id", "store_id")
     items = wide.select("item_id")
     sups = feed.select("supplier_code")
     specs = {
-        "sales_wide": (wide, any_day_bad(day_cols), []),
+        "sales_wide": (packed, any_day_bad(), []),
         "sell_prices": (prices, F.col("sell_price").isNull() | ~(F.col("sell_price") > 0), [(series, ["item_id", "store_id"])]),
         "store_stock": (stock, F.col("days_of_cover").isNull() | (F.col("inventory_qty") < 0),
                         [(series, ["item_id", "store_id"])]),

@@ -148,12 +148,17 @@ def dc_dimension(stock: DataFrame, orders: DataFrame) -> DataFrame:
 def sales_fact(daily: DataFrame, prices: DataFrame) -> DataFrame:
     """Daily sales with ``calendar_key`` and revenue = quantity x that week's shelf price.
 
-    Revenue is NULL when the week has no valid price or the quantity is NULL.  The
-    price join is a left join on (item, store, week), so every sales row is kept.
+    Revenue is NULL when the week has no valid price or the quantity is NULL.  Prices
+    are first collapsed to one ``week -> price`` map per series (its size is bounded by
+    the weeks in the calendar), then left-joined on the series key: the daily rows,
+    already partitioned by series, are not reshuffled on a three-column key.
     """
-    fact = daily.join(prices, ["item_id", "store_id", "wm_yr_wk"], "left")
+    weekly = prices.groupBy("item_id", "store_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("wm_yr_wk", "sell_price"))).alias("_prices"))
+    fact = daily.join(weekly, ["item_id", "store_id"], "left")
+    price = F.element_at(F.col("_prices"), F.col("wm_yr_wk"))
     return fact.select("item_id", "store_id", "date", calendar_key("date").alias("calendar_key"), "sales_qty",
-                       (F.col("sales_qty") * F.col("sell_price")).alias("sales_revenue"))
+                       (F.col("sales_qty") * price).alias("sales_revenue"))
 
 
 def inventory_fact(stock: DataFrame, wide: DataFrame) -> DataFrame:

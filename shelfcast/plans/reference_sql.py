@@ -407,7 +407,61 @@ SELECT agent_name, COUNT(*) AS total_runs, COUNT(*) FILTER (WHERE run_status = '
            / NULLIF(SUM(COALESCE(recommendations_generated, 0)), 0), 0.0) AS acceptance_rate
 FROM runs GROUP BY agent_name"""
 
+STAR_SALES_FACT_SQL = _with(SILVER_SALES_CTES, "prices AS (" + PRICE_NORMALIZE_SQL + ")") + """
+SELECT d.item_id, d.store_id, d.date, CAST(strftime(d.date, '%Y%m%d') AS INTEGER) AS calendar_key, d.sales_qty,
+  d.sales_qty * p.sell_price AS sales_revenue
+FROM daily d LEFT JOIN prices p ON p.item_id = d.item_id AND p.store_id = d.store_id AND p.wm_yr_wk = d.wm_yr_wk"""
+
+HIERARCHY_STATS_SQL = SALES + """, cats AS (SELECT item_id, MIN(UPPER(TRIM(cat_id))) AS cat_id FROM sales_wide GROUP BY item_id),
+rows AS (SELECT d.item_id, d.store_id, d.date, COALESCE(d.sales_qty, 0) AS q, c.cat_id
+         FROM daily d LEFT JOIN cats c USING (item_id)),
+per_day AS (
+  SELECT CASE WHEN GROUPING(item_id) = 0 THEN 'item' WHEN GROUPING(cat_id) = 0 THEN 'category'
+              WHEN GROUPING(store_id) = 0 THEN 'store' ELSE 'total' END AS level,
+         COALESCE(item_id, cat_id, store_id) AS level_value, date, SUM(q) AS units
+  FROM rows GROUP BY GROUPING SETS ((item_id, date), (cat_id, date), (store_id, date), (date))),
+counts AS (
+  SELECT CASE WHEN GROUPING(item_id) = 0 THEN 'item' WHEN GROUPING(cat_id) = 0 THEN 'category'
+              WHEN GROUPING(store_id) = 0 THEN 'store' ELSE 'total' END AS level,
+         COALESCE(item_id, cat_id, store_id) AS level_value, COUNT(DISTINCT item_id) AS product_count
+  FROM (SELECT DISTINCT item_id, store_id, cat_id FROM rows)
+  GROUP BY GROUPING SETS ((item_id), (cat_id), (store_id), ()))
+SELECT p.level, p.level_value, CAST(SUM(units) AS BIGINT) AS total_units, AVG(units) AS mean_daily_units,
+  STDDEV_SAMP(units) AS volatility, ANY_VALUE(c.product_count) AS product_count
+FROM per_day p JOIN counts c ON p.level = c.level AND p.level_value IS NOT DISTINCT FROM c.level_value
+GROUP BY p.level, p.level_value"""
+
+DATA_QUALITY_SQL = SALES + """, sw AS (SELECT ROW_NUMBER() OVER () AS rid, * FROM (SELECT DISTINCT * FROM sales_wide)),
+sw_days AS (SELECT rid, v FROM sw UNPIVOT INCLUDE NULLS (v FOR d IN (COLUMNS('^d_[0-9]+$')))),
+sw_flags AS (SELECT BOOL_OR(v IS NULL OR v < 0) AS vf, FALSE AS rf FROM sw_days GROUP BY rid),
+series AS (SELECT DISTINCT item_id, store_id FROM sales_wide),
+sp_flags AS (SELECT COALESCE(NOT (x.sell_price > 0), TRUE) AS vf,
+                    NOT EXISTS (SELECT 1 FROM series s WHERE s.item_id = x.item_id AND s.store_id = x.store_id) AS rf
+             FROM (SELECT DISTINCT * FROM sell_prices) x),
+ss_flags AS (SELECT COALESCE(x.days_of_cover IS NULL OR x.inventory_qty < 0, TRUE) AS vf,
+                    NOT EXISTS (SELECT 1 FROM series s WHERE s.item_id = x.item_id AND s.store_id = x.store_id) AS rf
+             FROM (SELECT DISTINCT * FROM store_stock) x),
+po_flags AS (SELECT FALSE AS vf,
+                    NOT EXISTS (SELECT 1 FROM sales_wide s WHERE s.item_id = x.item_id)
+                    OR NOT EXISTS (SELECT 1 FROM supplier_feed f WHERE f.supplier_code = x.supplier_code) AS rf
+             FROM (SELECT DISTINCT * FROM purchase_orders) x),
+sd_flags AS (SELECT FALSE AS vf, NOT EXISTS (SELECT 1 FROM supplier_feed f WHERE f.supplier_code = x.supplier_code) AS rf
+             FROM (SELECT DISTINCT * FROM supplier_disruptions) x),
+flags AS (
+  SELECT 'sales_wide' AS table_name, (SELECT COUNT(*) FROM sales_wide) AS total_records, * FROM sw_flags
+  UNION ALL SELECT 'sell_prices', (SELECT COUNT(*) FROM sell_prices), * FROM sp_flags
+  UNION ALL SELECT 'store_stock', (SELECT COUNT(*) FROM store_stock), * FROM ss_flags
+  UNION ALL SELECT 'purchase_orders', (SELECT COUNT(*) FROM purchase_orders), * FROM po_flags
+  UNION ALL SELECT 'supplier_disruptions', (SELECT COUNT(*) FROM supplier_disruptions), * FROM sd_flags)
+SELECT table_name, (SELECT as_of FROM as_of) AS validation_date, ANY_VALUE(total_records) AS total_records,
+  COUNT(*) FILTER (WHERE vf OR rf) AS failed_records, ANY_VALUE(total_records) - COUNT(*) AS duplicate_records,
+  COUNT(*) FILTER (WHERE vf) AS null_records, 1 - COUNT(*) FILTER (WHERE vf OR rf) / COUNT(*) AS quality_score
+FROM flags GROUP BY table_name"""
+
 ORACLE_SQL: dict[str, str] = {
+    "star_schema_build": STAR_SALES_FACT_SQL,
+    "hierarchy_stats": HIERARCHY_STATS_SQL,
+    "data_quality_audit": DATA_QUALITY_SQL,
     "silver_sales_normalize": SILVER_SALES_SQL,
     "price_normalize": PRICE_NORMALIZE_SQL,
     "feature_store_build": FEATURE_STORE_SQL,
