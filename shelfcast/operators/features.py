@@ -175,41 +175,48 @@ def price_change(prices: DataFrame) -> DataFrame:
                                                      F.col("previous_price"))))
 
 
-def hierarchy_stats(daily: DataFrame, products: DataFrame) -> DataFrame:
-    """Totals, mean daily units, volatility and product counts at item, category, store and total level.
+def hierarchy_grains(daily: DataFrame) -> DataFrame:
+    """Item-day totals, store-day totals and the (item, store) series present, from one read of the daily rows.
 
-    Daily totals are rolled up the hierarchy instead of expanding every daily row
-    four ways: item and store totals per day come from the daily rows (two partial
-    aggregations), category totals from the item totals, and the grand total from the
-    category totals.  A second aggregation turns each level's daily totals into mean
-    and sample stddev; product counts come from the small distinct series table.
+    One ``GROUPING SETS`` aggregation with map-side partial sums; ``_gs``/``_gd`` tell
+    the three grains apart.  The result is at item-day grain, far smaller than the
+    daily rows, and is what the hierarchy roll-up reads.
     """
     q = F.coalesce(F.col("sales_qty"), F.lit(0)).cast("long")
     rows = daily.select("item_id", "store_id", "date", q.alias("q"))
+    return (rows.groupingSets([["item_id", "date"], ["store_id", "date"], ["item_id", "store_id"]],
+                              "item_id", "store_id", "date")
+            .agg(F.sum("q").alias("units"), F.grouping("store_id").alias("_gs"), F.grouping("date").alias("_gd")))
+
+
+def hierarchy_stats(grains: DataFrame, products: DataFrame) -> DataFrame:
+    """Totals, mean daily units, volatility and product counts at item, category, store and total level.
+
+    Reads ``hierarchy_grains``: category and grand totals are rolled up from the
+    item-day totals, product counts from the series present.
+    """
     cats = products.select("item_id", "cat_id")
-    item_day = rows.groupBy("item_id", "date").agg(F.sum("q").alias("units"))
-    store_day = rows.groupBy("store_id", "date").agg(F.sum("q").alias("units"))
+    item_day = grains.filter((F.col("_gs") == 1) & (F.col("_gd") == 0)).select("item_id", "date", "units")
+    store_day = grains.filter((F.col("_gs") == 0) & (F.col("_gd") == 0)).select("store_id", "date", "units")
+    series = grains.filter(F.col("_gd") == 1).select("item_id", "store_id").join(cats, "item_id", "left")
     cat_day = item_day.join(cats, "item_id", "left").groupBy("cat_id", "date").agg(F.sum("units").alias("units"))
-    total_day = cat_day.groupBy("date").agg(F.sum("units").alias("units"))
-    per_day = (item_day.select(F.lit("item").alias("level"), F.col("item_id").alias("level_value"), "date", "units")
-               .unionByName(cat_day.select(F.lit("category").alias("level"), F.col("cat_id").alias("level_value"),
-                                           "date", "units"))
-               .unionByName(store_day.select(F.lit("store").alias("level"), F.col("store_id").alias("level_value"),
-                                             "date", "units"))
-               .unionByName(total_day.select(F.lit("total").alias("level"),
-                                             F.lit(None).cast("string").alias("level_value"), "date", "units")))
+    total_day = item_day.groupBy("date").agg(F.sum("units").alias("units"))
+
+    def level(df: DataFrame, name: str, col: str | None) -> DataFrame:
+        value = F.col(col) if col else F.lit(None).cast("string")
+        return df.select(F.lit(name).alias("level"), value.alias("level_value"),
+                         *[c for c in df.columns if c != col])
+
+    per_day = (level(item_day, "item", "item_id").unionByName(level(cat_day, "category", "cat_id"))
+               .unionByName(level(store_day, "store", "store_id")).unionByName(level(total_day, "total", None)))
     stats = per_day.groupBy("level", "level_value").agg(
         F.sum("units").cast("long").alias("total_units"), F.avg("units").alias("mean_daily_units"),
         F.stddev_samp("units").alias("volatility"))
-    series = rows.select("item_id", "store_id").distinct().join(cats, "item_id", "left")
-    counts = (series.select(F.lit("item").alias("level"), F.col("item_id").alias("level_value"), "item_id")
-              .unionByName(series.select(F.lit("category").alias("level"), F.col("cat_id").alias("level_value"),
-                                         "item_id"))
-              .unionByName(series.select(F.lit("store").alias("level"), F.col("store_id").alias("level_value"),
-                                         "item_id"))
-              .unionByName(series.select(F.lit("total").alias("level"), F.lit(None).cast("string").alias("level_value"),
-                                         "item_id"))
-              .groupBy("level", "level_value").agg(F.count_distinct("item_id").alias("product_count")))
+    counts = (level(series.select("item_id", F.col("item_id").alias("_i")), "item", "item_id")
+              .unionByName(level(series.select("cat_id", F.col("item_id").alias("_i")), "category", "cat_id"))
+              .unionByName(level(series.select("store_id", F.col("item_id").alias("_i")), "store", "store_id"))
+              .unionByName(level(series.select(F.col("item_id").alias("_i")), "total", None))
+              .groupBy("level", "level_value").agg(F.count_distinct("_i").alias("product_count")))
     s, c = stats.alias("s"), counts.alias("c")
     on = (F.col("s.level") == F.col("c.level")) & F.col("s.level_value").eqNullSafe(F.col("c.level_value"))
     return s.join(c, on).select("s.level", "s.level_value", "s.total_units", "s.mean_daily_units", "s.volatility",

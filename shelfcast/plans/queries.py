@@ -16,7 +16,7 @@ from shelfcast.operators import audit, evaluation, features as feat, forecast as
 from shelfcast.operators import decisions as dec
 from shelfcast.operators import quality, reports, risk, warehouse as wh
 from shelfcast.operators.features import FEATURE_STORE_COLUMNS
-from shelfcast.plans.materialize import scratch_path
+from shelfcast.plans.materialize import materialize, scratch_path
 from shelfcast.plans.pipeline import RetailPipeline
 from shelfcast.sources.bronze import bronze_ingest as ingest_bronze
 from shelfcast.sources.tables import RetailTables
@@ -126,7 +126,8 @@ def lag_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline(spark, data_dir)
-    return feat.hierarchy_stats(p.daily, p.products)
+    grains = materialize(feat.hierarchy_grains(p.daily), "hierarchy_grains")
+    return feat.hierarchy_stats(grains, p.products)
 
 
 def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,7 +451,6 @@ def boosted_forecast_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is fitted on training rows before the holdout only; the fitted model and
     its holdout metrics are saved under the shared checkpoint folder.
     """
-    from shelfcast.plans.materialize import materialize
     p = pipeline(spark, data_dir)
     holdout_start = F.date_sub(p.last_sales_date, DEFAULT.holdout_days - 1)
     training = materialize(p.training, "ensemble_training")

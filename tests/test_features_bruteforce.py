@@ -77,7 +77,7 @@ def test_seasonal_fit_against_least_squares(small, daily_pdf):
 
 
 def test_hierarchy_totals(small, daily_pdf):
-    got = {(r.level, r.level_value): r for r in feat.hierarchy_stats(small.daily, small.products).collect()}
+    got = {(r.level, r.level_value): r for r in feat.hierarchy_stats(feat.hierarchy_grains(small.daily), small.products).collect()}
     total = got[("total", None)]
     assert total.total_units == int(daily_pdf["q"].sum())
     per_day = daily_pdf.groupby("date")["q"].sum()
