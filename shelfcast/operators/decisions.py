@@ -87,7 +87,7 @@ def _decision(action: str, priority: str, confidence: float, reasoning: Column)
                     F.lit(confidence).alias("confidence"), reasoning.alias("reasoning"))
 
 
-def rule_decision(ctx_cols: bool = True) -> Column:
+def rule_decision() -> Column:
     """The fixed rule policy as one struct column; the first matching rule wins."""
     days = F.col("projected_days_to_stockout")
     sup = F.col("supplier_risk_level")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT, Params
-from shelfcast.functions.columns import safe_div
 
 SERIES = ("item_id", "store_id")
 BASELINE = "BASELINE_7D_AVG"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT, Params
 from shelfcast.functions.columns import (band_above, band_at_least, band_below, calendar_key, dc_region,
-                                         first_per_group, item_number, store_number, surrogate_key)
+                                         first_per_group, store_number, surrogate_key)
 
 SERIES = ("item_id", "store_id")
 FINAL_PO_STATUSES = ("RECEIVED", "PARTIAL", "CANCELLED")
@@ -307,6 +307,3 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame, feed_date: Column | str) ->
     added = new_rows.withColumn("effective_end_date", F.lit(None).cast("date")).withColumn("is_current", F.lit(True))
     return kept.unionByName(added).select(*dim.columns)
 
-
-def item_number_col(c: str = "item_id") -> Column:
-    return item_number(c)
