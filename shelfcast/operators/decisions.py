@@ -137,9 +137,14 @@ def complexity_scores(context: DataFrame, p: Params = DEFAULT) -> DataFrame:
 
 # ---------------------------------------------------------------- model replies
 
+def reply_of_successful_call() -> Column:
+    """The reply text of calls that did not fail; a failed call has nothing to parse."""
+    return F.when(F.col("error_message").isNull(), F.col("reply_text"))
+
+
 def parse_model_replies(replies: DataFrame) -> DataFrame:
     """One parsed row per reply: whether it holds one JSON object and its four decision fields."""
-    parsed = replies.withColumn("_p", parse_reply(F.col("reply_text")))
+    parsed = replies.withColumn("_p", parse_reply(reply_of_successful_call()))
     return parsed.select("reply_id", "run_id", "item_id", "store_id", "_p.parsed_ok", "_p.has_all_fields",
                          "_p.action", "_p.priority", "_p.confidence", "_p.reasoning")
 
@@ -169,7 +174,7 @@ def latest_replies(replies: DataFrame) -> DataFrame:
     """Each series' newest reply (ties: largest reply id), parsed and strictly validated."""
     latest = first_per_group(replies, ["item_id", "store_id"],
                              [F.col("requested_at").desc(), F.col("reply_id").desc()])
-    parsed = latest.withColumn("_p", parse_reply(F.col("reply_text")))
+    parsed = latest.withColumn("_p", parse_reply(reply_of_successful_call()))
     flat = parsed.select("reply_id", "item_id", "store_id", "requested_at", "latency_ms", "error_message",
                          "_p.parsed_ok", "_p.has_all_fields", "_p.action", "_p.priority", "_p.confidence",
                          "_p.reasoning")

@@ -458,7 +458,68 @@ SELECT table_name, (SELECT as_of FROM as_of) AS validation_date, ANY_VALUE(total
   COUNT(*) FILTER (WHERE vf) AS null_records, 1 - COUNT(*) FILTER (WHERE vf OR rf) / COUNT(*) AS quality_score
 FROM flags GROUP BY table_name"""
 
+OPEN_PO_COUNTS_SQL = SUPPLY + """SELECT i.item_id, COALESCE(c.n, 0) AS open_po_count
+FROM (SELECT DISTINCT item_id FROM sales_wide) i
+LEFT JOIN (SELECT item_id, COUNT(*) AS n FROM po WHERE is_open GROUP BY item_id) c USING (item_id)"""
+
+SUPPLIER_RISK_FEATURES_SQL = SUPPLY + """SELECT r.supplier_code, r.risk_score, COALESCE(d.disruption_count, 0) AS disruption_count,
+  d.avg_delay_days, r.supplier_risk_score FROM srisk r LEFT JOIN dis d USING (supplier_code)"""
+
+DAYS_OF_COVER_FEATURE_SQL = STOCK + """, recent AS (
+  SELECT item_id, store_id, SUM(COALESCE(sales_qty, 0)) / 30.0 AS avg_daily_sales FROM daily
+  WHERE date > (SELECT as_of FROM as_of) - INTERVAL 30 DAY AND date <= (SELECT as_of FROM as_of)
+  GROUP BY item_id, store_id)
+SELECT s.item_id, s.store_id, s.dc_code, s.inventory_qty, s.days_of_cover, COALESCE(r.avg_daily_sales, 0.0) AS avg_daily_sales,
+  CASE WHEN COALESCE(r.avg_daily_sales, 0.0) <> 0 THEN s.inventory_qty / r.avg_daily_sales END AS implied_days_of_cover
+FROM latest_stock s LEFT JOIN recent r USING (item_id, store_id)
+WHERE EXISTS (SELECT 1 FROM sales_wide w WHERE w.item_id = s.item_id AND w.store_id = s.store_id)"""
+
+DC_BUFFER_STOCK_SQL = STOCK + """, dc AS (SELECT store_id, dc_code FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY store_id
+         ORDER BY snapshot_date DESC, loaded_at DESC, dc_code) AS rn FROM store_stock WHERE dc_code IS NOT NULL)
+       WHERE rn = 1 AND store_id IN (SELECT store_id FROM sales_wide))
+SELECT d.dc_code, s.item_id, CAST(SUM(s.inventory_qty) AS BIGINT) AS store_stock_total,
+  CAST(FLOOR(0.3 * SUM(s.inventory_qty)) AS BIGINT) AS buffer_qty
+FROM latest_stock s JOIN dc d USING (store_id) GROUP BY d.dc_code, s.item_id"""
+
+RISK_LEVEL_DISTRIBUTION_SQL = CHAIN + """SELECT 'inventory_risk_level' AS distribution, risk_level AS value, COUNT(*) AS row_count
+FROM inv_risk GROUP BY risk_level
+UNION ALL SELECT 'supplier_risk_level', risk_level, COUNT(*) FROM srisk GROUP BY risk_level
+UNION ALL SELECT 'recommendation_type', recommendation_type, COUNT(*) FROM recs GROUP BY recommendation_type
+UNION ALL SELECT 'outcome_status', CASE WHEN stockout_prevented OR supplier_issue_mitigated THEN 'SUCCESS'
+  ELSE 'NO_IMPACT' END, COUNT(*) FROM outcomes GROUP BY 2"""
+
+REPORTING_REFRESH_SQL = CHAIN + """SELECT (SELECT as_of FROM as_of) AS snapshot_date,
+  (SELECT CAST(SUM(COALESCE(sales_qty, 0)) AS DOUBLE) FROM daily) AS total_sales,
+  (SELECT CAST(COALESCE(SUM(inventory_qty), 0) AS BIGINT) FROM latest_stock) AS total_inventory,
+  (SELECT COUNT(*) FROM po WHERE is_open) AS total_open_purchase_orders,
+  (SELECT COUNT(DISTINCT disruption_id) FROM supplier_disruptions WHERE disruption_status = 'ACTIVE') AS total_disruptions,
+  (SELECT COUNT(DISTINCT store_id) FROM inv_risk WHERE risk_level IN ('HIGH', 'CRITICAL')) AS stores_at_risk,
+  (SELECT COUNT(DISTINCT item_id) FROM inv_risk WHERE risk_level IN ('HIGH', 'CRITICAL')) AS products_at_risk,
+  (SELECT COUNT(*) FROM sup WHERE risk_score > 0.6) AS suppliers_at_risk"""
+
+DAILY_AGENT_HEALTH_SQL = "WITH runs AS (" + RUN_STATE_SQL + """),
+calls AS (SELECT run_id, COUNT(*) AS n, SUM(execution_duration_ms) AS s, COUNT(execution_duration_ms) AS k
+          FROM tool_calls GROUP BY run_id)
+SELECT CAST(r.run_timestamp AS DATE) AS execution_date, COUNT(*) AS runs,
+  CAST(SUM(COALESCE(recommendations_generated, 0)) AS BIGINT) AS recommendations_generated,
+  CAST(SUM(COALESCE(recommendations_accepted, 0)) AS BIGINT) AS recommendations_accepted,
+  CAST(SUM(COALESCE(recommendations_rejected, 0)) AS BIGINT) AS recommendations_rejected,
+  CAST(COALESCE(SUM(c.n), 0) AS BIGINT) AS tool_calls, SUM(c.s) / NULLIF(SUM(c.k), 0) AS average_latency_ms,
+  COUNT(*) FILTER (WHERE run_status = 'SUCCESS') / COUNT(*) AS success_rate,
+  COALESCE(CAST(SUM(COALESCE(recommendations_accepted, 0)) AS DOUBLE)
+           / NULLIF(SUM(COALESCE(recommendations_generated, 0)), 0), 0.0) AS acceptance_rate,
+  CASE WHEN COUNT(*) FILTER (WHERE run_status = 'SUCCESS') / COUNT(*) >= 0.95 THEN 'HEALTHY' ELSE 'DEGRADED' END
+    AS health_status
+FROM runs r LEFT JOIN calls c USING (run_id) GROUP BY 1"""
+
 ORACLE_SQL: dict[str, str] = {
+    "open_po_counts": OPEN_PO_COUNTS_SQL,
+    "supplier_risk_features": SUPPLIER_RISK_FEATURES_SQL,
+    "days_of_cover_feature": DAYS_OF_COVER_FEATURE_SQL,
+    "dc_buffer_stock": DC_BUFFER_STOCK_SQL,
+    "risk_level_distribution": RISK_LEVEL_DISTRIBUTION_SQL,
+    "reporting_refresh": REPORTING_REFRESH_SQL,
+    "daily_agent_health": DAILY_AGENT_HEALTH_SQL,
     "star_schema_build": STAR_SALES_FACT_SQL,
     "hierarchy_stats": HIERARCHY_STATS_SQL,
     "data_quality_audit": DATA_QUALITY_SQL,

@@ -82,13 +82,15 @@ def test_parse_and_validate_replies(spark):
         (6, '{"action": "expedite_po", "priority": "CRITICAL", "confidence": NaN, "reasoning": "long enough text"}'),
         (7, '{"action": "REORDER", "priority": "HIGH", "reasoning": "missing confidence"'),
     ]
-    df = spark.createDataFrame([(i, "run", "ITEM_00000001", "CA_1", t) for i, t in texts],
-                               "reply_id bigint, run_id string, item_id string, store_id string, reply_text string")
+    texts.append((8, '{"action": "REORDER", "priority": "HIGH", "confidence": 0.5, "reasoning": "Failed call."}'))
+    df = spark.createDataFrame([(i, "run", "ITEM_00000001", "CA_1", t, "timeout" if i == 8 else None) for i, t in texts],
+                               "reply_id bigint, run_id string, item_id string, store_id string, reply_text string, "
+                               "error_message string")
     parsed = dec.parse_model_replies(df)
     p = {r.reply_id: r for r in parsed.collect()}
     assert p[1].parsed_ok and p[1].action == "REORDER" and p[1].confidence == 0.88
     assert p[2].parsed_ok and p[2].action == "CANCEL_ORDER"
-    assert p[4].parsed_ok is False and p[7].parsed_ok is False
+    assert p[4].parsed_ok is False and p[7].parsed_ok is False and p[8].parsed_ok is False
     assert p[5].action == "SUPPLIER_ALERT" and p[5].confidence == 0.9
     v = {r.reply_id: r for r in dec.validate_decisions(parsed).collect()}
     assert v[1].basic_valid and v[1].strict_valid and v[1].error_count == 0
