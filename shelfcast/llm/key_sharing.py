@@ -12,7 +12,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PACKED = "part int, owners binary, keys binary, starts binary, stops binary"
 _SHIFT = np.uint64(32)
 
 
@@ -22,25 +21,27 @@ def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
         None, pa.py_buffer((cuts * data.itemsize).astype(np.int32)), pa.py_buffer(data)])
 
 
-def pack(parts: int, owners: np.ndarray, keys: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
-    """One row per key range with the int64 owner, uint64 key and int32 span of every entry."""
-    part = (((keys >> _SHIFT) * np.uint64(parts)) >> _SHIFT).astype(np.int32)
+def packed_schema(*names: str) -> str:
+    return ", ".join(["part int", *(f"{n} binary" for n in names)])
+
+
+def pack(parts: int, by: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per range of the hashes `by`, with the entries' `columns` as packed arrays."""
+    part = (((by >> _SHIFT) * np.uint64(parts)) >> _SHIFT).astype(np.int32)
     order = np.argsort(part, kind="stable")
     found, first = np.unique(part[order], return_index=True)
     cuts = np.r_[first, len(order)].astype(np.int64)
     return pa.RecordBatch.from_arrays(
-        [pa.array(found, pa.int32()), _binary(owners[order], cuts), _binary(keys[order], cuts),
-         _binary(starts[order].astype(np.int32), cuts), _binary(stops[order].astype(np.int32), cuts)],
-        names=["part", "owners", "keys", "starts", "stops"])
+        [pa.array(found, pa.int32()), *(_binary(c[order], cuts) for c in columns.values())], names=["part", *columns])
 
 
-def unpack(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All entries of one key range: owners, keys, starts, stops."""
-    columns: list[list[bytes]] = [[], [], [], []]
+def unpack(batches: Iterator[pa.RecordBatch], **types: type) -> tuple[np.ndarray, ...]:
+    """All entries of one key range, by the names and types they were packed with."""
+    held: dict[str, list[bytes]] = {n: [] for n in types}
     for batch in batches:
-        for kept, name in zip(columns, ("owners", "keys", "starts", "stops")):
-            kept += batch.column(name).to_pylist()
-    return tuple(np.frombuffer(b"".join(c), t) for c, t in zip(columns, (np.int64, np.uint64, np.int32, np.int32)))
+        for name in types:
+            held[name] += batch.column(name).to_pylist()
+    return tuple(np.frombuffer(b"".join(held[n]), t) for n, t in types.items())
 
 
 def occurrences(keys: np.ndarray) -> np.ndarray:

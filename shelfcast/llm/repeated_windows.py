@@ -16,13 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.key_sharing import PACKED, occurrences, pack, unpack
+from shelfcast.llm.key_sharing import occurrences, pack, packed_schema, unpack
 from shelfcast.llm.stages import shuffle_parts, write_stage
-from shelfcast.llm.text_arrays import mix, slices, text_buffer, window_hashes, words
+from shelfcast.llm.text_arrays import mix, slices, text_buffer, whole_groups, window_hashes, words
 
 CROWDED = 1000
 CHUNK_BYTES = 2 << 20
@@ -88,12 +87,13 @@ def _pack_spans(kind: Windows, parts: int) -> Callable:
         for batch in slices(batches):
             row, start, stop, key = spans(*unit_hashes(batch.column("text"), kind.unit), kind)
             if len(row):
-                yield pack(parts, batch.column("owner").to_numpy()[row], key, start, stop)
+                yield pack(parts, key, owners=batch.column("owner").to_numpy()[row], keys=key,
+                           starts=start.astype(np.int32), stops=stop.astype(np.int32))
     return run
 
 
 def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    owners, keys, starts, stops = unpack(batches)
+    owners, keys, starts, stops = unpack(batches, owners=np.int64, keys=np.uint64, starts=np.int32, stops=np.int32)
     counts = occurrences(keys)
     kept = (counts >= 2) | (stops < 0)
     yield pa.RecordBatch.from_arrays(
@@ -156,24 +156,8 @@ def _match_buckets(kind: Windows, matcher: Callable) -> Callable:
              pa.array((start[row] + end + kind.width - 1).astype(np.int32))], names=["owner", "start", "stop"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            keys = held.column("key").to_numpy()
-            edges = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-            ends = np.cumsum(pc.binary_length(held.column("packed")).to_numpy().astype(np.int64))
-            at = 0
-            while True:
-                enough = np.searchsorted(ends, (ends[at - 1] if at else 0) + CHUNK_BYTES) + 1
-                edge = np.searchsorted(edges, enough)
-                if edge == len(edges):
-                    break
-                yield marks(held.slice(at, edges[edge] - at))
-                at = edges[edge]
-            held = held.slice(at)
-        if held is not None:
-            yield marks(held)
+        for table in whole_groups(batches, "key", "packed", CHUNK_BYTES):
+            yield marks(table)
 
     return run
 
@@ -193,7 +177,7 @@ def repeated_spans(docs: DataFrame, kind: Windows, matcher: Callable) -> DataFra
     spark, parts = docs.sparkSession, shuffle_parts(docs.sparkSession)
     docs = docs.select("owner", F.coalesce("text", F.lit("")).alias("text"))
     found = write_stage(
-        docs.mapInArrow(_pack_spans(kind, parts), PACKED).repartitionById(parts, "part")
+        docs.mapInArrow(_pack_spans(kind, parts), packed_schema("owners", "keys", "starts", "stops")).repartitionById(parts, "part")
         .mapInArrow(_repeated_spans, "owner long, key long, start int, stop int, crowded boolean"), "repeated-minimisers")
     texts = docs.where(F.octet_length("text") >= kind.width).select(
         "owner", F.xxhash64("text").alias("t1"), F.xxhash64(F.lit(7), "text").alias("t2"))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -63,6 +64,28 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             at = to
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, sized: str, size: int) -> Iterator[pa.Table]:
+    """Rows sorted by `key` in tables that hold whole groups, each about `size` bytes of column `sized`."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        keys = held.column(key).to_numpy()
+        edges = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        ends = np.cumsum(pc.binary_length(held.column(sized)).to_numpy().astype(np.int64))
+        at = 0
+        while True:
+            enough = np.searchsorted(ends, (ends[at - 1] if at else 0) + size) + 1
+            edge = np.searchsorted(edges, enough)
+            if edge == len(edges):
+                break
+            yield held.slice(at, edges[edge] - at)
+            at = edges[edge]
+        held = held.slice(at)
+    if held is not None and held.num_rows:
+        yield held
+
+
 @dataclass
 class Words:
     """All words of a batch in order; words of row i are those from first[i] to first[i+1]."""
