@@ -55,7 +55,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = text_buffer(batch.column(column))[1][1:]
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < batch.num_rows:
             base = ends[at - 1] if at else 0
