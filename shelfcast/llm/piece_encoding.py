@@ -65,7 +65,7 @@ class Encoder:
         self.known, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
-    def _merge(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def merge(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of new pieces and how many each has."""
         made = self.model.encode(texts, is_pretokenized=True, add_special_tokens=False)
         owner = np.array(made.word_ids, np.int64) if made.ids else np.zeros(0, np.int64)
@@ -85,7 +85,7 @@ class Encoder:
             begin[hit], unseen = np.cumsum(size[hit]) - size[hit], np.flatnonzero(~found)
         for at in range(0, len(unseen), 50_000):
             some = unseen[at : at + 50_000]
-            new, size[some] = self._merge([spelled[i].decode() for i in some])
+            new, size[some] = self.merge([spelled[i].decode() for i in some])
             begin[some] = sum(map(len, ids)) + np.cumsum(size[some]) - size[some]
             ids.append(new)
         order = np.argsort(np.r_[self.known, hashes])

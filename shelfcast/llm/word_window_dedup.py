@@ -36,7 +36,7 @@ def sorted_windows(packed: pa.Array, kind: Windows) -> tuple[np.ndarray, np.ndar
     return row[opens], start[opens], start[closes] + 1
 
 
-def _strip(width: int) -> Callable:
+def _strip(width: int, respace: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = words(batch.column("text"))
@@ -46,17 +46,20 @@ def _strip(width: int) -> Callable:
             cuts = np.searchsorted(kept, found.first).tolist()
             begin, end = found.start[kept].tolist(), found.end[kept].tolist()
             texts = [b" ".join([data[a:b] for a, b in zip(begin[i:j], end[i:j])]) for i, j in zip(cuts[:-1], cuts[1:])]
+            if not respace:
+                for i in np.flatnonzero(removed == 0).tolist():
+                    texts[i] = data[found.row_at[i] : found.row_at[i + 1]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("rest"), pa.array(found.counts.astype(np.int64)), pa.array(removed.astype(np.int64)),
                  pa.array(texts, pa.binary()).cast(pa.string())], names=["rest", "n_words", "n_removed", "kept_text"])
     return run
 
 
-def drop_repeated_words(docs: DataFrame, id_column: str = "doc_id", width: int = WIDTH) -> DataFrame:
+def drop_repeated_words(docs: DataFrame, id_column: str = "doc_id", width: int = WIDTH, respace: bool = True) -> DataFrame:
     """Remove each word covered by a `width`-word window that also starts anywhere else.
 
     Returns the other columns of `docs` with n_words, n_removed and kept_text (kept words
-    joined by one space).  Windows are judged on the input.  Null text has no words; texts
+    joined by one space; without `respace`, texts that lose nothing stay as they are).  Windows are judged on the input.  Null text has no words; texts
     shorter than a window are kept; equal rows are copies of each other and are both
     emptied; an empty table gives an empty result.
     """
@@ -66,7 +69,7 @@ def drop_repeated_words(docs: DataFrame, id_column: str = "doc_id", width: int =
     joined = rows.join(marks, "owner", "left").select("rest", "text", "marks")
     schema = joined.select("rest").schema
     schema = schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
-    return joined.mapInArrow(_strip(width), schema).select("rest.*", "n_words", "n_removed", "kept_text")
+    return joined.mapInArrow(_strip(width, respace), schema).select("rest.*", "n_words", "n_removed", "kept_text")
 
 
 def repeated_word_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
