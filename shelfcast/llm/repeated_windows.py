@@ -5,8 +5,9 @@ with the same minimiser (smallest hashed run of `gram` units inside the window)
 span, and equal windows always have equal minimisers.  So only spans whose minimiser
 occurs again can hold repeats.  They travel as one packed string to the minimiser's
 bucket, where a matcher compares them.  Minimisers that occur over `CROWDED` times
-(a passage in countless documents) are not gathered: their windows are counted one by one
-by 128-bit digest, with partial sums before the shuffle.
+(a passage in countless documents) are not gathered: equal strings count as one, with
+partial sums before the shuffle, and the windows of the distinct ones are then counted by
+128-bit digest.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.key_sharing import occurrences, pack, packed_schema, unpack
+from shelfcast.llm.piece_encoding import ragged
 from shelfcast.llm.stages import shuffle_parts, write_stage
 from shelfcast.llm.text_arrays import mix, slices, text_buffer, whole_groups, window_hashes, words
 
@@ -102,42 +104,40 @@ def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _cut_spans(kind: Windows) -> Callable:
-    """Packed strings of the listed spans, and one digest row per window of the crowded ones."""
+    """The listed spans as packed strings; stop is the end of a span's last window."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             listed = batch.column("spans")
             flat = listed.flatten()
             row = np.repeat(np.arange(batch.num_rows), np.diff(listed.offsets.to_numpy()))
-            start, stop, crowded = (flat.field(n).to_numpy(zero_copy_only=False) for n in ("start", "stop", "crowded"))
-            key, owner = flat.field("key").to_numpy(), batch.column("owner").to_numpy()[row]
+            start, stop = (flat.field(n).to_numpy().astype(np.int64) for n in ("start", "stop"))
+            stop = stop + kind.width - 1
             if kind.unit == "word":
                 found = words(batch.column("text"))
-                raw, at, hashes = found.raw, found.first, found.hash
-                begin, end = found.start, found.end
+                raw, begin, end = found.raw, found.start[found.first[row] + start], found.end[found.first[row] + stop - 1]
             else:
-                hashes, at = unit_hashes(batch.column("text"), kind.unit)
-                raw = text_buffer(batch.column("text"))[0]
-                begin, end = np.arange(len(raw)), np.arange(1, len(raw) + 1)
-            first, last = at[row] + start, at[row] + stop + kind.width - 2
+                raw, at = text_buffer(batch.column("text"))
+                begin, end = at[row] + start, at[row] + stop
             data = raw.tobytes()
-            plain = np.flatnonzero(~crowded)
-            packed = [data[a:b] for a, b in zip(begin[first[plain]].tolist(), end[last[plain]].tolist())]
-            yield _rows(owner[plain], start[plain], key[plain], np.zeros(len(plain), np.int64), packed)
-            if crowded.any():
-                sizes = (stop - start)[crowded]
-                each = np.repeat(np.flatnonzero(crowded), sizes)
-                shift = np.arange(len(each)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                one, two = window_hashes(hashes, kind.width), window_hashes(mix(hashes + np.uint64(77)), kind.width)
-                where = first[each] + shift
-                yield _rows(owner[each], start[each] + shift, one[where].view(np.int64), two[where].view(np.int64), None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("owner").take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)), flat.field("key"),
+                 flat.field("crowded"), pa.array([data[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())],
+                names=["owner", "start", "stop", "key", "crowded", "packed"])
     return run
 
 
-def _rows(owner: np.ndarray, start: np.ndarray, key: np.ndarray, more: np.ndarray, packed: list[bytes] | None) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(owner), pa.array(start.astype(np.int32)), pa.array(key), pa.array(more),
-         pa.nulls(len(owner), pa.binary()) if packed is None else pa.array(packed, pa.binary())],
-        names=["owner", "start", "key", "more", "packed"])
+def _single_windows(kind: Windows) -> Callable:
+    """One row with a 128-bit digest for every window of a packed string."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "packed"):
+            hashes, at = unit_hashes(batch.column("packed").cast(pa.large_binary()).view(pa.large_string()), kind.unit)
+            sizes = np.diff(at) - kind.width + 1
+            row, shift = np.repeat(np.arange(len(sizes)), sizes), ragged(np.zeros(len(sizes), np.int64), sizes)
+            digests = (window_hashes(h, kind.width)[at[row] + shift].view(np.int64) for h in (hashes, mix(hashes + np.uint64(77))))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("owner").take(pa.array(row)), pa.array((batch.column("start").to_numpy()[row] + shift).astype(np.int32)), *map(pa.array, digests)],
+                names=["owner", "start", "w1", "w2"])
+    return run
 
 
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,14 +186,18 @@ def repeated_spans(docs: DataFrame, kind: Windows, matcher: Callable) -> DataFra
     listed = (found.join(copies.where("spare").select("owner").distinct(), "owner", "left_anti")
               .groupBy("owner").agg(F.collect_list(F.struct("key", "start", "stop", "crowded")).alias("spans")))
     cut = write_stage(docs.join(listed, "owner").select("owner", "text", "spans").mapInArrow(
-        _cut_spans(kind), "owner long, start int, key long, more long, packed binary"), "packed-spans")
-    matched = (cut.where(F.col("packed").isNotNull()).select("owner", "start", "key", "packed")
+        _cut_spans(kind), "owner long, start int, stop int, key long, crowded boolean, packed binary"), "packed-spans")
+    matched = (cut.where("NOT crowded").select("owner", "start", "key", "packed")
                .repartition(parts, "key").sortWithinPartitions("key").mapInArrow(_match_buckets(kind, matcher), _MARK))
-    single = cut.where(F.col("packed").isNull()).select("owner", "start", "key", "more")
-    counted = single.groupBy("key", "more").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    crowded = single.join(counted, ["key", "more"]).select("owner", "start", (F.col("start") + kind.width).cast("int").alias("stop"))
+    crowd = cut.where("crowded").withColumns({"d1": F.xxhash64("packed"), "d2": F.xxhash64(F.lit(7), "packed")})
+    alike = crowd.groupBy("d1", "d2", "packed").agg(F.count("*").alias("n"), F.min(F.struct("owner", "start")).alias("head"))
+    alike = write_stage(alike.select("d1", "d2", "n", "head.owner", "head.start", "packed"), "crowded-spans")
+    equal = crowd.join(alike.where("n > 1").select("d1", "d2"), ["d1", "d2"]).select("owner", "start", "stop")
+    single = write_stage(alike.select("owner", "start", "packed").mapInArrow(_single_windows(kind), "owner long, start int, w1 long, w2 long"), "single-windows")
+    again = single.groupBy("w1", "w2").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    again = single.join(again, ["w1", "w2"]).select("owner", "start", (F.col("start") + kind.width).alias("stop"))
     whole = copies.select("owner", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("stop")).distinct()
-    return (matched.unionByName(crowded).unionByName(whole)
+    return (matched.unionByName(equal).unionByName(again).unionByName(whole)
             .groupBy("owner").agg(F.collect_list(F.struct("start", "stop")).alias("marks")))
 
 
