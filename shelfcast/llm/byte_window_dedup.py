@@ -21,11 +21,12 @@ from shelfcast.llm.text_arrays import slices, text_buffer
 
 WIDTH = 400
 GRAM = 16
-_FIRST = 7
+_FIRST = 4
+_PLACE = 21  # bits of a text position: shorter texts sort as one packed number for each suffix
 
 
 def suffix_order(text: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Suffixes (of letters 0 to 511) in order, and their ranks by the first 7, 14, 28 ... letters."""
+    """Suffixes (of letters 0 to 511) in order, and their ranks by the first 4, 8, 16 ... letters."""
     n = len(text)
     padded = np.r_[text.astype(np.int64), np.zeros(_FIRST, np.int64)]
     key = np.zeros(n, np.int64)
@@ -33,20 +34,24 @@ def suffix_order(text: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         key = (key << 9) | padded[k : k + n]
     ranks, reach = [], _FIRST
     while True:
-        order = np.argsort(key)
-        ranked = key[order]
+        if n < 1 << _PLACE:
+            packed = np.sort(key << _PLACE | np.arange(n))
+            order, ranked = packed & (1 << _PLACE) - 1, packed >> _PLACE
+        else:
+            order = np.argsort(key)
+            ranked = key[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.r_[0, ranked[1:] != ranked[:-1]]) + 1
         ranks.append(rank.astype(np.int32))
         if rank.max(initial=0) == n:
             return order, ranks
-        key = rank * (n + 1)
+        key = rank << _PLACE if n < 1 << _PLACE else rank * (n + 1)
         key[: max(n - reach, 0)] += rank[reach:]
         reach *= 2
 
 
 def common_prefix(a: np.ndarray, b: np.ndarray, ranks: list[np.ndarray]) -> np.ndarray:
-    """Common letters of the suffixes at a and b, in whole steps of 7 letters."""
+    """Common letters of the suffixes at a and b, in whole steps of 4 letters."""
     n, total, a, b = len(ranks[0]), np.zeros(len(a), np.int64), a.copy(), b.copy()
     for level in range(len(ranks) - 1, -1, -1):
         live = (a < n) & (b < n)
@@ -58,7 +63,7 @@ def common_prefix(a: np.ndarray, b: np.ndarray, ranks: list[np.ndarray]) -> np.n
 
 
 def letters_from(a: np.ndarray, b: np.ndarray, ranks: list[np.ndarray], text: np.ndarray) -> np.ndarray:
-    """Exact common-prefix lengths: the rest below 7 letters is compared letter by letter."""
+    """Exact common-prefix lengths: the rest below 4 letters is compared letter by letter."""
     total = common_prefix(a, b, ranks)
     open_ = np.ones(len(a), bool)
     for _ in range(_FIRST - 1):

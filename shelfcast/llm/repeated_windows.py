@@ -26,7 +26,7 @@ from shelfcast.llm.stages import shuffle_parts, write_stage
 from shelfcast.llm.text_arrays import mix, slices, text_buffer, whole_groups, window_hashes, words
 
 CROWDED = 1000
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _MARK = "owner long, start int, stop int"
 
 
