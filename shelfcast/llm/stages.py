@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def stage_path(spark: SparkSession, name: str) -> str:
     """A new folder for one stage result, below spark.checkpoint.dir (else below the warehouse)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/corpus-stages/{name}-{uuid.uuid4().hex}"
 
 
