@@ -57,7 +57,8 @@ def _confidence(v):
 
 
 def _text(v):
-    return v if isinstance(v, str) else None
+    """A text value; half of an escaped surrogate pair becomes a question mark."""
+    return v.encode("utf-8", "replace").decode() if isinstance(v, str) else None
 
 
 def parse_object(span: str | None) -> tuple:
@@ -65,7 +66,7 @@ def parse_object(span: str | None) -> tuple:
     if not span:
         return (False, False, None, None, None, None)
     try:
-        obj = json.loads(span, parse_constant=_constant)
+        obj = json.loads(span, parse_constant=_constant, parse_int=float)
     except (ValueError, RecursionError):
         return (False, False, None, None, None, None)
     if not isinstance(obj, dict):

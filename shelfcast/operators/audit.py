@@ -174,7 +174,8 @@ def search_explanations(log: DataFrame, item_id: str | None = None, store_id: st
 
 
 def engine_usage(log: DataFrame) -> DataFrame:
-    return (log.groupBy("decision_source", "engine_status").agg(F.count(F.lit(1)).alias("decision_count")))
+    return (log.groupBy("decision_source", "engine_status").agg(F.count(F.lit(1)).alias("decision_count"))
+            .orderBy(F.desc("decision_count"), "decision_source", "engine_status"))
 
 
 def complexity_by_action(log: DataFrame) -> DataFrame:

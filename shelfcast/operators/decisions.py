@@ -349,10 +349,10 @@ def score_with_model(prompts: DataFrame, predict) -> DataFrame:
 
 # ---------------------------------------------------------------- log rows of a decision run
 
-def action_log_rows(decisions: DataFrame, recorded_at: Column) -> DataFrame:
+def action_log_rows(decisions: DataFrame, run_id: str, recorded_at: Column) -> DataFrame:
     """One PENDING inventory action per decision, keyed by a deterministic action id."""
     return decisions.select(
-        F.xxhash64("item_id", "store_id", "supplier_code", recorded_at).alias("action_id"),
+        F.xxhash64(F.lit(run_id), *SCENARIO).alias("action_id"),
         F.lit("inventory").alias("entity_type"), item_number("item_id").alias("entity_id"),
         F.col("action").alias("action_type"), F.col("reasoning").alias("recommendation_reason"),
         recorded_at.alias("recommendation_timestamp"), F.lit("PENDING").alias("action_status"),
@@ -360,11 +360,11 @@ def action_log_rows(decisions: DataFrame, recorded_at: Column) -> DataFrame:
 
 
 def tool_log_rows(explanations: DataFrame, run_id: str, recorded_at: Column) -> DataFrame:
-    """One lookup-call row per tool a decision's facts came from, with entity and success flag."""
-    rows = explanations.select("item_id", "supplier_code", F.explode("tools_used").alias("tool_name"))
+    """One lookup-call row per scenario and lookup tool, also where a lookup found nothing."""
+    rows = explanations.select(*SCENARIO, F.explode(F.array(*map(F.lit, TOOLS))).alias("tool_name"))
     supplier_tool = F.col("tool_name") == TOOLS[1]
     return rows.select(
-        F.xxhash64(F.lit(run_id), "item_id", "supplier_code", "tool_name").alias("tool_execution_id"),
+        F.xxhash64(F.lit(run_id), *SCENARIO, "tool_name").alias("tool_execution_id"),
         F.lit(run_id).alias("run_id"), "tool_name",
         F.when(supplier_tool, "supplier").otherwise("product").alias("entity_type"),
         F.when(supplier_tool, F.regexp_extract("supplier_code", r"(\d+)$", 1).try_cast("bigint"))

@@ -214,9 +214,12 @@ ENSEMBLE_FEATURES = ["rolling_7d_avg", "rolling_7d_stddev", "rolling_30d_avg", "
 
 
 def holdout_split(training: DataFrame, holdout_start: Column) -> tuple[DataFrame, DataFrame]:
-    """Time-ordered split: rows dated before ``holdout_start`` train, the rest are held out."""
+    """Time-ordered split: rows train whose target, the next day, lies before ``holdout_start``.
+
+    Rows from that day on are held out; the day before it belongs to neither.
+    """
     rows = training.withColumn("weekday", F.dayofweek("date").cast("double"))
-    return rows.filter(F.col("date") < holdout_start), rows.filter(F.col("date") >= holdout_start)
+    return rows.filter(F.date_add("date", 1) < holdout_start), rows.filter(F.col("date") >= holdout_start)
 
 
 def fit_boosted(train: DataFrame, p: Params = DEFAULT, seed: int = 42):

@@ -125,12 +125,23 @@ def write_quality(p: RetailPipeline, root: str) -> list[str]:
     return _write(out, root)
 
 
+def _append_missing(rows: DataFrame, path: str, run_id: str, key: tuple[str, ...]) -> None:
+    """Append this run's ``rows`` to a log, without those whose key (NULLs included) it already has."""
+    rows = rows.withColumn("run_id", F.lit(run_id))
+    if path_exists(rows.sparkSession, path):
+        done = rows.sparkSession.read.schema(rows.select("*").schema).parquet(path).filter(F.col("run_id") == run_id)
+        done = done.select(*(F.col(k).alias(f"done_{k}") for k in key)).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"done_{k}")) for k in key]
+        rows = rows.join(done, same, "left_anti")
+    write_table(rows, path, mode="append")
+
+
 def write_decision_run(p: RetailPipeline, root: str, run_id: str, run_at: str, version: str = "v1") -> DataFrame:
     """Decide every scenario and append the run, action, tool-call and explanation logs.
 
-    Logs are keyed by ``run_id``; scenarios this run already logged (a rerun after a
-    stop) are skipped, so each scenario is logged once per run.  The run log gets a
-    RUNNING row at start and a final SUCCESS row with the counts.
+    Each log is compared with its own rows of ``run_id``, so a rerun after a stop adds
+    what is missing and nothing else.  The run log gets a RUNNING row at the start and a
+    SUCCESS row with the number of decisions at the end.
     """
     spark = p.spark
     at = F.lit(run_at).cast("timestamp")
@@ -139,26 +150,19 @@ def write_decision_run(p: RetailPipeline, root: str, run_id: str, run_at: str, v
                "event_timestamp timestamp, run_status string, execution_duration_ms double, " \
                "recommendations_generated int, recommendations_accepted int, recommendations_rejected int, " \
                "error_message string"
-    start = spark.createDataFrame([(run_id, "hybrid_agent", "batch", None, None, "RUNNING", None, None, None, None,
-                                    None)], run_cols).withColumn("run_timestamp", at).withColumn("event_timestamp", at)
-    write_table(start, f"{base}/agent_run_log", mode="append")
-    expl = p.explanations(version).withColumn("run_id", F.lit(run_id))
-    decisions = p.decisions
+
+    def log_run(status: str, decided: int | None) -> None:
+        settled = None if decided is None else 0
+        row = (run_id, "hybrid_agent", "batch", None, None, status, None, decided, settled, settled, None)
+        rows = spark.createDataFrame([row], run_cols).withColumns({"run_timestamp": at, "event_timestamp": at})
+        _append_missing(rows, f"{base}/agent_run_log", run_id, ("run_status",))
+
+    log_run("RUNNING", None)
+    explained = p.explanations(version)
     log_path = f"{base}/decision_explanations"
-    if path_exists(spark, log_path):
-        done = spark.read.parquet(log_path).filter(F.col("run_id") == run_id).select(*dec.SCENARIO)
-        expl = expl.join(done, list(dec.SCENARIO), "left_anti")
-        decisions = decisions.join(done, list(dec.SCENARIO), "left_anti")
-    write_table(dec.explanation_rows(expl, at).withColumn("run_id", F.lit(run_id)), log_path, mode="append")
-    write_table(dec.action_log_rows(decisions, at).withColumn("run_id", F.lit(run_id)),
-                f"{base}/agent_action_log", mode="append")
-    write_table(dec.tool_log_rows(expl, run_id, at), f"{base}/agent_tool_log", mode="append")
+    _append_missing(dec.explanation_rows(explained, at), log_path, run_id, dec.SCENARIO)
+    _append_missing(dec.action_log_rows(p.decisions, run_id, at), f"{base}/agent_action_log", run_id, ("action_id",))
+    _append_missing(dec.tool_log_rows(explained, run_id, at), f"{base}/agent_tool_log", run_id, ("tool_execution_id",))
     logged = spark.read.parquet(log_path).filter(F.col("run_id") == run_id)
-    final = logged.agg(F.count(F.lit(1)).cast("int").alias("recommendations_generated")).select(
-        F.lit(run_id).alias("run_id"), F.lit("hybrid_agent").alias("agent_name"), F.lit("batch").alias("trigger_type"),
-        at.alias("run_timestamp"), at.alias("event_timestamp"), F.lit("SUCCESS").alias("run_status"),
-        F.lit(None).cast("double").alias("execution_duration_ms"), "recommendations_generated",
-        F.lit(0).alias("recommendations_accepted"), F.lit(0).alias("recommendations_rejected"),
-        F.lit(None).cast("string").alias("error_message"))
-    write_table(final, f"{base}/agent_run_log", mode="append")
-    return spark.read.parquet(log_path).filter(F.col("run_id") == run_id)
+    log_run("SUCCESS", logged.count())
+    return logged
