@@ -26,6 +26,8 @@ from shelfcast.llm.piece_encoding import Encoder, keeps_spaces, pieces, ragged,
 from shelfcast.llm.text_arrays import slices, span_hashes
 
 FREQUENT = 50_000
+REMEMBERED = 500_000  # pieces outside the lexicon that a worker keeps
+SLICE_BYTES = 2 << 20
 LEAST = 3  # occurrences in one slice of text that make a piece a candidate
 
 
@@ -138,13 +140,13 @@ def compile_lexicon(docs: DataFrame, tokenizer: str, size: int = FREQUENT) -> st
 
 @functools.lru_cache(1)
 def _lexicon_encoder(tokenizer: str, name: str) -> Encoder:
-    return Encoder(tokenizer, Lexicon(SparkFiles.get(name)))
+    return Encoder(tokenizer, Lexicon(SparkFiles.get(name)), REMEMBERED)
 
 
 def _encode(tokenizer, name: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _lexicon_encoder(tokenizer.value, name)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             ids, at = encoder.encode(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids))], names=["rest", "ids"])
     return run

@@ -55,10 +55,11 @@ def ragged(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes text columns; `lexicon` answers for frequent pieces before the tokenizer is asked."""
 
-    def __init__(self, tokenizer: str, lexicon: Callable | None = None):
+    def __init__(self, tokenizer: str, lexicon: Callable | None = None, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
         self.model, self.spaces, self.lexicon = Tokenizer.from_str(tokenizer), keeps_spaces(tokenizer), lexicon
+        self.remembered = remembered
         self.forget()
 
     def forget(self) -> None:
@@ -72,7 +73,7 @@ class Encoder:
         return np.array(made.ids, np.int32), np.bincount(owner, minlength=len(texts))
 
     def _learn(self, raw: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> None:
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.forget()
         data = raw.tobytes()
         spelled = [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
@@ -103,7 +104,7 @@ class Encoder:
         new = np.ones(len(distinct), bool)
         new[at < len(self.known)] = self.known[at[at < len(self.known)]] != distinct[at < len(self.known)]
         if new.any():
-            if len(self.known) > REMEMBERED:
+            if len(self.known) > self.remembered:
                 new[:] = True
             self._learn(raw, start[example[new]], end[example[new]], distinct[new])
             at = np.searchsorted(self.known, distinct)
