@@ -127,7 +127,7 @@ def test_encoding_and_decoding_round_trip(docs, empty):
 
 
 def test_token_files_and_packing(spark, docs, empty):
-    texts = sorted((r.doc_id, r.text) for r in docs.collect() if r.text is not None or True)
+    texts = sorted((r.doc_id, r.text) for r in docs.collect())
     path = stage_path(spark, "token-files")
     write_token_files(docs, path, read_tokenizer("word_bpe_49k.json"))
     place = 0
