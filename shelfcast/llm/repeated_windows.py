@@ -7,7 +7,7 @@ occurs again can hold repeats.  They travel as one packed string to the minimise
 bucket, where a matcher compares them.  Minimisers that occur over `CROWDED` times
 (a passage in countless documents) are not gathered: equal strings count as one, with
 partial sums before the shuffle, and the windows of the distinct ones are then counted by
-128-bit digest.
+128-bit digest, block by block.
 """
 
 from __future__ import annotations
@@ -126,20 +126,69 @@ def _cut_spans(kind: Windows) -> Callable:
     return run
 
 
-def _single_windows(kind: Windows) -> Callable:
-    """One row with a 128-bit digest for every window of a packed string."""
+def _window_digests(packed: pa.Array, kind: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of every packed string, and the 128-bit digests of all windows in order."""
+    hashes, at = unit_hashes(packed.cast(pa.large_binary()).view(pa.large_string()), kind.unit)
+    sizes = np.diff(at) - kind.width + 1
+    first = ragged(at[:-1], sizes)
+    one, two = (window_hashes(h, kind.width)[first].view(np.int64) for h in (hashes, mix(hashes + np.uint64(77))))
+    return sizes, one, two
+
+
+def _name_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name blocks of about CHUNK_BYTES of neighbouring strings after their first string."""
+    for batch in slices(batches, "packed", CHUNK_BYTES):
+        block = np.full(batch.num_rows, batch.column("d1")[0].as_py())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(block), *(batch.column(c) for c in ("owner", "start", "packed"))], names=["block", "owner", "start", "packed"])
+
+
+def _block_windows(kind: Windows) -> Callable:
+    """The distinct windows of each block, and how often each starts there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "packed"):
-            hashes, at = unit_hashes(batch.column("packed").cast(pa.large_binary()).view(pa.large_string()), kind.unit)
-            sizes = np.diff(at) - kind.width + 1
-            row, shift = np.repeat(np.arange(len(sizes)), sizes), ragged(np.zeros(len(sizes), np.int64), sizes)
-            digests = (window_hashes(h, kind.width)[at[row] + shift].view(np.int64) for h in (hashes, mix(hashes + np.uint64(77))))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("owner").take(pa.array(row)), pa.array((batch.column("start").to_numpy()[row] + shift).astype(np.int32)), *map(pa.array, digests)],
-                names=["owner", "start", "w1", "w2"])
+        for batch in slices(batches, "packed", CHUNK_BYTES):
+            sizes, one, two = _window_digests(batch.column("packed"), kind)
+            found = pa.table({"block": np.repeat(batch.column("block").to_numpy(), sizes), "w1": one, "w2": two})
+            yield from found.group_by(["block", "w1", "w2"]).aggregate([([], "count_all")]).rename_columns(["block", "w1", "w2", "n"]).to_batches()
+    return run
+
+
+def _mark_block(kind: Windows) -> Callable:
+    """Unit spans of a block's strings that are covered by the listed windows."""
+    def run(strings: pa.Table, listed: pa.Table) -> pa.Table:
+        row = begin = end = np.zeros(0, np.int64)
+        if strings.num_rows and listed.num_rows:
+            sizes, one, two = _window_digests(strings.column("packed").combine_chunks(), kind)
+            known = listed.sort_by("w1")
+            first, second = known.column("w1").to_numpy(), known.column("w2").to_numpy()
+            at = np.minimum(np.searchsorted(first, one), len(first) - 1)
+            flags = np.zeros(len(one) + len(sizes), bool)  # a false ends each string
+            flags[np.arange(len(one)) + np.repeat(np.arange(len(sizes)), sizes)] = (first[at] == one) & (second[at] == two)
+            opens, closes = runs(flags)
+            head = np.cumsum(sizes + 1) - sizes - 1
+            row = np.searchsorted(head, opens, "right") - 1
+            begin, end = opens - head[row], closes - head[row] + kind.width - 1
+        start = strings.column("start").to_numpy()[row]
+        return pa.table({"owner": strings.column("owner").to_numpy()[row], "start": (start + begin).astype(np.int32), "stop": (start + end).astype(np.int32)})
     return run
 
 
+def _crowded_spans(strings: DataFrame, kind: Windows, parts: int) -> DataFrame:
+    """Repeated windows among distinct strings that share few minimisers.
+
+    Neighbours by minimiser form blocks.  Only a block's distinct windows are counted and
+    looked up, so a passage in countless documents costs a row for each block, not for
+    each document.
+    """
+    blocks = write_stage(
+        strings.repartitionByRange(parts, "key", "d1").sortWithinPartitions("key", "d1").select("d1", "owner", "start", "packed")
+        .mapInArrow(_name_blocks, "block long, owner long, start int, packed binary"), "crowded-blocks")
+    windows = write_stage(blocks.mapInArrow(_block_windows(kind), "block long, w1 long, w2 long, n long"), "block-windows")
+    again = windows.groupBy("w1", "w2").agg(F.sum("n").alias("n")).where("n > 1").select("w1", "w2")
+    again = windows.join(again, ["w1", "w2"]).select("block", "w1", "w2")
+    return blocks.groupBy("block").cogroup(again.groupBy("block")).applyInArrow(_mark_block(kind), _MARK)
+
+
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last+1 index of every run of true values."""
     edge = np.diff(np.r_[False, flags, False].astype(np.int8))
@@ -190,12 +239,10 @@ def repeated_spans(docs: DataFrame, kind: Windows, matcher: Callable) -> DataFra
     matched = (cut.where("NOT crowded").select("owner", "start", "key", "packed")
                .repartition(parts, "key").sortWithinPartitions("key").mapInArrow(_match_buckets(kind, matcher), _MARK))
     crowd = cut.where("crowded").withColumns({"d1": F.xxhash64("packed"), "d2": F.xxhash64(F.lit(7), "packed")})
-    alike = crowd.groupBy("d1", "d2", "packed").agg(F.count("*").alias("n"), F.min(F.struct("owner", "start")).alias("head"))
-    alike = write_stage(alike.select("d1", "d2", "n", "head.owner", "head.start", "packed"), "crowded-spans")
+    alike = crowd.groupBy("d1", "d2", "packed").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min(F.struct("owner", "start")).alias("head"))
+    alike = write_stage(alike.select("d1", "d2", "n", "key", "head.owner", "head.start", "packed"), "crowded-spans")
     equal = crowd.join(alike.where("n > 1").select("d1", "d2"), ["d1", "d2"]).select("owner", "start", "stop")
-    single = write_stage(alike.select("owner", "start", "packed").mapInArrow(_single_windows(kind), "owner long, start int, w1 long, w2 long"), "single-windows")
-    again = single.groupBy("w1", "w2").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    again = single.join(again, ["w1", "w2"]).select("owner", "start", (F.col("start") + kind.width).alias("stop"))
+    again = _crowded_spans(alike, kind, parts)
     whole = copies.select("owner", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("stop")).distinct()
     return (matched.unionByName(equal).unionByName(again).unionByName(whole)
             .groupBy("owner").agg(F.collect_list(F.struct("start", "stop")).alias("marks")))

@@ -63,6 +63,14 @@ def test_repeated_words_match_brute_force(docs, empty):
     assert "owner" in found.columns and drop_repeated_words(empty).count() == 0
 
 
+def test_a_passage_in_countless_documents_goes(spark):
+    shared = " ".join(f"shared{i}" for i in range(50))
+    rows = [(i, " ".join([*(f"a{i}x{j}" for j in range(i % 40)), shared, *(f"b{i}x{j}" for j in range(i % 37))])) for i in range(1100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    removed = dict(drop_repeated_words(docs).select("doc_id", "n_removed").collect())
+    assert len(removed) == 1100 and set(removed.values()) == {50}
+
+
 def test_repeated_bytes_match_brute_force(docs, empty):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     counts = Counter(tuple(w[i : i + 400]) for _, w in rows for i in range(len(w) - 399))
