@@ -193,17 +193,17 @@ def fallback_rate(log: DataFrame, p: Params = DEFAULT) -> DataFrame:
 
 
 def pipeline_health(stage_runs: DataFrame, healthy_quality: float = 0.99) -> DataFrame:
-    """Per pipeline and UTC day: records processed and failed, runtime, quality and a status.
+    """Per pipeline and UTC day of start: records processed and failed, runtime, quality and a status.
 
-    ``stage_runs`` has one row per stage run: ``pipeline, stage, started_at, finished_at,
-    records_processed, records_failed, status``.  Quality is 1 - failed / processed.
+    Repeated rows count once and missing counts as 0; a stage that never finished adds no
+    runtime.  Quality is 1 - failed / processed; a day without records is DEGRADED.
     """
-    secs = (F.unix_micros("finished_at") - F.unix_micros("started_at")).cast("double") / 1e6
-    agg = stage_runs.groupBy("pipeline", F.to_date("started_at").alias("run_date")).agg(
-        F.sum("records_processed").cast("long").alias("records_processed"),
-        F.sum("records_failed").cast("long").alias("records_failed"), F.sum(secs).alias("runtime_seconds"),
-        F.count_if(F.col("status") == "FAILED").alias("failed_stages"), F.count(F.lit(1)).alias("stage_runs"))
-    quality = 1 - F.try_divide(F.col("records_failed").cast("double"), F.col("records_processed").cast("double"))
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    agg = stage_runs.distinct().groupBy(F.col("pipeline").alias("pipeline_name"), F.to_date("started_at").alias("execution_date")).agg(
+        total(F.col("records_processed")).alias("records_processed"), total(F.col("records_failed")).alias("failed_records"),
+        (total(F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1e6).alias("runtime_seconds"))
+    quality = 1 - F.try_divide(F.col("failed_records").cast("double"), F.col("records_processed").cast("double"))
     return agg.withColumn("quality_score", quality).withColumn(
-        "health_status", F.when(F.coalesce(F.col("quality_score"), F.lit(0.0)) >= healthy_quality, "HEALTHY")
-        .otherwise("DEGRADED"))
+        "health_status", F.when(F.col("quality_score") >= healthy_quality, "HEALTHY").otherwise("DEGRADED"))

@@ -324,25 +324,33 @@ SCORED_SCHEMA = "item_id string, store_id string, supplier_code string, reply_te
 def score_with_model(prompts: DataFrame, predict) -> DataFrame:
     """Batch model inference: ``predict(list_of_prompts) -> list_of_replies`` per Arrow batch.
 
-    Runs with ``mapInPandas`` so each executor calls the model once per batch; a
-    failing batch becomes per-row ``error_message`` values instead of failing the job.
+    Runs with ``mapInPandas`` so each executor calls the model once per batch.  A batch
+    that fails, or returns another number of replies, is asked again prompt by prompt, so
+    only the failing prompts get an ``error_message``.
     Calls are not pure, so callers should materialise the result before reusing it.
     """
     import time
 
     import pandas as pd
 
+    def ask(texts):
+        """Reply, error and latency of every prompt."""
+        start = time.perf_counter()
+        try:
+            replies, error = list(predict(texts)), None
+            if len(replies) != len(texts):
+                raise ValueError(f"{len(replies)} replies to {len(texts)} prompts")
+        except Exception as exc:  # a model failure is data, not a job failure
+            if len(texts) > 1:
+                return [answer for text in texts for answer in ask([text])]
+            replies, error = [None] * len(texts), f"{type(exc).__name__}: {exc}"
+        per_row = 1000.0 * (time.perf_counter() - start) / max(len(texts), 1)
+        return [(reply, error, per_row) for reply in replies]
+
     def run(batches):
         for pdf in batches:
-            start = time.perf_counter()
-            try:
-                replies, errors = list(predict(pdf["prompt"].tolist())), [None] * len(pdf)
-            except Exception as exc:  # a model failure is data, not a job failure
-                replies, errors = [None] * len(pdf), [f"{type(exc).__name__}: {exc}"] * len(pdf)
-            per_row = 1000.0 * (time.perf_counter() - start) / max(len(pdf), 1)
-            yield pd.DataFrame({"item_id": pdf["item_id"], "store_id": pdf["store_id"],
-                                "supplier_code": pdf["supplier_code"], "reply_text": replies,
-                                "error_message": errors, "latency_ms": [per_row] * len(pdf)})
+            answers = pd.DataFrame(ask(pdf["prompt"].tolist()), columns=["reply_text", "error_message", "latency_ms"], index=pdf.index)
+            yield pd.concat([pdf[list(SCENARIO)], answers], axis=1)
 
     return prompts.mapInPandas(run, SCORED_SCHEMA)
 

@@ -178,6 +178,21 @@ def purchase_order_fact(current: DataFrame) -> DataFrame:
         "supplier_key", surrogate_key("supplier_code")).withColumn("dc_key", surrogate_key("dc_code"))
 
 
+def supplier_performance(current_orders: DataFrame) -> DataFrame:
+    """Per supplier and month of order: orders, cancellations, on-time share, lead time and share received.
+
+    Rates cover delivered orders and are NULL where there are none.
+    """
+    came = F.col("actual_delivery_date").isNotNull()
+    on_time = F.when(came, (F.col("actual_delivery_date") <= F.col("expected_delivery_date")).cast("double"))
+    received = F.sum(F.when(came, F.coalesce("received_qty", F.lit(0)))).cast("double")
+    return current_orders.groupBy("supplier_code", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("po_status") == "CANCELLED").alias("cancelled_orders"),
+        F.count_if(came).alias("delivered_orders"), F.avg(on_time).alias("on_time_rate"),
+        F.avg(F.when(came, F.datediff("actual_delivery_date", "order_date"))).alias("avg_lead_time_days"),
+        F.try_divide(received, F.sum(F.when(came, F.col("ordered_qty"))).cast("double")).alias("received_share"))
+
+
 def disruption_fact(disruptions: DataFrame, feed: DataFrame, as_of: Column) -> DataFrame:
     """One row per disruption of a known supplier, with duration and whether it is active at ``as_of``."""
     known = disruptions.join(feed.select("supplier_code").distinct(), "supplier_code", "left_semi")

@@ -37,8 +37,9 @@ def _work_dir(spark: SparkSession, name: str) -> str:
 # ---------------------------------------------------------------- ingest and silver
 
 def bronze_ingest(spark: SparkSession, data_dir: str, batch_id: str = "batch-0001",
-                  as_of: str = "2026-01-31 00:00:00") -> DataFrame:
-    return ingest_bronze(spark, data_dir, _work_dir(spark, "bronze"), batch_id, as_of)
+                  as_of: str = "2026-01-31 00:00:00", bronze_root: str | None = None) -> DataFrame:
+    """Rows loaded per table; a batch id already loaded under ``bronze_root`` (default: a new folder) adds none."""
+    return ingest_bronze(spark, data_dir, bronze_root or _work_dir(spark, "bronze"), batch_id, as_of)
 
 
 def silver_sales_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,6 +415,14 @@ def tool_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.tool_latency_percentiles(pipeline(spark, data_dir).t.tool_calls)
 
 
+def pipeline_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.pipeline_health(RetailTables(spark, data_dir).stage_runs)
+
+
+def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wh.supplier_performance(pipeline(spark, data_dir).po_current)
+
+
 def supplier_item_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline(spark, data_dir)
     return audit.supplier_item_reach(p.orders, p.po_current)

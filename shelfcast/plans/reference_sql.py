@@ -250,6 +250,24 @@ PURCHASE_ORDER_STATE_SQL = SUPPLY + """SELECT po_number, supplier_code, dc_code,
   lead_time_days, order_date, expected_delivery_date, actual_delivery_date, po_status, updated_at,
   CAST(delay_days AS INTEGER) AS delay_days, is_open FROM po"""
 
+SUPPLIER_PERFORMANCE_SQL = SUPPLY + """SELECT supplier_code, CAST(DATE_TRUNC('month', order_date) AS DATE) AS order_month,
+  COUNT(*) AS orders, COUNT(*) FILTER (po_status = 'CANCELLED') AS cancelled_orders, COUNT(actual_delivery_date) AS delivered_orders,
+  AVG(CASE WHEN actual_delivery_date <= expected_delivery_date THEN 1.0 ELSE 0.0 END) FILTER (actual_delivery_date IS NOT NULL) AS on_time_rate,
+  AVG(actual_delivery_date - order_date) AS avg_lead_time_days,
+  SUM(COALESCE(received_qty, 0)) FILTER (actual_delivery_date IS NOT NULL)
+    / NULLIF(SUM(ordered_qty) FILTER (actual_delivery_date IS NOT NULL), 0)::DOUBLE AS received_share
+FROM po GROUP BY ALL"""
+
+PIPELINE_HEALTH_SQL = """WITH days AS (
+  SELECT pipeline AS pipeline_name, CAST(started_at AS DATE) AS execution_date,
+    CAST(COALESCE(SUM(records_processed), 0) AS BIGINT) AS records_processed,
+    CAST(COALESCE(SUM(records_failed), 0) AS BIGINT) AS failed_records,
+    COALESCE(SUM(EPOCH_US(finished_at) - EPOCH_US(started_at)), 0) / 1e6 AS runtime_seconds
+  FROM (SELECT DISTINCT * FROM stage_runs) GROUP BY ALL)
+SELECT *, 1 - failed_records / NULLIF(records_processed, 0)::DOUBLE AS quality_score,
+  CASE WHEN records_processed > 0 AND 100 * failed_records <= records_processed THEN 'HEALTHY' ELSE 'DEGRADED' END AS health_status
+FROM days"""
+
 SUPPLIER_DELAY_SQL = SUPPLY + "SELECT supplier_code, delayed_pos, total_pos, delay_frequency, avg_delay_days FROM delays"
 
 SUPPLIER_SNAPSHOT_SQL = SUPPLY + """SELECT supplier_code, risk_score, lead_time_days, disruption_count,
@@ -563,4 +581,6 @@ ORACLE_SQL: dict[str, str] = {
     "product_dimension": PRODUCT_DIMENSION_SQL,
     "store_dimension": STORE_DIMENSION_SQL,
     "reorder_plan": REORDER_PLAN_SQL,
+    "pipeline_health": PIPELINE_HEALTH_SQL,
+    "supplier_performance": SUPPLIER_PERFORMANCE_SQL,
 }

@@ -53,6 +53,9 @@ AGENT_ACTIONS = _struct(("action_id", L), ("entity_type", S), ("entity_id", L),
 MODEL_REPLIES = _struct(("reply_id", L), ("run_id", S), ("item_id", S), ("store_id", S),
                         ("requested_at", TS), ("latency_ms", D), ("error_message", S), ("reply_text", S))
 
+STAGE_RUNS = _struct(("stage_run_id", L), ("pipeline", S), ("stage", S), ("started_at", TS), ("finished_at", TS),
+                     ("records_processed", L), ("records_failed", L), ("status", S))
+
 FIXED = {
     "retail_calendar": CALENDAR,
     "sell_prices": SELL_PRICES,
@@ -65,6 +68,7 @@ FIXED = {
     "tool_calls": TOOL_CALLS,
     "agent_actions": AGENT_ACTIONS,
     "model_replies": MODEL_REPLIES,
+    "stage_runs": STAGE_RUNS,
 }
 
 

@@ -12,7 +12,7 @@ from shelfcast.sources import schemas
 
 TABLES = ("retail_calendar", "sales_wide", "sell_prices", "supplier_feed", "item_suppliers", "store_stock",
           "purchase_orders", "supplier_disruptions", "agent_runs", "tool_calls", "agent_actions",
-          "model_replies")
+          "model_replies", "stage_runs")
 
 
 def conform(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -81,15 +81,12 @@ class RetailTables:
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a raw CSV export (with header) against its declared schema, never inferring types.
 
-    For the wide sales table the day columns are taken from the header line; values
-    that do not parse as their declared type become NULL and the row is kept.
+    Columns are taken by their name in the header, in any order; a file whose header
+    differs from the first one's fails instead of mixing columns.  Values that do not
+    parse as their declared type become NULL and the row is kept.
     """
-    if name == "sales_wide":
-        header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
-        schema = schemas.sales_wide_schema(header)
-    else:
-        schema = schemas.FIXED[name]
-    return spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
+    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    return conform(raw, schemas.sales_wide_schema(raw.columns) if name == "sales_wide" else schemas.FIXED[name])
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ("retail_calendar", "sales_wide", "sell_prices", "supplier_feed", "item_suppliers", "store_stock",
-          "purchase_orders", "supplier_disruptions", "agent_runs", "tool_calls", "agent_actions", "model_replies")
+          "purchase_orders", "supplier_disruptions", "agent_runs", "tool_calls", "agent_actions", "model_replies", "stage_runs")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -50,10 +50,11 @@ def test_csv_reader_uses_declared_types(spark, tmp_path):
     path = str(tmp_path / "prices.csv")
     # made-up price rows for the test, one with a price that is not a number
     with open(path, "w") as f:
-        f.write("store_id,item_id,wm_yr_wk,sell_price\nCA_1,GROCERY_1_00000001,12201,2.5\nCA_1,GROCERY_1_00000001,12202,n/a\n")
+        f.write("item_id,store_id,wm_yr_wk,sell_price\nGROCERY_1_00000001,CA_1,12201,2.5\nGROCERY_1_00000001,CA_1,12202,n/a\n")
     df = read_csv_table(spark, path, "sell_prices")
     rows = sorted(df.collect(), key=lambda r: r.wm_yr_wk)
     assert dict(df.dtypes)["sell_price"] == "double" and rows[0].sell_price == 2.5 and rows[1].sell_price is None
+    assert rows[0].store_id == "CA_1" and rows[0].item_id == "GROCERY_1_00000001"
 
 
 def test_prompts_and_batch_scoring(spark, small_dir):
@@ -76,13 +77,12 @@ def test_prompts_and_batch_scoring(spark, small_dir):
     failed = dec.score_with_model(prompts, broken)
     assert failed.filter(F.col("error_message").isNull()).count() == 0
 
+    def picky(texts):
+        if any("Stock on hand: 1" in t for t in texts):
+            raise ValueError("refused")
+        return ["{}" for _ in texts]
 
-def test_pipeline_health(spark):
-    rows = [("daily", "ingest", "2026-01-01 01:00:00", "2026-01-01 01:10:00", 1000, 5, "SUCCESS"),
-            ("daily", "features", "2026-01-01 02:00:00", "2026-01-01 02:05:00", 1000, 0, "SUCCESS")]
-    df = spark.createDataFrame(rows, "pipeline string, stage string, started_at string, finished_at string, "
-                                     "records_processed long, records_failed long, status string")
-    df = df.withColumn("started_at", F.to_timestamp("started_at")).withColumn("finished_at", F.to_timestamp("finished_at"))
-    r = audit.pipeline_health(df).collect()[0]
-    assert r.records_processed == 2000 and r.quality_score == 1 - 5 / 2000 and r.health_status == "HEALTHY"
-    assert r.runtime_seconds == 900.0
+    refused = prompts.filter(F.col("prompt").contains("Stock on hand: 1")).count()
+    answers = dec.score_with_model(prompts, picky)
+    assert 0 < refused == answers.filter(F.col("error_message") == "ValueError: refused").count() < prompts.count()
+    assert answers.filter(F.col("reply_text") == "{}").count() == prompts.count() - refused

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import audit, warehouse as wh
 from shelfcast.plans import queries
-from shelfcast.sources.bronze import bronze_ingest
+from shelfcast.sources.bronze import bronze_ingest, read_bronze
 from shelfcast.sources.tables import RetailTables
 from shelfcast.streaming import upserts
 
@@ -125,8 +125,15 @@ def test_bronze_ingest_is_idempotent_per_batch(spark, small_dir):
     assert set(again.values()) == {0}
     second = {r.table_name: r.row_count for r in bronze_ingest(spark, small_dir, root, "b2", "2026-01-02").collect()}
     assert second == first
-    loaded = spark.read.parquet(os.path.join(root, "sell_prices"))
-    assert loaded.count() == 2 * first["sell_prices"]
+    died = os.path.join(root, "sell_prices", "load_batch_id=b3", "load=died")  # made up: a load that stopped half-way
+    t.read("sell_prices").limit(5).write.parquet(died)
+    os.remove(os.path.join(died, "_SUCCESS"))
+    assert read_bronze(spark, root, "sell_prices").count() == 2 * first["sell_prices"]
+    third = queries.bronze_ingest(spark, small_dir, "b3", bronze_root=root)
+    assert {r.table_name: r.row_count for r in third.collect()} == first
+    assert {r.row_count for r in queries.bronze_ingest(spark, small_dir, "b3", bronze_root=root).collect()} == {0}
+    loaded = read_bronze(spark, root, "sell_prices")
+    assert loaded.count() == 3 * first["sell_prices"]
     assert {"ingestion_timestamp", "source_file", "source_system", "load_batch_id"} <= set(loaded.columns)
 
 
