@@ -70,7 +70,8 @@ def in_order(docs: DataFrame, id_column: str) -> DataFrame:
     guests = docs.sparkSession.createDataFrame(follows, "host int, part int, order long, hash long")
     copies = (rows.withColumn("hash", F.xxhash64("text")).join(F.broadcast(guests), ["part", "order", "hash"])
               .select("id", "text", "order", F.col("host").alias("part"), F.lit(True).alias("guest")).dropDuplicates(["part"]))
-    every = rows.withColumn("guest", F.lit(False)).select("id", "text", "order", "part", "guest").unionByName(copies)
+    # a fixed count keeps the word counts of a task, many times the size of its texts, in memory
+    every = rows.withColumn("guest", F.lit(False)).select("id", "text", "order", "part", "guest").unionByName(copies).repartition(n, "part")
     down = Window.partitionBy("part").orderBy("guest", F.desc("order"), F.desc(F.xxhash64("text")))
     return every.withColumns({"place": F.row_number().over(down), "next_text": F.lead("text").over(down)})
 
