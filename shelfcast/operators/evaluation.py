@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT, Params
@@ -56,11 +56,11 @@ def policy_metrics(comparison: DataFrame) -> DataFrame:
 
 def disagreements(comparison: DataFrame) -> DataFrame:
     """Counts and rates per (rule action, model action) pair where both exist and differ."""
-    total = comparison.select(F.count(F.lit(1))).scalar()
-    rows = comparison.filter(F.col("action_a").isNotNull() & F.col("action_b").isNotNull()
-                             & (F.col("action_a") != F.col("action_b")))
-    agg = rows.groupBy("action_a", "action_b").agg(F.count(F.lit(1)).alias("pair_count"))
-    return agg.select("action_a", "action_b", "pair_count", (F.col("pair_count") / total).alias("pair_rate"),
+    pairs = comparison.groupBy("action_a", "action_b").agg(F.count(F.lit(1)).alias("pair_count"))
+    # one row per pair of actions, so the window over all of them stays small
+    pairs = pairs.withColumn("total", F.sum("pair_count").over(Window.partitionBy(F.lit(1))))
+    agg = pairs.filter(F.col("action_a") != F.col("action_b"))
+    return agg.select("action_a", "action_b", "pair_count", (F.col("pair_count") / F.col("total")).alias("pair_rate"),
                       F.when(F.col("action_b") == "NO_ACTION", "more_conservative")
                       .when(F.col("action_a") == "NO_ACTION", "more_aggressive").otherwise("different")
                       .alias("direction"))

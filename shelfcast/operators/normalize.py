@@ -106,8 +106,9 @@ def last_sales_date(wide_day_cols: Sequence[str], calendar: DataFrame):
 
 
 def silver_products(wide: DataFrame) -> DataFrame:
-    """Distinct products with their department and category codes as given."""
-    return wide.select("item_id", "dept_id", "cat_id").distinct()
+    """One row per product with its normalised department and category codes."""
+    return wide.groupBy("item_id").agg(F.min(F.upper(F.trim("dept_id"))).alias("dept_id"),
+                                       F.min(F.upper(F.trim("cat_id"))).alias("cat_id"))
 
 
 def silver_stores(wide: DataFrame) -> DataFrame:

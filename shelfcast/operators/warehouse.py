@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import DEFAULT, Params
 from shelfcast.functions.columns import (band_above, band_at_least, band_below, calendar_key, dc_region,
                                          first_per_group, store_number, surrogate_key)
+from shelfcast.operators.normalize import silver_products
 
 SERIES = ("item_id", "store_id")
 FINAL_PO_STATUSES = ("RECEIVED", "PARTIAL", "CANCELLED")
@@ -96,8 +97,7 @@ def supplier_snapshot(feed: DataFrame, disruptions: DataFrame, p: Params = DEFAU
 
 def product_dimension(wide: DataFrame, item_suppliers: DataFrame, as_of: Column) -> DataFrame:
     """One row per item: normalised department and category, main supplier and supplier count."""
-    items = wide.groupBy("item_id").agg(F.min(F.upper(F.trim("dept_id"))).alias("dept_id"),
-                                        F.min(F.upper(F.trim("cat_id"))).alias("cat_id"))
+    items = silver_products(wide)
     valid = item_suppliers.filter(F.col("valid_from") <= as_of)
     main = first_per_group(valid.filter(F.col("supplier_rank") == 1), ["item_id"],
                            [F.col("valid_from").desc(), F.col("supplier_code").asc()])

@@ -14,10 +14,10 @@ from shelfcast.operators import decisions as dec
 from shelfcast.operators import features as feat
 from shelfcast.operators import forecast as fc
 from shelfcast.operators import normalize as norm
-from shelfcast.operators import quality, reports, risk
+from shelfcast.operators import evaluation, quality, reports, risk
 from shelfcast.operators import warehouse as wh
 from shelfcast.plans.pipeline import RetailPipeline
-from shelfcast.sources.sinks import path_exists, write_table
+from shelfcast.sources.sinks import list_versions, path_exists, version_path, write_table
 
 
 def _write(tables: dict[str, DataFrame], root: str, mode: str = "overwrite") -> list[str]:
@@ -57,6 +57,14 @@ def write_star_schema(p: RetailPipeline, root: str) -> list[str]:
         "fact_actions": wh.action_fact(p.actions)}, root)
 
 
+def write_supplier_versions(p: RetailPipeline, root: str) -> str:
+    """Write the versioned supplier dimension as a new table version and return its folder; older ones stay."""
+    base = f"{root.rstrip('/')}/dim_supplier_versions"
+    path = version_path(base, max(list_versions(p.spark, base), default=0) + 1)
+    write_table(wh.supplier_scd2(p.feed), path)
+    return path
+
+
 def write_features(p: RetailPipeline, root: str) -> list[str]:
     """Velocity and rolling sales, cover, turnover, stockout, delay, variability, price change, supplier risk."""
     recent = feat.recent_demand(p.daily, p.last_sales_date)
@@ -125,6 +133,18 @@ def write_quality(p: RetailPipeline, root: str) -> list[str]:
     return _write(out, root)
 
 
+def write_policy_comparison(p: RetailPipeline, root: str) -> list[str]:
+    """Both policies side by side for every scenario, and their agreement summed up from the written rows."""
+    names = _write({"policy_comparison": p.comparison}, root)
+    written = p.spark.read.parquet(f"{root.rstrip('/')}/policy_comparison")
+    return names + _write({"agreement_summary": evaluation.agreement_summary(written)}, root)
+
+
+def write_run_state(p: RetailPipeline, root: str) -> list[str]:
+    """The current state of every agent run."""
+    return _write({"agent_run_state": p.run_state}, root)
+
+
 def _append_missing(rows: DataFrame, path: str, run_id: str, key: tuple[str, ...]) -> None:
     """Append this run's ``rows`` to a log, without those whose key (NULLs included) it already has."""
     rows = rows.withColumn("run_id", F.lit(run_id))

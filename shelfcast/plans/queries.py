@@ -8,7 +8,7 @@ inside the cluster's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT
@@ -68,8 +68,8 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.sales_fact(p.daily, p.prices)
 
 
-def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).products.select("item_id", "dept_id", "cat_id", "supplier_code",
+def product_dimension(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return pipeline(spark, data_dir, as_of=as_of).products.select("item_id", "dept_id", "cat_id", "supplier_code",
                                                      "supplier_count")
 
 
@@ -87,8 +87,8 @@ def inventory_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.inventory_fact(p.stock, p.wide)
 
 
-def disruption_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir)
+def disruption_fact(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    p = pipeline(spark, data_dir, as_of=as_of)
     return wh.disruption_fact(p.disruptions, p.feed, p.as_of)
 
 
@@ -96,8 +96,8 @@ def action_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.action_fact(pipeline(spark, data_dir).actions)
 
 
-def inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir)
+def inventory_health(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    p = pipeline(spark, data_dir, as_of=as_of)
     return wh.inventory_health(p.latest_stock, p.as_of)
 
 
@@ -161,9 +161,9 @@ def supplier_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("supplier_code", "risk_score", "disruption_count", "avg_delay_days", "supplier_risk_score"))
 
 
-def days_of_cover_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_of_cover_feature(spark: SparkSession, data_dir: str, days: int = DEFAULT.recent_demand_days) -> DataFrame:
     p = pipeline(spark, data_dir)
-    recent = feat.recent_demand(p.daily, p.last_sales_date, DEFAULT.recent_demand_days)
+    recent = feat.recent_demand(p.daily, p.last_sales_date, days)
     return risk.days_of_cover_feature(p.latest_stock, recent, p.series)
 
 
@@ -202,8 +202,8 @@ def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- risk and replenishment
 
-def inventory_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).inventory_risk
+def inventory_risk_run(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return pipeline(spark, data_dir, as_of=as_of).inventory_risk
 
 
 def supplier_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,8 +230,8 @@ def outcome_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.outcome_metrics(pipeline(spark, data_dir).outcomes)
 
 
-def reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir)
+def reorder_plan(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    p = pipeline(spark, data_dir, as_of=as_of)
     return risk.reorder_plan(p.latest_stock, p.products, p.suppliers, p.as_of)
 
 
@@ -275,8 +275,8 @@ def replenishment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.replenishment_candidates(pipeline(spark, data_dir).latest_stock)
 
 
-def reporting_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).daily_status
+def reporting_refresh(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return pipeline(spark, data_dir, as_of=as_of).daily_status
 
 
 def risk_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,8 +291,8 @@ def risk_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir)
+def data_quality_audit(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    p = pipeline(spark, data_dir, as_of=as_of)
     report, _ = quality.quality_audit(p.wide, p.t.sell_prices, p.stock, p.orders, p.disruptions, p.feed, p.as_of)
     return report
 
@@ -378,28 +378,33 @@ def business_impact_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- audit logs
 
-def run_state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).run_state
+def _moment(as_of: str | None, newest: Column) -> Column:
+    return F.lit(as_of).cast("timestamp") if as_of else newest
+
+
+def run_state_compaction(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    events = pipeline(spark, data_dir).t.agent_runs
+    return audit.run_state(events, _moment(as_of, events.select(F.max("event_timestamp")).scalar()))
 
 
-def run_metrics(spark: SparkSession, data_dir: str, window: str = "all") -> DataFrame:
+def run_metrics(spark: SparkSession, data_dir: str, window: str = "all", as_of: str | None = None) -> DataFrame:
     p = pipeline(spark, data_dir)
-    as_of = p.t.agent_runs.select(F.max("event_timestamp")).scalar()
-    return audit.run_metrics(p.run_state, window, as_of)
+    newest = p.t.agent_runs.select(F.max("event_timestamp")).scalar()
+    return audit.run_metrics(p.run_state, window, _moment(as_of, newest))
 
 
-def tool_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.tool_metrics(pipeline(spark, data_dir).t.tool_calls)
+def tool_metrics(spark: SparkSession, data_dir: str, run_ids: list[str] | None = None) -> DataFrame:
+    return audit.tool_metrics(pipeline(spark, data_dir).t.tool_calls, run_ids)
 
 
-def action_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline(spark, data_dir).history
+def action_history(spark: SparkSession, data_dir: str, limit: int = DEFAULT.history_limit) -> DataFrame:
+    return dec.action_history(pipeline(spark, data_dir).actions, limit)
 
 
-def open_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_recommendations(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     actions = pipeline(spark, data_dir).actions
-    as_of = actions.select(F.max("recommendation_timestamp")).scalar()
-    return audit.open_recommendations(actions, as_of)
+    newest = actions.select(F.max("recommendation_timestamp")).scalar()
+    return audit.open_recommendations(actions, _moment(as_of, newest))
 
 
 def action_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:

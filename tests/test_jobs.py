@@ -1,11 +1,12 @@
 """Table-writing jobs: every layer writes, predictions get unique ids, decision logs survive a rerun."""
 
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from shelfcast.operators import audit, decisions as dec
-from shelfcast.plans import jobs
+from shelfcast.operators import audit, decisions as dec, evaluation
+from shelfcast.plans import jobs, queries
 from shelfcast.plans.pipeline import RetailPipeline
 from shelfcast.sources.tables import RetailTables, read_csv_table, table_counts
 
@@ -25,6 +26,44 @@ def test_layers_write(spark, small_dir):
     assert reg.filter(F.col("generated_at").isNull() | F.col("recommendation_text").isNull()).count() == 0
 
 
+def test_odd_tables_give_versions_states_and_comparisons(spark, odd_dir):
+    p = RetailPipeline(RetailTables(spark, odd_dir))
+    root = tempfile.mkdtemp(prefix="odd-jobs-")
+    first, second = jobs.write_supplier_versions(p, root), jobs.write_supplier_versions(p, root)
+    versions = spark.read.parquet(second)
+    assert first != second and spark.read.parquet(first).count() == versions.count() > 0
+    assert versions.filter("is_current").groupBy("supplier_code").count().filter("count > 1").count() == 0
+
+    jobs.write_silver(p, root)
+    products = spark.read.parquet(f"{root}/silver_products").filter("is_current")
+    assert products.count() == products.select("product_key").distinct().count() == p.items.count()
+
+    jobs.write_run_state(p, root)
+    states = spark.read.parquet(f"{root}/agent_run_state")
+    assert states.count() == p.t.agent_runs.select("run_id").distinct().count()
+
+    jobs.write_policy_comparison(p, root)
+    rows = spark.read.parquet(f"{root}/policy_comparison").collect()
+    summary = spark.read.parquet(f"{root}/agreement_summary").first()
+    agreed = [r for r in rows if r.action_a is not None and r.action_a == r.action_b]
+    assert (summary.total_runs, summary.agreements, summary.model_errors) == (len(rows), len(agreed), sum(r.b_failed for r in rows))
+    found = {(r.action_a, r.action_b): r.pair_count for r in evaluation.disagreements(spark.read.parquet(f"{root}/policy_comparison")).collect()}
+    assert found == Counter((r.action_a, r.action_b) for r in rows if r.action_b is not None and r.action_a != r.action_b)
+
+
+def test_queries_take_dates_runs_and_limits(spark, small_dir):
+    calls = RetailTables(spark, small_dir).tool_calls
+    run = calls.filter("run_id IS NOT NULL").first().run_id
+    found = queries.tool_metrics(spark, small_dir, run_ids=[run])
+    assert found.agg(F.sum("total_calls")).first()[0] == calls.filter(F.col("run_id") == run).count()
+    day = queries.inventory_health(spark, small_dir, as_of="2100-01-01").select("snapshot_date").distinct().collect()
+    assert [str(r[0]) for r in day] == ["2100-01-01"]
+    later = queries.run_state_compaction(spark, small_dir, as_of="2100-01-01 00:00:00")
+    assert later.filter("is_stale != (run_status = 'RUNNING')").count() == 0
+    assert queries.run_metrics(spark, small_dir, "7d", as_of="1990-01-01 00:00:00").count() == 0
+    assert queries.open_recommendations(spark, small_dir, as_of="2100-01-01").filter("age_days < 20000").count() == 0
+
+
 def test_prediction_ids_unique_across_runs(spark, small_dir):
     p = RetailPipeline(RetailTables(spark, small_dir))
     root = tempfile.mkdtemp(prefix="preds-")
