@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.stages import shuffle_parts
 
-SAMPLES = 32
+SAMPLES = 128  # a standard error of 0.035 at a likeness of 0.8
+BLOCK = 32  # samples drawn in one row: generated code for more is too long to be compiled
 _SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -29,7 +30,7 @@ def _sample(k: int) -> Column:
     shift = _uniform(one, 42, 21)
     level = F.floor(F.col("log_weight") / step + shift)
     rank = F.log(-F.log(_uniform(two, 0, 31) * _uniform(two, 31, 31))) - step * (level - shift + 1)
-    drawn = (one + level * 7_368_787).bitwiseAND(0xFFFFFF)
+    drawn = (one.bitwiseAND(0xFFFFFF) + level * 7_368_787).bitwiseAND(0xFFFFFF)  # masked first, as a sum beyond 64 bits is an error
     return F.shiftleft(((rank + 100) * float(1 << 32)).cast("long"), 24).bitwiseOR(drawn)
 
 
@@ -42,8 +43,12 @@ def sign_texts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> Dat
     found = texts.select(*keys, F.explode(F.split("text", _SPACES)).alias("word")).where("word != ''")
     counted = found.groupBy(*keys, F.xxhash64("word").alias("term"), F.length("word").alias("size")).agg(F.count("*").alias("n"))
     weighted = counted.select(*keys, "term", (F.log("n") + 2 * F.log("size")).alias("log_weight"))
-    drawn = weighted.groupBy(*keys).agg(*(F.min(_sample(k)).alias(f"s{k}") for k in range(samples)))
-    return drawn.select(*keys, F.array(*(F.col(f"s{k}").bitwiseAND(0xFFFFFF) for k in range(samples))).alias("signature"))
+    blocks = F.array(*(F.xxhash64("term", F.lit(b)) for b in range(-(-samples // BLOCK))))
+    spread = weighted.select(*keys, "log_weight", F.posexplode(blocks).alias("block", "term"))
+    drawn = spread.groupBy(*keys, "block").agg(*(F.min(_sample(k)).alias(f"s{k}") for k in range(BLOCK)))
+    part = F.array(*(F.col(f"s{k}").bitwiseAND(0xFFFFFF) for k in range(BLOCK)))
+    whole = drawn.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("block", part.alias("part")))).alias("parts"))
+    return whole.select(*keys, F.slice(F.flatten("parts.part"), 1, samples).alias("signature"))
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:

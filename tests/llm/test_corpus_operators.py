@@ -175,6 +175,19 @@ def test_fingerprints_estimate_likeness(docs):
     assert 0.1 < np.mean([rows[i].near_edited for i in range(12)]) < 0.6 and np.mean([rows[i].near_next for i in range(11)]) < 0.1
 
 
+def test_fingerprints_measure_likeness_closely(spark):
+    pick = random.Random(7)
+    texts = [" ".join("".join(pick.choices("abcdefgh", k=pick.randint(2, 8))) for _ in range(60)) for _ in range(200)]  # made up for the test
+    found = dict(fingerprint_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).select("doc_id", "near_edited").collect())
+    errors = []
+    for i, text in enumerate(texts):
+        half = len(text) // 2
+        own, edited = ({w: n * len(w) ** 2 for w, n in Counter(t.split()).items()} for t in (text, text[: len(text) - half] + texts[i - 1][:half]))
+        both = own.keys() | edited.keys()
+        errors.append(found[i] - sum(min(own.get(w, 0), edited.get(w, 0)) for w in both) / sum(max(own.get(w, 0), edited.get(w, 0)) for w in both))
+    assert np.sqrt(np.mean(np.square(errors))) < 0.055 and abs(np.mean(errors)) < 0.01
+
+
 def test_languages_are_told_apart(spark):
     said = {"en": "the house and the garden are with this man", "de": "das Haus und der Garten sind nicht bei dem Mann"}
     labelled = spark.createDataFrame([(t, k) for k, t in said.items()] * 5 + [(None, "en"), ("what", None)], "text string, lang string")
