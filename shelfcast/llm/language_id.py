@@ -145,17 +145,18 @@ def learn_languages(labelled: DataFrame, file: bytes, sample: int = SAMPLE) -> t
 def predict_language(docs: DataFrame, labelled: DataFrame, vocabulary_file: str = "piece_bpe_32k.model", folder: str | None = None) -> DataFrame:
     """Add lang_pred and score (0 to 1) to `docs`, from column text alone.
 
-    Texts that are null or have no letter get `und` and score 0, and so do all texts if
-    nothing was labelled.  Columns of these names are replaced.  Equal texts get equal
-    predictions; an empty table gives an empty result.
+    Texts that are null or have no letter get `und` and score 0.  If nothing was labelled,
+    all other texts get `und` and a null score.  Columns of these names are replaced.  Equal
+    texts get equal predictions; an empty table gives an empty result.
     """
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], vocabulary_file), "rb") as f:
         file = f.read()
     languages, chances = learn_languages(labelled, file)
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not languages:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.when(~lettered, 0.0)})
     rest = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    rows = docs.select(F.struct(*rest).alias("rest"), "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+    rows = docs.select(F.struct(*rest).alias("rest"), "text", lettered.alias("lettered"))
     schema = rows.select("rest").schema.add("lang_pred", "string").add("score", "double")
     model = docs.sparkSession.sparkContext.broadcast((file, languages, chances))
     return rows.mapInArrow(_predict(model), schema).select("rest.*", "lang_pred", "score")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from shelfcast.llm.bpe_lexicon import decode_ids, encode_texts
 from shelfcast.llm.byte_window_dedup import drop_repeated_bytes, matching_statistics
 from shelfcast.llm.huffman_tokens import code_lengths, read_token_files, write_token_files
@@ -195,3 +196,8 @@ def test_languages_are_told_apart(spark):
     found = {r.doc_id: (r.lang_pred, r.score) for r in predict_language(asked, labelled).collect()}
     assert found[1][0] == "en" and found[2][0] == "de" and found[3] == found[4] == ("und", 0.0)
     assert predict_language(asked, labelled.where("lang IS NULL")).where("lang_pred = 'und'").count() == 4
+
+
+def test_documents_without_language_labels_are_kept(spark):
+    docs = spark.createDataFrame([(1, "the garden", None), (2, None, None), (3, "12 !", None), (4, "é", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_known_languages(spark, docs, "").collect()} == {1, 4}
