@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.piece_encoding import ragged
 from shelfcast.llm.text_arrays import slices, words
 
-SAMPLE = 5000
+SAMPLE = 5000  # distinct texts learnt from in each language
 LONGEST = 32  # bytes: longer words are scored in runs of this length, which keeps products in range
 SMOOTHING = 0.5
 UNKNOWN = "und"
@@ -128,13 +128,15 @@ def _count_pieces(file) -> Callable:
 def learn_languages(labelled: DataFrame, file: bytes, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages and the chance of every piece in each (pieces x languages).
 
-    labelled: columns text and lang, of which about `sample` rows are read, chosen by hash.
+    labelled: columns text and lang.  Every language in it is learnt, from about `sample`
+    distinct texts chosen by hash, or from all if it has fewer.
     """
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, sample / max(1, labelled.count()))
-    some = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("size"))
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("size") < sample * 1_000_000
+    some = labelled.join(F.broadcast(sizes), "lang").where(chosen).select("text", "lang").distinct()
     shared = labelled.sparkSession.sparkContext.broadcast(file)
-    counts = some.select("text", "lang").mapInArrow(_count_pieces(shared), "lang string, piece long, n long").groupBy("lang", "piece").sum("n").collect()
+    counts = some.mapInArrow(_count_pieces(shared), "lang string, piece long, n long").groupBy("lang", "piece").sum("n").collect()
     languages = sorted({r[0] for r in counts})
     chances = np.full((len(vocabulary(file)), len(languages)), SMOOTHING)
     for language, piece, n in counts:

@@ -1,5 +1,6 @@
 """Corpus operators against plain Python on small, odd rows that the tests make up."""
 
+import os
 import random
 import re
 from collections import Counter
@@ -12,7 +13,7 @@ from corpus_pipeline import keep_known_languages
 from shelfcast.llm.bpe_lexicon import decode_ids, encode_texts
 from shelfcast.llm.byte_window_dedup import drop_repeated_bytes, matching_statistics
 from shelfcast.llm.huffman_tokens import code_lengths, read_token_files, write_token_files
-from shelfcast.llm.language_id import predict_language
+from shelfcast.llm.language_id import learn_languages, predict_language
 from shelfcast.llm.piece_encoding import read_tokenizer
 from shelfcast.llm.sequence_packing import pack_documents
 from shelfcast.llm.shingle_join import similar_documents
@@ -201,3 +202,10 @@ def test_languages_are_told_apart(spark):
 def test_documents_without_language_labels_are_kept(spark):
     docs = spark.createDataFrame([(1, "the garden", None), (2, None, None), (3, "12 !", None), (4, "é", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_rare_languages_are_learnt(spark):
+    rows = [(f"the house and garden {i}", "en") for i in range(3000)] + [("das Haus und der Garten", "de")]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        languages, _ = learn_languages(spark.createDataFrame(rows, "text string, lang string"), f.read(), 20)
+    assert languages == ["de", "en"]
