@@ -94,11 +94,8 @@ class Encoder:
         self.known, self.size = np.r_[self.known, hashes][order], np.r_[self.size, size][order]
         self.ids = np.concatenate([self.ids, *ids])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in order, and the n+1 offsets of the texts into them."""
-        raw, start, end, first = pieces(texts, self.spaces)
-        if not len(start):
-            return np.zeros(0, np.int32), np.zeros(len(first), np.int64)
+    def encode_pieces(self, raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces raw[start:end] in order, and how many each has."""
         distinct, example, each = np.unique(span_hashes(raw, start, end), return_index=True, return_inverse=True)
         at = np.searchsorted(self.known, distinct)
         new = np.ones(len(distinct), bool)
@@ -109,7 +106,15 @@ class Encoder:
             self._learn(raw, start[example[new]], end[example[new]], distinct[new])
             at = np.searchsorted(self.known, distinct)
         size = self.size[at][each]
-        return self.ids[ragged(self.begin[at][each], size)], np.r_[0, np.cumsum(size)][first]
+        return self.ids[ragged(self.begin[at][each], size)], size
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in order, and the n+1 offsets of the texts into them."""
+        raw, start, end, first = pieces(texts, self.spaces)
+        if not len(start):
+            return np.zeros(0, np.int32), np.zeros(len(first), np.int64)
+        ids, size = self.encode_pieces(raw, start, end)
+        return ids, np.r_[0, np.cumsum(size)][first]
 
 
 @functools.lru_cache(2)
