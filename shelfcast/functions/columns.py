@@ -109,9 +109,3 @@ def one_row(parts: Sequence[DataFrame]) -> DataFrame:
     for part in parts[1:]:
         u = u.unionByName(part, allowMissingColumns=True)
     return u.agg(*[F.max(c).alias(c) for c in u.columns])
-
-
-def key_collisions(df: DataFrame, key: str, natural: Sequence[str]) -> DataFrame:
-    """Keys shared by more than one natural key (empty when the hash key is collision-free)."""
-    return (df.select(key, *natural).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("natural_keys"))
-            .filter(F.col("natural_keys") > 1))

@@ -273,26 +273,6 @@ def explain_decisions(decided: DataFrame, version: str) -> DataFrame:
         tools.alias("tools_used"), F.to_json(facts).alias("facts_json"))
 
 
-# ---------------------------------------------------------------- point lookups
-
-def lookup_inventory_risk(scenarios: DataFrame, risk: DataFrame) -> DataFrame:
-    """Stock, forecasts, days to stockout and risk level of each scenario's series (NULL if none)."""
-    return scenarios.join(risk.select("item_id", "store_id", "inventory_qty", "forecast_7d", "forecast_14d",
-                                      "forecast_30d", "projected_days_to_stockout", "risk_level"),
-                          ["item_id", "store_id"], "left")
-
-
-def lookup_supplier_risk(scenarios: DataFrame, supplier_risk: DataFrame) -> DataFrame:
-    """The whole supplier risk row of each scenario's supplier (NULL if none)."""
-    return scenarios.join(supplier_risk, "supplier_code", "left")
-
-
-def lookup_forecast(scenarios: DataFrame, risk: DataFrame) -> DataFrame:
-    """7, 14 and 30-day forecasts of each scenario's series, read from the inventory risk table."""
-    return scenarios.join(risk.select("item_id", "store_id", "forecast_7d", "forecast_14d", "forecast_30d"),
-                          ["item_id", "store_id"], "left")
-
-
 # ---------------------------------------------------------------- prompts and batch scoring
 
 PROMPT_TEMPLATE = (

@@ -95,25 +95,23 @@ TRAINING_FEATURES = ["rolling_7d_avg", "rolling_7d_stddev", "rolling_30d_avg", "
                      "sales_velocity", "expanding_avg", "expanding_stddev", "expanding_cv"]
 
 
-def feature_store(features: DataFrame) -> DataFrame:
-    return features.select(*FEATURE_STORE_COLUMNS)
-
-
 def training_set(features: DataFrame) -> DataFrame:
     """One row per series and day with the next day's sales as ``target``; last days are dropped."""
     return (features.filter(F.col("target").isNotNull())
             .select("item_id", "store_id", "date", "target", *TRAINING_FEATURES))
 
 
-def lag_trend_features(daily: DataFrame) -> DataFrame:
-    """Lags of 7/14/30/90 days, rolling min/max, 30-day least-squares slope and 7-day momentum.
+LAG_TREND_COLUMNS = ["lag_7", "lag_14", "lag_30", "lag_90", "min_7d", "max_7d", "min_30d", "max_30d", "trend_30d", "momentum_7d"]
+
 
-    The slope uses running sums of q, t*q and the closed forms of sum(t) and sum(t^2)
-    over the last m = min(30, n) day indexes; momentum is the 7-day mean minus the
-    same mean 7 days earlier (NULL before day 14).
+def with_lag_trend(base: DataFrame) -> DataFrame:
+    """Adds lags of 7/14/30/90 days, rolling min/max, 30-day least-squares slope and 7-day momentum.
+
+    ``base`` carries the running sums.  The slope uses running sums of q, t*q and the
+    closed forms of sum(t) and sum(t^2) over the last m = min(30, n) day indexes;
+    momentum is the 7-day mean minus the same mean 7 days earlier (NULL before day 14).
     """
     w = series_window()
-    base = with_running_sums(daily)
     cols: dict[str, Column] = {f"lag_{k}": F.lag("qty", k).over(w).cast("int") for k in (7, 14, 30, 90)}
     for n in (7, 30):
         frame = w.rowsBetween(1 - n, 0)
@@ -128,13 +126,14 @@ def lag_trend_features(daily: DataFrame) -> DataFrame:
     stt = (n * (n + 1) * (2 * n + 1) - (n - m) * (n - m + 1) * (2 * (n - m) + 1)).cast("double") / 6.0
     denom = m.cast("double") * stt - st * st
     cols["trend_30d"] = F.when(m > 1, (m.cast("double") * stq.cast("double") - st * sq.cast("double")) / denom)
-    s7 = F.col("_cs") - F.coalesce(F.lag("_cs", 7).over(w), F.lit(0))
-    cols["_s7"] = s7
-    out = base.withColumns(cols)
-    out = out.withColumn("momentum_7d", F.when(
+    cols["_s7"] = F.col("_cs") - F.coalesce(F.lag("_cs", 7).over(w), F.lit(0))
+    return base.withColumns(cols).withColumn("momentum_7d", F.when(
         F.col("_n") >= 14, (F.col("_s7") - F.lag("_s7", 7).over(w)).cast("double") / 7.0))
-    return out.select("item_id", "store_id", "date", "lag_7", "lag_14", "lag_30", "lag_90", "min_7d",
-                      "max_7d", "min_30d", "max_30d", "trend_30d", "momentum_7d")
+
+
+def lag_trend_features(daily: DataFrame) -> DataFrame:
+    """Lags, rolling minimum and maximum, 30-day trend and 7-day momentum per series and day."""
+    return with_lag_trend(with_running_sums(daily)).select("item_id", "store_id", "date", *LAG_TREND_COLUMNS)
 
 
 def demand_variability(daily: DataFrame) -> DataFrame:
@@ -221,3 +220,86 @@ def hierarchy_stats(grains: DataFrame, products: DataFrame) -> DataFrame:
     on = (F.col("s.level") == F.col("c.level")) & F.col("s.level_value").eqNullSafe(F.col("c.level_value"))
     return s.join(c, on).select("s.level", "s.level_value", "s.total_units", "s.mean_daily_units", "s.volatility",
                                 "c.product_count")
+
+
+def price_elasticity(daily: DataFrame, prices: DataFrame) -> DataFrame:
+    """Least-squares slope of ln(weekly units) on ln(shelf price) per series, over weeks with a price and sales.
+
+    The slope is NULL with fewer than two distinct prices.  Weeks are summed and regressed
+    inside each series' own partition; the prices arrive as one map per series.
+    """
+    weekly = (daily.groupBy(*SERIES, "wm_yr_wk").agg(F.sum(F.coalesce(F.col("sales_qty"), F.lit(0))).alias("units"))
+              .join(weekly_prices(prices, F.col("sell_price")), list(SERIES))
+              .withColumn("price", F.element_at("by_week", F.col("wm_yr_wk")))
+              .filter(F.col("price").isNotNull() & (F.col("units") > 0)))
+    out = weekly.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("weeks_used"), F.size(F.collect_set("price")).cast("long").alias("distinct_prices"),
+        F.regr_slope(F.log("units"), F.log("price")).alias("_slope"))
+    return out.withColumn("elasticity", F.when(F.col("distinct_prices") >= 2, F.col("_slope"))).drop("_slope")
+
+
+def weekly_prices(prices: DataFrame, value: Column) -> DataFrame:
+    """One ``by_week`` map per series from retail week to ``value``; its size is bounded by the calendar."""
+    return prices.groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(F.struct(F.col("wm_yr_wk"), value))).alias("by_week"))
+
+
+MASTER_COLUMNS = ["item_id", "store_id", "date", "sales_qty", "rolling_7d_avg", "rolling_7d_stddev", "rolling_30d_avg",
+                  "rolling_30d_stddev", "lag_7", "lag_14", "lag_30", "lag_90", "trend_30d", "momentum_7d", "day_of_week",
+                  "month", "quarter", "is_weekend", "is_holiday", "snap_ca", "snap_tx", "snap_wi", "current_price",
+                  "price_change_pct", "category_avg_sales", "category_volatility", "store_avg_sales", "inventory_qty"]
+
+
+def stock_known_day() -> Column:
+    """The day a stock row could first be used: the later of its snapshot day and its (UTC) load day."""
+    return F.greatest("snapshot_date", F.to_date(F.to_utc_timestamp("loaded_at", F.current_timezone())))
+
+
+def stock_by_known_day(stock: DataFrame, sales_days: DataFrame) -> DataFrame:
+    """Per series a map from sales day to the newest stock row that became known on it.
+
+    A day without sales rows counts as the next one that has some.  Newest means latest
+    snapshot, then latest load, then largest quantity.
+    """
+    before = F.coalesce(F.lag("date").over(Window.orderBy("date")), F.lit("0001-01-01").cast("date"))
+    days = sales_days.select("date", before.alias("before"))  # one row per calendar day
+    rows = stock.withColumn("known", stock_known_day())
+    on = (F.col("known") > F.col("before")) & (F.col("known") <= F.col("date"))
+    newest = (rows.select("known").distinct().join(F.broadcast(days), on)  # distinct days only, so the range join stays small
+              .select(F.col("known").alias("known_day"), "date"))
+    return (rows.join(F.broadcast(newest), F.col("known") == F.col("known_day"))
+            .groupBy(*SERIES, "date").agg(F.max(F.struct("snapshot_date", "loaded_at", "inventory_qty")).alias("row"))
+            .groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(F.struct("date", "row"))).alias("by_day")))
+
+
+def running_level(daily: DataFrame, key: str) -> DataFrame:
+    """Mean and sample deviation of the daily total sales per ``key``, over all days up to each day."""
+    total = daily.groupBy(key, "date").agg(F.sum(F.coalesce(F.col("sales_qty"), F.lit(0))).alias("units"))
+    w = Window.partitionBy(key).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return total.select(F.col(key), "date", F.avg("units").over(w).alias(f"{key}_avg"), F.stddev_samp("units").over(w).alias(f"{key}_stddev"))
+
+
+def master_features(daily: DataFrame, sales_days: DataFrame, calendar: DataFrame, changes: DataFrame, stock: DataFrame,
+                    products: DataFrame) -> DataFrame:
+    """Every feature group in one row per series and day; nothing on a row comes from a later day.
+
+    Prices and stock counts are collapsed to one small map per series and looked up day by
+    day before the windows run, so the daily rows are shuffled by series once and sorted
+    once.  Category and store levels are joined on their own day rows, which spread a large
+    store over all days.
+    """
+    by_week = weekly_prices(changes, F.struct("current_price", "price_change_pct"))
+    by_day = stock_by_known_day(stock, sales_days)
+    rows = daily.select(*SERIES, "date", "sales_qty", "wm_yr_wk")
+    rows = (rows.join(by_week, list(SERIES), "left").withColumn("_price", F.element_at("by_week", F.col("wm_yr_wk"))).drop("by_week")
+            .join(by_day, list(SERIES), "left").withColumn("_stock", F.element_at("by_day", F.col("date"))).drop("by_day"))
+    w = series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = with_lag_trend(daily_features(rows)).withColumn("inventory_qty", F.max("_stock").over(w)["inventory_qty"])
+    cats = products.select("item_id", "cat_id")
+    category = running_level(daily.select("item_id", "date", "sales_qty").join(cats, "item_id"), "cat_id")
+    store = running_level(daily, "store_id")
+    return (out.join(cats, "item_id", "left").join(category, ["cat_id", "date"], "left")
+            .join(store, ["store_id", "date"], "left").join(F.broadcast(calendar.drop("wm_yr_wk")), "date", "left")
+            .withColumns({"current_price": F.col("_price.current_price"), "price_change_pct": F.col("_price.price_change_pct"),
+                          "category_avg_sales": F.col("cat_id_avg"), "category_volatility": F.col("cat_id_stddev"),
+                          "store_avg_sales": F.col("store_id_avg")})
+            .select(*MASTER_COLUMNS))

@@ -44,32 +44,16 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
             .withColumn("relative_error", F.when(F.col("actual") != 0, F.col("abs_error") / F.abs(F.col("actual")))))
 
 
-def forecast_metrics(predictions: DataFrame) -> DataFrame:
-    """MAE, RMSE, MAPE and WMAPE per model (fractions), ranked by WMAPE with NULLs last."""
-    e = F.col("actual") - F.col("predicted_demand")
-    nz = F.col("actual") != 0
-    m = predictions.groupBy("model_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(e)).alias("mae"),
-        F.sqrt(F.avg(e * e)).alias("rmse"),
-        F.avg(F.when(nz, F.abs(e / F.col("actual")))).alias("mape"),
-        F.sum(F.abs(e)).alias("_sae"),
-        F.sum(F.abs(F.col("actual"))).alias("_sa"))
-    m = m.withColumn("wmape", F.when(F.col("_sa") != 0, F.col("_sae") / F.col("_sa"))).drop("_sae", "_sa")
-    # one row per model: the ranking window sees a handful of rows
-    w = Window.orderBy(F.col("wmape").asc_nulls_last(), F.col("model_name").asc())
-    return (m.withColumn("rank", F.row_number().over(w).cast("int"))
-            .withColumn("is_active", F.col("rank") == 1))
-
-
-def model_leaderboard(metrics: DataFrame) -> DataFrame:
-    """Models in ascending WMAPE order (NULL last, ties by name)."""
-    return metrics.orderBy(F.col("wmape").asc_nulls_last(), F.col("model_name").asc())
-
+def accuracy(predictions: DataFrame, *keys: str) -> DataFrame:
+    """MAE, RMSE, MAPE and WMAPE (fractions) of ``actual`` and ``predicted_demand`` per group.
 
-def select_champion(metrics: DataFrame) -> DataFrame:
-    """The one active model row with its four accuracy metrics."""
-    return metrics.filter(F.col("rank") == 1).select("model_name", "mae", "rmse", "mape", "wmape", "is_active")
+    MAPE covers rows with sales only; WMAPE is NULL where nothing was sold.
+    """
+    e = F.col("actual") - F.col("predicted_demand")
+    return predictions.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
+        F.avg(F.when(F.col("actual") != 0, F.abs(e / F.col("actual")))).alias("mape"),
+        F.try_divide(F.sum(F.abs(e)), F.sum(F.abs(F.col("actual")))).alias("wmape"))
 
 
 def champion_name(metrics: DataFrame) -> Column:
@@ -89,31 +73,28 @@ def latest_actuals(training: DataFrame) -> DataFrame:
     return latest.select(*SERIES, F.date_add("_l.date", 1).alias("target_date"), F.col("_l.target").alias("actual"))
 
 
-def demand_outlook(predictions: DataFrame, champion: Column) -> DataFrame:
-    """Daily demand per series: mean champion prediction over all its forecast rows; 7/14/30-day totals."""
-    d = (predictions.filter(F.col("model_name") == champion)
-         .groupBy(*SERIES).agg(F.avg("predicted_demand").alias("forecast_daily_demand")))
-    return (d.withColumn("forecast_7d", F.col("forecast_daily_demand") * 7)
-            .withColumn("forecast_14d", F.col("forecast_daily_demand") * 14)
-            .withColumn("forecast_30d", F.col("forecast_daily_demand") * 30))
+def _weekday_sums(known: Column | None = None) -> dict[str, Column]:
+    """Sums per weekday that a seasonal fit needs, over the rows where ``known`` holds (default: all)."""
+    q = F.coalesce(F.col("sales_qty"), F.lit(0)).cast("long")
+    t = F.col("day_num").cast("long")
+    values = {"nk": F.lit(1).cast("long"), "sq": q, "sqq": q * q, "st": t, "stt": t * t, "stq": t * q}
+    seen = (lambda c: c) if known is None else (lambda c: F.when(known, c))
+    return {name: F.sum(seen(c)) for name, c in values.items()} | {"tmax": F.max(seen(t)), "dmax": F.max(seen(F.col("date")))}
 
 
 def seasonal_fit(daily: DataFrame) -> DataFrame:
-    """Per series: OLS trend ``a + b t`` on the day index t, weekday effects and residual sigma.
+    """Per series: OLS trend ``a + b t`` on the day index t, weekday effects and residual sigma."""
+    return fit_weekday_sums(daily.groupBy(*SERIES, F.dayofweek("date").alias("dow")).agg(
+        *[c.alias(name) for name, c in _weekday_sums().items()]))
 
-    Computed from sufficient statistics in two aggregations (per series and weekday,
-    then per series), with no join back to the daily rows.  Sums of q, q^2, t, t^2
-    and t*q are exact integers.  For weekday k with residual r = q - a - b t:
-    w_k = mean r, and sum over k of (r - w_k)^2 = sum r^2 - n_k w_k^2.
+
+def fit_weekday_sums(per_day: DataFrame, keys: tuple[str, ...] = SERIES) -> DataFrame:
+    """Seasonal fits per ``keys`` from sums per weekday, with no join back to the daily rows.
+
+    Sums of q, q^2, t, t^2 and t*q are exact integers.  For weekday k with residual
+    r = q - a - b t: w_k = mean r, and sum over k of (r - w_k)^2 = sum r^2 - n_k w_k^2.
     """
-    q = F.coalesce(F.col("sales_qty"), F.lit(0)).cast("long")
-    t = F.col("day_num").cast("long")
-    dow = F.dayofweek("date")
-    per_day = daily.groupBy(*SERIES, dow.alias("dow")).agg(
-        F.count(F.lit(1)).alias("nk"), F.sum(q).alias("sq"), F.sum(q * q).alias("sqq"),
-        F.sum(t).alias("st"), F.sum(t * t).alias("stt"), F.sum(t * q).alias("stq"),
-        F.max(t).alias("tmax"), F.max("date").alias("dmax"))
-    tot = per_day.groupBy(*SERIES).agg(
+    tot = per_day.groupBy(*keys).agg(
         F.sum("nk").alias("n"), F.sum("sq").alias("sq"), F.sum("st").alias("st"), F.sum("stt").alias("stt"),
         F.sum("stq").alias("stq"), F.max("tmax").alias("T"), F.max("dmax").alias("last_date"),
         F.collect_list(F.struct("dow", "nk", "sq", "sqq", "st", "stt", "stq")).alias("k"))
@@ -134,12 +115,12 @@ def seasonal_fit(daily: DataFrame) -> DataFrame:
         (resid_sq(x) - resid_sum(x) * resid_sum(x) / x.nk).alias("ss"))))
     sse = F.aggregate("effects", F.lit(0.0), lambda acc, x: acc + x.ss)
     fit = fit.withColumn("sigma", F.when(F.col("n") > 1, F.sqrt(F.greatest(sse / (n - 1), F.lit(0.0)))))
-    return fit.select(*SERIES, "a", "b", "T", "last_date", "sigma",
+    return fit.select(*keys, "a", "b", "T", "last_date", "sigma",
                       F.map_from_entries(F.transform("effects", lambda x: F.struct(x.dow, x.w))).alias("weekday_effect"))
 
 
-def seasonal_forecast(fit: DataFrame, p: Params = DEFAULT, horizon: int | None = None) -> DataFrame:
-    """Forecast 1..H days after each series' last day with 80% and 95% bounds."""
+def seasonal_forecast(fit: DataFrame, p: Params = DEFAULT, horizon: int | None = None, keys: tuple[str, ...] = SERIES) -> DataFrame:
+    """Forecast 1..H days after each fit's last day with 80% and 95% bounds."""
     h_max = horizon or p.seasonal_horizon_days
     out = fit.withColumn("horizon_days", F.explode(F.sequence(F.lit(1), F.lit(h_max))))
     out = out.withColumn("forecast_date", F.date_add("last_date", F.col("horizon_days")))
@@ -149,7 +130,7 @@ def seasonal_forecast(fit: DataFrame, p: Params = DEFAULT, horizon: int | None =
     s = F.col("sigma")
     pred = F.col("predicted_demand")
     return out.select(
-        *SERIES, "forecast_date", F.col("horizon_days").cast("int").alias("horizon_days"), "predicted_demand",
+        *keys, "forecast_date", F.col("horizon_days").cast("int").alias("horizon_days"), "predicted_demand",
         F.greatest(pred - p.z_80 * s, F.lit(0.0)).alias("lower_80"), (pred + p.z_80 * s).alias("upper_80"),
         F.greatest(pred - p.z_95 * s, F.lit(0.0)).alias("lower_95"), (pred + p.z_95 * s).alias("upper_95"))
 
@@ -262,3 +243,46 @@ def holdout_wmape(scored: DataFrame) -> DataFrame:
         F.try_divide(F.sum(F.abs(a - F.col("ensemble_demand"))), F.sum(F.abs(a))).alias("ensemble_wmape"),
         F.try_divide(F.sum(F.abs(a - F.col("rolling_7d_avg"))), F.sum(F.abs(a))).alias("baseline_wmape"),
         F.count(F.lit(1)).alias("holdout_rows"))
+
+
+SEASONAL = "SEASONAL"
+BACKTEST_ORIGINS = (30, 60, 90)
+BACKTEST_HORIZONS = (7, 14, 30)
+
+
+def backtest_forecasts(daily: DataFrame, last_date: Column, origins: tuple[int, ...] = BACKTEST_ORIGINS,
+                       horizons: tuple[int, ...] = BACKTEST_HORIZONS, p: Params = DEFAULT) -> DataFrame:
+    """Forecast every series from several past days, next to what was then sold.
+
+    ``origins`` are days before ``last_date``; an origin with fewer than 30 sales days up to
+    it is left out.  One row per series, ``origin_date``, ``model_name`` and ``horizon_days``
+    with the ``predicted_demand`` of that many days and their ``actual`` sales.
+
+    One pass over the daily rows sums, per series and weekday, what each origin may know and
+    what followed it; fits and forecasts then work on a few rows per series, in the series'
+    own partition.
+    """
+    q = F.coalesce(F.col("sales_qty"), F.lit(0)).cast("long")
+    sums, parts = [], []
+    for k in origins:
+        origin = F.date_sub(last_date, k)
+        ahead = F.datediff("date", origin)
+        values = _weekday_sums(ahead <= 0)
+        values |= {f"recent_{n}": F.sum(F.when((ahead <= 0) & (ahead > -n), q)) for n in (7, 30)}
+        values |= {f"actual_{h}": F.sum(F.when((ahead > 0) & (ahead <= h), q)) for h in horizons}
+        sums += [c.alias(f"{name}_{k}") for name, c in values.items()]
+        parts.append(F.struct(origin.alias("origin_date"), *[F.col(f"{name}_{k}").alias(name) for name in values]))
+    keys = (*SERIES, "origin_date")
+    per_day = (daily.groupBy(*SERIES, F.dayofweek("date").alias("dow")).agg(*sums)
+               .select(*SERIES, "dow", F.inline(F.array(*parts))))
+    known = per_day.groupBy(*keys).agg(
+        F.sum("nk").alias("n"), *[F.coalesce(F.sum(f"recent_{n}"), F.lit(0)).alias(f"recent_{n}") for n in (7, 30)],
+        *[F.coalesce(F.sum(f"actual_{h}"), F.lit(0)).alias(f"actual_{h}") for h in horizons]).filter("n >= 30")
+    seasonal = (seasonal_forecast(fit_weekday_sums(per_day.filter("nk > 0"), keys), p, max(horizons), keys)
+                .groupBy(*keys).agg(*[F.sum(F.when(F.col("horizon_days") <= h, F.col("predicted_demand"))).alias(f"seasonal_{h}") for h in horizons]))
+    averages = {"rolling_7d_avg": F.col("recent_7") / 7.0, "rolling_30d_avg": F.col("recent_30") / 30.0}
+    rows = known.join(seasonal, list(keys)).withColumns(averages)
+    return rows.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("model_name"), F.lit(h).alias("horizon_days"), predicted.cast("double").alias("predicted_demand"),
+                 F.col(f"actual_{h}").cast("double").alias("actual"))
+        for h in horizons for name, predicted in [(SEASONAL, F.col(f"seasonal_{h}"))] + [(m, c * h) for m, c in model_predictions(p).items()]])))

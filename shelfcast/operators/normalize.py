@@ -22,17 +22,6 @@ def clean_calendar(calendar: DataFrame) -> DataFrame:
             .withColumn("day_num", F.regexp_extract("d", r"^d_(\d+)$", 1).try_cast("int")))
 
 
-def unpivot_days(wide: DataFrame, day_cols: Sequence[str], ids: Sequence[str]) -> DataFrame:
-    """One row per wide row and day column: ``ids..., day_num, sales_qty`` (zeros and NULLs kept).
-
-    ``stack`` keeps the whole unpivot inside one generated projection; the day label
-    becomes its integer number so the calendar join is on an INT key.
-    """
-    pairs = ", ".join(f"{int(DAY_COLUMN.match(c).group(1))}, `{c}`" for c in day_cols)
-    gen = f"stack({len(day_cols)}, {pairs}) as (day_num, sales_qty)"
-    return wide.selectExpr(*[f"`{c}`" for c in ids], gen)
-
-
 def day_numbers(day_cols: Sequence[str]) -> list[int]:
     return [int(DAY_COLUMN.match(c).group(1)) for c in day_cols]
 
@@ -98,11 +87,14 @@ def series_keys(wide: DataFrame) -> DataFrame:
     return wide.select(*SERIES).distinct()
 
 
+def sales_days(wide_day_cols: Sequence[str], calendar: DataFrame) -> DataFrame:
+    """The calendar days that have a day column, one row each."""
+    return clean_calendar(calendar).filter(F.col("day_num").isin(day_numbers(wide_day_cols))).select("date")
+
+
 def last_sales_date(wide_day_cols: Sequence[str], calendar: DataFrame):
     """Scalar column: the calendar date of the last day column that has a calendar row."""
-    nums = day_numbers(wide_day_cols)
-    cal = clean_calendar(calendar)
-    return cal.filter(F.col("day_num").isin(nums)).select(F.max("date")).scalar()
+    return sales_days(wide_day_cols, calendar).select(F.max("date")).scalar()
 
 
 def silver_products(wide: DataFrame) -> DataFrame:

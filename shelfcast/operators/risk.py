@@ -209,3 +209,20 @@ def latest_recommendation(registry: DataFrame) -> DataFrame:
     w = Window.partitionBy(*SERIES).orderBy(F.col("generated_at").desc(), F.col("supplier_code").asc_nulls_last())
     return (registry.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
             .select(*SERIES, "supplier_code", "recommendation_type", "urgency_score"))
+
+
+def warning_outcomes(past_risk: DataFrame, stock: DataFrame, as_of: Column, last_date: Column) -> DataFrame:
+    """Each series' past risk level and whether its shelf was found empty afterwards, up to ``last_date``.
+
+    Series without a later stock count cannot be judged and are left out.
+    """
+    later = (stock.filter((F.col("snapshot_date") > as_of) & (F.col("snapshot_date") <= last_date))
+             .groupBy(*SERIES).agg((F.min("inventory_qty") <= 0).alias("had_stockout")))
+    return past_risk.select(*SERIES, "projected_days_to_stockout", "risk_level").join(later, list(SERIES))
+
+
+def warning_rates(outcomes: DataFrame) -> DataFrame:
+    """Per past risk level: series, those that ran out, their rate, and the level's share of all stockouts."""
+    levels = outcomes.groupBy("risk_level").agg(F.count(F.lit(1)).alias("series_count"), F.count_if("had_stockout").alias("stockouts"))
+    every = F.sum("stockouts").over(Window.partitionBy())  # one row per risk level
+    return levels.select("*", safe_div("stockouts", "series_count").alias("stockout_rate"), safe_div("stockouts", every).alias("stockout_share"))

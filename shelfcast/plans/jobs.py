@@ -16,7 +16,7 @@ from shelfcast.operators import forecast as fc
 from shelfcast.operators import normalize as norm
 from shelfcast.operators import evaluation, quality, reports, risk
 from shelfcast.operators import warehouse as wh
-from shelfcast.plans.pipeline import RetailPipeline
+from shelfcast.plans.pipeline import RetailPipeline, past_warnings
 from shelfcast.sources.sinks import list_versions, path_exists, version_path, write_table
 
 
@@ -83,6 +83,16 @@ def write_features(p: RetailPipeline, root: str) -> list[str]:
     }, root)
 
 
+def write_master_features(p: RetailPipeline, root: str) -> list[str]:
+    """One wide row per series and day with every feature group, and the price elasticity of each series."""
+    return _write({"feature_master": p.master_features, "feature_price_elasticity": p.price_elasticity}, root)
+
+
+def write_backtests(p: RetailPipeline, root: str) -> list[str]:
+    """Past forecasts with the demand that followed, and past risk levels with their outcome."""
+    return _write({"forecast_backtest": fc.backtest_forecasts(p.daily, p.last_sales_date), "stockout_warnings": past_warnings(p)}, root)
+
+
 def write_training_set(p: RetailPipeline, root: str) -> list[str]:
     return _write({"training_set": p.training}, root)
 

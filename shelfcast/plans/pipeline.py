@@ -28,18 +28,21 @@ from shelfcast.sources.tables import RetailTables
 class RetailPipeline:
     """Stages of the batch pipeline over one set of raw tables.
 
-    ``as_of`` (a date string) fixes the reporting date; by default it is the last
-    sales day, found by a scalar subquery over the calendar.  ``run_at`` stamps the
-    recommendation batch (defaults to midnight of ``as_of``).
+    ``as_of`` (a date string or column) fixes the reporting date; by default it is the
+    last sales day, found by a scalar subquery over the calendar.  ``run_at`` stamps the
+    recommendation batch (defaults to midnight of ``as_of``).  With ``known_only`` sales
+    after ``as_of`` and stock rows not yet loaded by then are left out, so every stage
+    gives what it would have given on that day.
     """
 
-    def __init__(self, tables: RetailTables, params: Params = DEFAULT, as_of: str | None = None,
-                 run_at: str | None = None):
+    def __init__(self, tables: RetailTables, params: Params = DEFAULT, as_of: str | Column | None = None,
+                 run_at: str | None = None, known_only: bool = False):
         self.t = tables
         self.spark = tables.spark
         self.p = params
         self._as_of = as_of
         self._run_at = run_at
+        self._known_only = known_only
 
     # ------------------------------------------------------------ raw inputs
     @cached_property
@@ -60,7 +63,9 @@ class RetailPipeline:
 
     @cached_property
     def as_of(self) -> Column:
-        return F.lit(self._as_of).cast("date") if self._as_of else self.last_sales_date
+        if self._as_of is None:
+            return self.last_sales_date
+        return self._as_of if isinstance(self._as_of, Column) else F.lit(self._as_of).cast("date")
 
     @cached_property
     def run_at(self) -> Column:
@@ -69,7 +74,8 @@ class RetailPipeline:
     # ------------------------------------------------------------ silver
     @cached_property
     def daily(self) -> DataFrame:
-        return norm.long_sales(self.wide, self.calendar, self.day_columns)
+        rows = norm.long_sales(self.wide, self.calendar, self.day_columns)
+        return rows.filter(F.col("date") <= self.as_of) if self._known_only else rows
 
     @cached_property
     def series(self) -> DataFrame:
@@ -88,6 +94,15 @@ class RetailPipeline:
     def training(self) -> DataFrame:
         return feat.training_set(self.features)
 
+    @cached_property
+    def master_features(self) -> DataFrame:
+        return feat.master_features(self.daily, norm.sales_days(self.day_columns, self.calendar), wh.calendar_features(self.calendar),
+                                    feat.price_change(self.prices), self.stock, norm.silver_products(self.wide))
+
+    @cached_property
+    def price_elasticity(self) -> DataFrame:
+        return feat.price_elasticity(self.daily, self.prices)
+
     @cached_property
     def predictions(self) -> DataFrame:
         return fc.forecast_run(self.training, self.p)
@@ -112,7 +127,7 @@ class RetailPipeline:
     # ------------------------------------------------------------ stock, orders, suppliers
     @cached_property
     def stock(self) -> DataFrame:
-        return self.t.store_stock
+        return self.t.store_stock.filter(feat.stock_known_day() <= self.as_of) if self._known_only else self.t.store_stock
 
     @cached_property
     def latest_stock(self) -> DataFrame:
@@ -254,3 +269,10 @@ class RetailPipeline:
     @cached_property
     def run_state(self) -> DataFrame:
         return audit.run_state(self.t.agent_runs)
+
+
+def past_warnings(now: RetailPipeline, as_of: str | None = None, days_back: int = 28) -> DataFrame:
+    """Risk levels as they would have been given on ``as_of``, with what the shelves showed later."""
+    day = F.lit(as_of).cast("date") if as_of else F.date_sub(now.last_sales_date, days_back)
+    past = RetailPipeline(now.t, now.p, as_of=day, known_only=True)
+    return risk.warning_outcomes(past.inventory_risk, now.stock, day, now.last_sales_date)

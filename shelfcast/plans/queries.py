@@ -17,7 +17,7 @@ from shelfcast.operators import decisions as dec
 from shelfcast.operators import quality, reports, risk, warehouse as wh
 from shelfcast.operators.features import FEATURE_STORE_COLUMNS
 from shelfcast.plans.materialize import materialize, scratch_path
-from shelfcast.plans.pipeline import RetailPipeline
+from shelfcast.plans.pipeline import RetailPipeline, past_warnings
 from shelfcast.sources.bronze import bronze_ingest as ingest_bronze
 from shelfcast.sources.tables import RetailTables
 from shelfcast.streaming import upserts
@@ -125,6 +125,14 @@ def lag_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.lag_trend_features(pipeline(spark, data_dir).daily)
 
 
+def master_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline(spark, data_dir).master_features
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline(spark, data_dir).price_elasticity
+
+
 def hierarchy_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline(spark, data_dir)
     grains = materialize(feat.hierarchy_grains(p.daily), "hierarchy_grains")
@@ -196,6 +204,17 @@ def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         "squared_error", "relative_error")
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, origins: tuple[int, ...] = fc.BACKTEST_ORIGINS) -> DataFrame:
+    """Accuracy of every model's 7, 14 and 30-day demand, forecast ``origins`` days before the last sales day."""
+    p = pipeline(spark, data_dir)
+    return fc.accuracy(fc.backtest_forecasts(p.daily, p.last_sales_date, origins), "model_name", "horizon_days")
+
+
+def stockout_warning_backtest(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """How often series ran out after each risk level given on ``as_of`` (default: 28 days before the last sales day)."""
+    return risk.warning_rates(past_warnings(pipeline(spark, data_dir), as_of))
+
+
 def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.seasonal_forecast(fc.seasonal_fit(pipeline(spark, data_dir).daily))
 

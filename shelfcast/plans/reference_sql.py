@@ -530,7 +530,83 @@ SELECT CAST(r.run_timestamp AS DATE) AS execution_date, COUNT(*) AS runs,
     AS health_status
 FROM runs r LEFT JOIN calls c USING (run_id) GROUP BY 1"""
 
+MASTER_FEATURES_SQL = _with(SILVER_SALES_CTES, FEATURE_CTES, "pc AS (" + PRICE_CHANGE_SQL + ")") + """,
+lagged AS (
+  SELECT item_id, store_id, date, LAG(q, 7) OVER w AS lag_7, LAG(q, 14) OVER w AS lag_14, LAG(q, 30) OVER w AS lag_30,
+         LAG(q, 90) OVER w AS lag_90, CASE WHEN i > 1 THEN REGR_SLOPE(q, i) OVER (PARTITION BY item_id, store_id ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) END AS trend_30d
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY item_id, store_id ORDER BY date) AS i FROM q) WINDOW w AS (PARTITION BY item_id, store_id ORDER BY date)),
+momentum AS (
+  SELECT item_id, store_id, date, CASE WHEN ROW_NUMBER() OVER w >= 14 THEN rolling_7d_avg - LAG(rolling_7d_avg, 7) OVER w END AS momentum_7d
+  FROM feat WINDOW w AS (PARTITION BY item_id, store_id ORDER BY date)),
+cats AS (SELECT item_id, MIN(UPPER(TRIM(cat_id))) AS cat FROM sales_wide GROUP BY item_id),
+category AS (
+  SELECT cat, date, AVG(u) OVER w AS category_avg_sales, STDDEV_SAMP(u) OVER w AS category_volatility
+  FROM (SELECT cat, date, SUM(q) AS u FROM q JOIN cats USING (item_id) GROUP BY cat, date)
+  WINDOW w AS (PARTITION BY cat ORDER BY date ROWS UNBOUNDED PRECEDING)),
+store AS (
+  SELECT store_id, date, AVG(u) OVER (PARTITION BY store_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS store_avg_sales
+  FROM (SELECT store_id, date, SUM(q) AS u FROM q GROUP BY store_id, date)),
+known AS (SELECT item_id, store_id, GREATEST(snapshot_date, CAST(loaded_at AS DATE)) AS known, snapshot_date, loaded_at, inventory_qty FROM store_stock),
+held AS (
+  SELECT f.item_id, f.store_id, f.date, ARG_MAX(k.inventory_qty, ROW(k.snapshot_date, k.loaded_at, k.inventory_qty)) AS inventory_qty
+  FROM feat f JOIN known k ON f.item_id = k.item_id AND f.store_id = k.store_id AND k.known <= f.date GROUP BY ALL)
+SELECT f.item_id, f.store_id, f.date, f.sales_qty, f.rolling_7d_avg, f.rolling_7d_stddev, f.rolling_30d_avg, f.rolling_30d_stddev,
+       l.lag_7, l.lag_14, l.lag_30, l.lag_90, l.trend_30d, m.momentum_7d, DAYOFWEEK(f.date) + 1 AS day_of_week, MONTH(f.date) AS month,
+       QUARTER(f.date) AS quarter, DAYOFWEEK(f.date) IN (0, 6) AS is_weekend,
+       c.event_name_1 IS NOT NULL OR c.event_name_2 IS NOT NULL AS is_holiday,
+       c.snap_CA = 1 AS snap_ca, c.snap_TX = 1 AS snap_tx, c.snap_WI = 1 AS snap_wi,
+       pc.current_price, pc.price_change_pct, category_avg_sales, category_volatility, store_avg_sales, h.inventory_qty
+FROM feat f JOIN lagged l USING (item_id, store_id, date) JOIN momentum m USING (item_id, store_id, date) JOIN cal c USING (date)
+LEFT JOIN pc ON pc.item_id = f.item_id AND pc.store_id = f.store_id AND pc.wm_yr_wk = c.wm_yr_wk
+JOIN cats ON cats.item_id = f.item_id JOIN category g ON g.cat = cats.cat AND g.date = f.date
+JOIN store s ON s.store_id = f.store_id AND s.date = f.date
+LEFT JOIN held h ON h.item_id = f.item_id AND h.store_id = f.store_id AND h.date = f.date"""
+
+PRICE_ELASTICITY_SQL = _with(SILVER_SALES_CTES, "prices AS (" + PRICE_NORMALIZE_SQL + ")") + """,
+weeks AS (SELECT item_id, store_id, wm_yr_wk, SUM(COALESCE(sales_qty, 0)) AS units FROM daily GROUP BY ALL)
+SELECT item_id, store_id, COUNT(*) AS weeks_used, COUNT(DISTINCT sell_price) AS distinct_prices,
+       CASE WHEN COUNT(DISTINCT sell_price) > 1 THEN REGR_SLOPE(LN(units), LN(sell_price)) END AS elasticity
+FROM weeks JOIN prices USING (item_id, store_id, wm_yr_wk) WHERE units > 0 GROUP BY item_id, store_id"""
+
+# seasonal fits by textbook regression on the days known at each origin, then forecasts day by day
+FORECAST_BACKTEST_SQL = SALES + """,
+origins AS (SELECT as_of - CAST(k AS INTEGER) AS origin FROM as_of, (SELECT UNNEST([30, 60, 90]) AS k)),
+x AS (SELECT item_id, store_id, date, CAST(COALESCE(sales_qty, 0) AS DOUBLE) AS q, CAST(date - DATE '2000-01-01' AS DOUBLE) AS t, DAYOFWEEK(date) AS dow FROM daily),
+known AS (SELECT x.*, origin FROM x JOIN origins ON date <= origin),
+trend AS (SELECT item_id, store_id, origin, REGR_SLOPE(q, t) AS b, REGR_INTERCEPT(q, t) AS a, COUNT(*) AS days,
+                 AVG(q) FILTER (WHERE date > origin - 7) AS m7, AVG(q) FILTER (WHERE date > origin - 30) AS m30 FROM known GROUP BY ALL HAVING COUNT(*) >= 30),
+effect AS (SELECT item_id, store_id, origin, dow, AVG(q - a - b * t) AS w FROM known JOIN trend USING (item_id, store_id, origin) GROUP BY ALL),
+ahead AS (
+  SELECT t.item_id, t.store_id, t.origin, i, m7, m30, GREATEST(0, a + b * (t.origin + CAST(i AS INTEGER) - DATE '2000-01-01') + COALESCE(w, 0)) AS seasonal, x.q
+  FROM trend t, (SELECT UNNEST(RANGE(1, 31)) AS i)
+  LEFT JOIN effect e ON e.item_id = t.item_id AND e.store_id = t.store_id AND e.origin = t.origin AND e.dow = DAYOFWEEK(t.origin + CAST(i AS INTEGER))
+  LEFT JOIN x ON x.item_id = t.item_id AND x.store_id = t.store_id AND x.date = t.origin + CAST(i AS INTEGER)),
+pairs AS (
+  SELECT item_id, store_id, origin, h AS horizon_days, SUM(q) AS actual, SUM(seasonal) AS "SEASONAL", SUM(m7) AS "BASELINE_7D_AVG",
+         SUM(0.7 * m7 + 0.3 * m30) AS "WEIGHTED_7D_30D" FROM ahead JOIN (SELECT UNNEST([7, 14, 30]) AS h) ON i <= h GROUP BY ALL),
+long AS (UNPIVOT pairs ON "SEASONAL", "BASELINE_7D_AVG", "WEIGHTED_7D_30D" INTO NAME model_name VALUE predicted)
+SELECT model_name, horizon_days, COUNT(*) AS n, AVG(ABS(actual - predicted)) AS mae, SQRT(AVG((actual - predicted) ** 2)) AS rmse,
+       AVG(CASE WHEN actual <> 0 THEN ABS((actual - predicted) / actual) END) AS mape,
+       CASE WHEN SUM(actual) <> 0 THEN SUM(ABS(actual - predicted)) / SUM(actual) END AS wmape
+FROM long GROUP BY model_name, horizon_days"""
+
+# the usual risk steps over tables cut to what was known 28 days before the last sales day
+STOCKOUT_WARNING_SQL = "WITH every_day AS (" + SALES + "SELECT * FROM daily)," + """
+last AS (SELECT MAX(date) AS last_day FROM every_day), as_of AS (SELECT last_day - 28 AS as_of FROM last),
+daily AS (SELECT * FROM every_day WHERE date <= (SELECT as_of FROM as_of)),
+store_stock AS (SELECT * FROM main.store_stock WHERE GREATEST(snapshot_date, CAST(loaded_at AS DATE)) <= (SELECT as_of FROM as_of)),
+""" + ",".join([FEATURE_CTES, STOCK_CTES, SUPPLY_CTES, RISK_CTES]) + """,
+later AS (SELECT item_id, store_id, MIN(inventory_qty) <= 0 AS ran_out FROM main.store_stock, as_of, last
+          WHERE snapshot_date > as_of AND snapshot_date <= last_day GROUP BY ALL),
+levels AS (SELECT risk_level, COUNT(*) AS series_count, COUNT(*) FILTER (WHERE ran_out) AS stockouts FROM inv_risk JOIN later USING (item_id, store_id) GROUP BY ALL)
+SELECT *, stockouts / series_count AS stockout_rate, stockouts / NULLIF(SUM(stockouts) OVER (), 0) AS stockout_share FROM levels"""
+
+
 ORACLE_SQL: dict[str, str] = {
+    "master_features": MASTER_FEATURES_SQL,
+    "price_elasticity": PRICE_ELASTICITY_SQL,
+    "forecast_backtest": FORECAST_BACKTEST_SQL,
+    "stockout_warning_backtest": STOCKOUT_WARNING_SQL,
     "open_po_counts": OPEN_PO_COUNTS_SQL,
     "supplier_risk_features": SUPPLIER_RISK_FEATURES_SQL,
     "days_of_cover_feature": DAYS_OF_COVER_FEATURE_SQL,

@@ -6,6 +6,9 @@ import math
 import os
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 TABLES = ("retail_calendar", "sales_wide", "sell_prices", "supplier_feed", "item_suppliers", "store_stock",
           "purchase_orders", "supplier_disruptions", "agent_runs", "tool_calls", "agent_actions", "model_replies", "stage_runs")
@@ -56,18 +59,35 @@ def _key(row):
     return tuple((0, "") if v is None else (1, str(round(v, 6)) if isinstance(v, float) else str(v)) for v in row)
 
 
-def assert_same(spark_df, con, sql, keys=None):
+def _sorted_columns(table: pa.Table, like: pa.Table) -> dict[str, np.ndarray] | None:
+    """Columns in key order as numpy arrays, or None if the columns that are not floats do not identify a row."""
+    table = pa.table({f.name: table.column(f.name).cast(f.type, safe=False) for f in like.schema})
+    keys = [f.name for f in like.schema if not pa.types.is_floating(f.type)]
+    if not keys or table.select(keys).group_by(keys).aggregate([]).num_rows < table.num_rows:
+        return None
+    table = table.take(pc.sort_indices(table, [(k, "ascending") for k in keys]))
+    return {c: table.column(c).to_numpy() if c not in keys else table.column(c).combine_chunks() for c in table.column_names}
+
+
+def assert_same(spark_df, con, sql):
     """Spark rows equal DuckDB rows (as multisets, floats to 1e-9 relative)."""
-    cols = spark_df.columns
-    s_rows = [r.asDict() for r in spark_df.collect()]
-    res = con.execute(sql)
-    names = [c[0] for c in res.description]
-    missing = [c for c in cols if c not in names]
+    found, wanted = spark_df.toArrow(), con.execute(sql).to_arrow_table()
+    missing = set(found.column_names) - set(wanted.column_names)
     assert not missing, f"reference SQL lacks columns {missing}"
-    d_rows = [dict(zip(names, r)) for r in res.fetchall()]
+    assert found.num_rows == wanted.num_rows, f"row count {found.num_rows} != {wanted.num_rows}"
+    if any(pa.types.is_nested(f.type) for f in found.schema) or (a := _sorted_columns(found, found)) is None or (b := _sorted_columns(wanted, found)) is None:
+        return _assert_same_rows(found.to_pylist(), wanted.to_pylist(), found.column_names)
+    for name in found.column_names:
+        if isinstance(a[name], np.ndarray):
+            where = np.flatnonzero(~np.isclose(a[name].astype(float), b[name].astype(float), rtol=1e-9, atol=1e-9, equal_nan=True))
+            assert not len(where), f"column {name}: {a[name][where[0]]!r} != {b[name][where[0]]!r} in {len(where)} rows"
+        else:
+            assert a[name].equals(b[name]), f"column {name} differs"
+
+
+def _assert_same_rows(s_rows, d_rows, cols):
     a = sorted(rows_of(s_rows, cols), key=_key)
     b = sorted(rows_of(d_rows, cols), key=_key)
-    assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for ra, rb in zip(a, b):
         for c, x, y in zip(cols, ra, rb):
             assert _close(x, y), f"column {c}: {x!r} != {y!r} in rows {ra} / {rb}"
