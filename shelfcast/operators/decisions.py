@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT, Params
-from shelfcast.functions.columns import first_per_group, item_number, top_per_group
+from shelfcast.functions.columns import first_per_group, item_number, supplier_number, top_per_group
 from shelfcast.functions.replies import parse_reply
 
 SCENARIO = ("item_id", "store_id", "supplier_code")
@@ -19,7 +19,7 @@ ACTIONS = ("EXPEDITE_PO", "REORDER", "SUPPLIER_ALERT", "NO_ACTION")
 PRIORITIES = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
 AT_RISK = ("HIGH", "CRITICAL")
 TOOLS = ("inventory_risk_lookup", "supplier_risk_lookup", "forecast_lookup", "recommendation_lookup",
-         "purchase_order_lookup")
+         "open_po_lookup")
 
 
 # ---------------------------------------------------------------- lookups
@@ -51,33 +51,23 @@ def action_history(actions: DataFrame, limit: int = 5) -> DataFrame:
             .select("entity_id", "history", F.col("history")[0]["status"].alias("previous_outcome"), "action_count"))
 
 
-def decision_context(scenarios: DataFrame, inventory_risk: DataFrame, supplier_risk: DataFrame,
-                     latest_rec: DataFrame, open_pos: DataFrame, history: DataFrame) -> DataFrame:
+CONTEXT_COLUMNS = ["inventory_qty", "forecast_7d", "forecast_14d", "forecast_30d", "projected_days_to_stockout", "inventory_risk_level",
+                   "supplier_risk_level", "supplier_risk_score", "reliability_score", "lead_time_days", "previous_action",
+                   "open_po_count", "history_actions", "previous_outcome"]
+
+
+def decision_context(recommendations: DataFrame, open_pos: DataFrame, history: DataFrame, keys: tuple[str, ...] = SCENARIO) -> DataFrame:
     """Every scenario's facts: inventory and supplier risk, forecasts, previous action, open orders, history.
 
-    All parts are left joins, so a missing part leaves NULL fields and the row stays.
+    The recommendations already carry the risk columns of their series and supplier; only
+    the facts of the item are joined, so a missing part leaves NULL fields and the row stays.
     """
-    inv = inventory_risk.select("item_id", "store_id", F.col("inventory_qty").cast("double").alias("inventory_qty"),
-                                "forecast_7d", "forecast_14d", "forecast_30d", "projected_days_to_stockout",
-                                F.col("risk_level").alias("inventory_risk_level"))
-    sup = supplier_risk.select("supplier_code", F.col("risk_level").alias("supplier_risk_level"),
-                               "supplier_risk_score", "reliability_score", "lead_time_days")
-    rec = latest_rec.select("item_id", "store_id", F.col("recommendation_type").alias("previous_action"))
-    hist = history.select(F.col("entity_id").alias("_item_number"),
-                          F.transform("history", lambda h: h.action).alias("_actions"), "previous_outcome")
-    ctx = (scenarios.select(*SCENARIO)
-           .join(inv, ["item_id", "store_id"], "left")
-           .join(sup, "supplier_code", "left")
-           .join(rec, ["item_id", "store_id"], "left")
-           .join(open_pos.select("item_id", "open_po_count"), "item_id", "left")
-           .withColumn("_item_number", item_number("item_id"))
-           .join(hist, "_item_number", "left"))
-    return ctx.select(*SCENARIO, "inventory_qty", "forecast_7d", "forecast_14d", "forecast_30d",
-                      "projected_days_to_stockout", "inventory_risk_level", "supplier_risk_level",
-                      "supplier_risk_score", "reliability_score", "lead_time_days", "previous_action",
-                      "open_po_count",
-                      F.coalesce(F.col("_actions"), F.array().cast("array<string>")).alias("history_actions"),
-                      "previous_outcome")
+    facts = (open_pos.select("item_id", "open_po_count").withColumn("_item_number", item_number("item_id"))
+             .join(history.select(F.col("entity_id").alias("_item_number"), F.transform("history", lambda h: h.action).alias("_actions"),
+                                  "previous_outcome"), "_item_number", "left"))
+    return recommendations.join(facts, "item_id", "left").withColumns({
+        "inventory_qty": F.col("inventory_qty").cast("double"), "inventory_risk_level": F.col("risk_level"),
+        "history_actions": F.coalesce(F.col("_actions"), F.array().cast("array<string>"))}).select(*keys, *CONTEXT_COLUMNS)
 
 
 # ---------------------------------------------------------------- policies
@@ -93,11 +83,11 @@ def rule_decision() -> Column:
     sup = F.col("supplier_risk_level")
     inv = F.col("inventory_risk_level")
     return (F.when(days < 7, _decision("EXPEDITE_PO", "CRITICAL", 0.95, F.format_string(
-                "Projected stockout in %.1f days, under the 7-day limit.", days)))
+                "Only %.1f days of stock are left, less than a week.", days)))
             .when(sup.isin(*AT_RISK), _decision("SUPPLIER_ALERT", "HIGH", 0.90, F.format_string(
-                "Supplier risk level is %s.", sup)))
+                "Its supplier is rated %s with a score of %.2f.", sup, F.col("supplier_risk_score"))))
             .when(inv.isin(*AT_RISK), _decision("REORDER", "HIGH", 0.88, F.format_string(
-                "Inventory risk level is %s.", inv)))
+                "Stock risk is %s with %.1f days left.", inv, days)))
             .otherwise(_decision("NO_ACTION", "LOW", 0.99, F.lit("No stockout, supplier or inventory risk found."))))
 
 
@@ -355,7 +345,7 @@ def tool_log_rows(explanations: DataFrame, run_id: str, recorded_at: Column) ->
         F.xxhash64(F.lit(run_id), *SCENARIO, "tool_name").alias("tool_execution_id"),
         F.lit(run_id).alias("run_id"), "tool_name",
         F.when(supplier_tool, "supplier").otherwise("product").alias("entity_type"),
-        F.when(supplier_tool, F.regexp_extract("supplier_code", r"(\d+)$", 1).try_cast("bigint"))
+        F.when(supplier_tool, supplier_number("supplier_code"))
         .otherwise(item_number("item_id")).alias("entity_id"),
         recorded_at.alias("execution_start_timestamp"), recorded_at.alias("execution_end_timestamp"),
         F.lit(None).cast("double").alias("execution_duration_ms"), F.lit(True).alias("success_flag"),

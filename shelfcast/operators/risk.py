@@ -11,20 +11,22 @@ from shelfcast.functions.columns import band_above, band_below, safe_div
 SERIES = ("item_id", "store_id")
 
 
-def inventory_risk(latest: DataFrame, outlook: DataFrame, p: Params = DEFAULT) -> DataFrame:
+def inventory_risk(latest: DataFrame, outlook: DataFrame, p: Params = DEFAULT, keys: tuple[str, ...] = SERIES) -> DataFrame:
     """Projected days to stockout and risk band for every series with both stock and demand.
 
+    ``keys`` names the columns that identify a stock row, if ``latest`` holds several days.
+
     Days are NULL unless demand is positive; they are rounded to 9 decimals before
     banding so values sitting on a bound band the same way in any engine.
     """
     d = F.col("forecast_daily_demand")
     days = F.when(d > 0, F.col("inventory_qty").cast("double") / d)
-    out = (latest.select(*SERIES, "inventory_qty", "days_of_cover").join(outlook, list(SERIES))
+    out = (latest.select(*keys, "inventory_qty", "days_of_cover").join(outlook, list(SERIES))
            .withColumn("projected_days_to_stockout", days)
            .withColumn("safety_stock", F.lit(p.safety_stock_days) * d))
     banded = band_below(F.round("projected_days_to_stockout", p.band_round_digits), p.stockout_day_bands, "LOW")
     return out.withColumn("risk_level", banded).select(
-        *SERIES, "inventory_qty", "days_of_cover", "forecast_daily_demand", "forecast_7d", "forecast_14d",
+        *keys, "inventory_qty", "days_of_cover", "forecast_daily_demand", "forecast_7d", "forecast_14d",
         "forecast_30d", "projected_days_to_stockout", "safety_stock", "risk_level")
 
 
@@ -52,22 +54,37 @@ def item_suppliers_from_orders(orders: DataFrame) -> DataFrame:
     return orders.select("item_id", "supplier_code").distinct()
 
 
-def recommendations(risk: DataFrame, item_suppliers: DataFrame, supplier_risk_df: DataFrame,
-                    p: Params = DEFAULT) -> DataFrame:
+def rated_suppliers(item_suppliers: DataFrame, supplier_risk_df: DataFrame) -> DataFrame:
+    """Each item's suppliers with their risk as one ``suppliers`` array, ordered by code (NULL last).
+
+    The risk joins the item-supplier list, so a supplier of many items meets one row per
+    item instead of one per item and store.
+    """
+    rated = item_suppliers.join(supplier_risk_df, "supplier_code", "left")
+    return rated.groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct(
+        F.col("supplier_code").isNull().alias("unnamed"), "supplier_code", F.col("risk_level").alias("supplier_risk_level"),
+        "supplier_risk_score", "reliability_score", "lead_time_days"))).alias("suppliers"))
+
+
+def _recommended(days: Column, supplier_level: Column) -> Column:
+    return (F.when(days < 7, "EXPEDITE_PO").when(supplier_level.isin("HIGH", "CRITICAL"), "SUPPLIER_ALERT")
+            .when(days < 30, "REORDER").otherwise("NO_ACTION"))
+
+
+def recommendations(risk: DataFrame, item_suppliers: DataFrame, supplier_risk_df: DataFrame) -> DataFrame:
     """One recommendation per series and supplier of its item (NULL supplier when it has none).
 
     Days below 7 expedite; a HIGH or CRITICAL supplier gets an alert; days below 30
     reorder; otherwise no action.  Order quantity tops stock up to the 30-day forecast
     plus safety stock; urgency is 100 minus days, clamped to [0, 100], 0 for NULL days.
+    All risk columns stay on the row, and ``previous_action`` is the recommendation that
+    stands for the series (its first supplier's), so later steps join nothing back on.
     """
-    pairs = risk.join(item_suppliers, "item_id", "left")
-    sr = supplier_risk_df.select("supplier_code", F.col("risk_level").alias("supplier_risk_level"),
-                                 "supplier_risk_score")
-    out = pairs.join(sr, "supplier_code", "left")
+    out = risk.join(rated_suppliers(item_suppliers, supplier_risk_df), "item_id", "left")
     days = F.col("projected_days_to_stockout")
-    rtype = (F.when(days < 7, "EXPEDITE_PO")
-             .when(F.col("supplier_risk_level").isin("HIGH", "CRITICAL"), "SUPPLIER_ALERT")
-             .when(days < 30, "REORDER").otherwise("NO_ACTION"))
+    out = out.withColumn("previous_action", _recommended(days, F.get("suppliers", F.lit(0))["supplier_risk_level"]))
+    out = out.withColumn("_s", F.explode_outer("suppliers")).select("*", "_s.*").drop("_s", "suppliers", "unnamed")
+    rtype = _recommended(days, F.col("supplier_risk_level"))
     qty = F.greatest(F.lit(0.0), F.col("forecast_30d") + F.col("safety_stock") - F.col("inventory_qty"))
     urgency = F.when(days.isNull(), F.lit(0.0)).otherwise(F.least(F.lit(100.0), F.greatest(F.lit(0.0), 100 - days)))
     reason = (F.when(rtype == "EXPEDITE_PO", F.format_string("Stock runs out in %.1f days; expedite open orders.", days))
@@ -76,14 +93,13 @@ def recommendations(risk: DataFrame, item_suppliers: DataFrame, supplier_risk_df
                                                                F.col("supplier_risk_score")))
               .when(rtype == "REORDER", F.format_string("Stock covers %.1f days, under the 30-day horizon.", days))
               .otherwise(F.lit("Stock and supplier risk are within limits.")))
-    return out.select(*SERIES, "supplier_code", "projected_days_to_stockout", "risk_level",
-                      rtype.alias("recommendation_type"), qty.alias("recommended_order_qty"),
-                      urgency.alias("urgency_score"), F.lit("OPEN").alias("recommendation_status"),
-                      reason.alias("recommendation_text"), "supplier_risk_score")
+    return out.withColumns({"recommendation_type": rtype, "recommended_order_qty": qty, "urgency_score": urgency,
+                            "recommendation_status": F.lit("OPEN"), "recommendation_text": reason})
 
 
 REPLENISHMENT_COLUMNS = ["item_id", "store_id", "supplier_code", "projected_days_to_stockout", "risk_level",
                          "recommendation_type", "recommended_order_qty", "urgency_score", "recommendation_status"]
+REGISTRY_COLUMNS = [*REPLENISHMENT_COLUMNS, "recommendation_text", "supplier_risk_score"]
 
 
 def recommendation_outcomes(recs: DataFrame) -> DataFrame:

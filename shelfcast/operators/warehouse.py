@@ -46,18 +46,35 @@ def purchase_order_current(orders: DataFrame) -> DataFrame:
     return with_po_derived(latest.select("po_number", *[F.col(f"_s.{c}").alias(c) for c in PO_COLUMNS[1:]]))
 
 
-def latest_stock(stock: DataFrame, as_of: Column | None = None) -> DataFrame:
+def latest_stock(stock: DataFrame, as_of: Column | None = None, keys: tuple[str, ...] = SERIES) -> DataFrame:
     """Each series' latest stock row with ``snapshot_date <= as_of``.
 
     Ties go to the latest ``loaded_at``, then the largest quantity, then the largest
     cover (NULL lowest), then the smallest DC code.
     """
     rows = stock if as_of is None else stock.filter(F.col("snapshot_date") <= as_of)
-    return first_per_group(rows, SERIES, [F.col("snapshot_date").desc(), F.col("loaded_at").desc(),
+    return first_per_group(rows, keys, [F.col("snapshot_date").desc(), F.col("loaded_at").desc(),
                                           F.col("inventory_qty").desc(), F.col("days_of_cover").desc_nulls_last(),
                                           F.col("dc_code").asc_nulls_last()])
 
 
+def stock_by_date(stock: DataFrame, last_date: Column, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+    """``latest_stock`` on every snapshot day up to ``last_date``, dated by ``decision_date``.
+
+    Each series' stock row is repeated for the snapshot days until its next row, so all days
+    come from one pass; the list of days is bounded by the calendar.  ``start_date`` and
+    ``end_date`` (inclusive) keep a range of days.
+    """
+    rows = stock.filter(F.col("snapshot_date") <= last_date)
+    days = rows.select(F.sort_array(F.collect_set("snapshot_date"))).scalar()
+    newest = latest_stock(rows, keys=(*SERIES, "snapshot_date"))
+    following = F.lead("snapshot_date").over(Window.partitionBy(*SERIES).orderBy("snapshot_date"))
+    low = F.lit(start_date or "0001-01-01").cast("date")
+    high = F.lit(end_date or "9999-12-31").cast("date")
+    return newest.withColumns({"_next": following, "_days": days}).withColumn("decision_date", F.explode(F.filter(
+        "_days", lambda d: (d >= F.col("snapshot_date")) & (F.col("_next").isNull() | (d < F.col("_next"))) & (d >= low) & (d <= high)))).drop("_next", "_days")
+
+
 def current_suppliers(feed: DataFrame) -> DataFrame:
     """Suppliers of the latest supplier-feed snapshot, one row each.
 

@@ -173,7 +173,7 @@ class RetailPipeline:
     @cached_property
     def recommendations(self) -> DataFrame:
         pairs = risk.item_suppliers_from_orders(self.orders)
-        return risk.recommendations(self.inventory_risk, pairs, self.supplier_risk, self.p)
+        return risk.recommendations(self.inventory_risk, pairs, self.supplier_risk)
 
     @cached_property
     def replenishment(self) -> DataFrame:
@@ -182,7 +182,7 @@ class RetailPipeline:
     @cached_property
     def registry(self) -> DataFrame:
         """The recommendation registry rows of this batch, stamped with ``generated_at``."""
-        return self.recommendations.withColumn("generated_at", self.run_at)
+        return self.recommendations.select(*risk.REGISTRY_COLUMNS).withColumn("generated_at", self.run_at)
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -208,10 +208,6 @@ class RetailPipeline:
                                     self.disruptions, self.inventory_risk, self.supplier_report)
 
     # ------------------------------------------------------------ decisions
-    @cached_property
-    def scenarios(self) -> DataFrame:
-        return self.replenishment.select("item_id", "store_id", "supplier_code")
-
     @cached_property
     def latest_recommendation(self) -> DataFrame:
         return risk.latest_recommendation(self.registry)
@@ -234,8 +230,7 @@ class RetailPipeline:
 
     @cached_property
     def context(self) -> DataFrame:
-        return dec.decision_context(self.scenarios, self.inventory_risk, self.supplier_risk,
-                                    self.latest_recommendation, self.open_pos, self.history)
+        return dec.decision_context(self.recommendations, self.open_pos, self.history)
 
     @cached_property
     def replies(self) -> DataFrame:
