@@ -29,7 +29,8 @@ def store_number(store_id: str | Column) -> Column:
 
 
 def supplier_number(supplier_code: str | Column) -> Column:
-    return F.regexp_extract(col(supplier_code), r"(\d+)$", 1).try_cast("bigint")
+    """The 6-digit number that ends a supplier code, as a BIGINT (NULL if absent)."""
+    return F.regexp_extract(col(supplier_code), r"(\d{6})$", 1).try_cast("bigint")
 
 
 def dc_region(dc_code: str | Column) -> Column:

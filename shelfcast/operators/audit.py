@@ -161,6 +161,22 @@ def supplier_item_reach(orders: DataFrame, current_orders: DataFrame, rsd: float
 
 # ---------------------------------------------------------------- explanation log analytics
 
+def dated_between(log: DataFrame, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+    """Log rows decided from ``start_date`` to ``end_date``, both inclusive; one not given limits nothing.
+
+    On a log written by date the filter skips the files of other days.
+    """
+    if start_date is not None:
+        log = log.filter(F.col("decision_date") >= F.lit(start_date).cast("date"))
+    return log if end_date is None else log.filter(F.col("decision_date") <= F.lit(end_date).cast("date"))
+
+
+def decision_summary(log: DataFrame) -> DataFrame:
+    """Decisions with their mean complexity and confidence per day, engine, engine status and action."""
+    return log.groupBy("decision_date", F.col("decision_source").alias("decision_engine"), "engine_status", "action").agg(
+        F.count(F.lit(1)).alias("decisions"), F.avg("complexity_score").alias("avg_complexity"), F.avg("confidence").alias("avg_confidence"))
+
+
 def search_explanations(log: DataFrame, item_id: str | None = None, store_id: str | None = None,
                         decision_source: str | None = None, limit: int = 100) -> DataFrame:
     """Explanation rows matching the given filters (an absent filter matches all), first ``limit`` by key."""

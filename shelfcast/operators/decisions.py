@@ -7,6 +7,9 @@ a table joined to the scenarios that need them.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -139,17 +142,27 @@ def parse_model_replies(replies: DataFrame) -> DataFrame:
                          "_p.action", "_p.priority", "_p.confidence", "_p.reasoning")
 
 
-def validation_checks() -> list[tuple[Column, str]]:
-    conf = F.col("confidence")
+def validation_checks(field: Callable[[str], Column] = F.col) -> list[tuple[Column, str]]:
+    """What a decision must keep, with the message if it does not; ``field`` gives its columns by name."""
+    conf = field("confidence")
     return [
-        (F.coalesce(F.col("has_all_fields"), F.lit(False)), "missing one of action, priority, confidence, reasoning"),
-        (F.coalesce(F.col("action").isin(*ACTIONS), F.lit(False)), "unknown action"),
-        (F.coalesce(F.col("priority").isin(*PRIORITIES), F.lit(False)), "unknown priority"),
+        (F.coalesce(field("has_all_fields"), F.lit(False)), "missing one of action, priority, confidence, reasoning"),
+        (F.coalesce(field("action").isin(*ACTIONS), F.lit(False)), "unknown action"),
+        (F.coalesce(field("priority").isin(*PRIORITIES), F.lit(False)), "unknown priority"),
         (F.coalesce(~F.isnan(conf) & (conf >= 0) & (conf <= 1), F.lit(False)), "confidence outside [0, 1]"),
-        (F.coalesce(F.length("reasoning") >= 10, F.lit(False)), "reasoning shorter than 10 characters"),
+        (F.coalesce(F.length(field("reasoning")) >= 10, F.lit(False)), "reasoning shorter than 10 characters"),
     ]
 
 
+def decision_errors(decision: Column) -> Column:
+    """The checks that a decision struct fails, as an array of messages; a NULL struct fails all."""
+    def field(name: str) -> Column:
+        if name != "has_all_fields":
+            return decision[name]
+        return functools.reduce(Column.__and__, [decision[c].isNotNull() for c in ("action", "priority", "confidence", "reasoning")])
+    return F.array_compact(F.array(*[F.when(~ok, F.lit(message)) for ok, message in validation_checks(field)]))
+
+
 def validate_decisions(parsed: DataFrame) -> DataFrame:
     """Basic and strict validity of each parsed decision, listing every failed check."""
     checks = validation_checks()
@@ -160,10 +173,14 @@ def validate_decisions(parsed: DataFrame) -> DataFrame:
         F.size(errors).cast("int").alias("error_count"), errors.alias("errors"))
 
 
+def newest_replies(replies: DataFrame) -> DataFrame:
+    """Each series' newest reply row (ties: largest reply id)."""
+    return first_per_group(replies, ["item_id", "store_id"], [F.col("requested_at").desc(), F.col("reply_id").desc()])
+
+
 def latest_replies(replies: DataFrame) -> DataFrame:
-    """Each series' newest reply (ties: largest reply id), parsed and strictly validated."""
-    latest = first_per_group(replies, ["item_id", "store_id"],
-                             [F.col("requested_at").desc(), F.col("reply_id").desc()])
+    """Each series' newest reply, parsed and strictly validated."""
+    latest = newest_replies(replies)
     parsed = latest.withColumn("_p", parse_reply(reply_of_successful_call()))
     flat = parsed.select("reply_id", "item_id", "store_id", "requested_at", "latency_ms", "error_message",
                          "_p.parsed_ok", "_p.has_all_fields", "_p.action", "_p.priority", "_p.confidence",
@@ -211,6 +228,46 @@ def hybrid_decisions(context: DataFrame, replies: DataFrame, p: Params = DEFAULT
                             "fallback_reason": fallback_reason})
 
 
+def model_decision() -> Column:
+    """The model policy: the series' newest reply if it is valid, else no decision."""
+    return F.when(F.col("reply_valid"), _reply_decision())
+
+
+def hybrid_decision(p: Params = DEFAULT) -> Column:
+    """The hybrid policy: valid replies decide complex scenarios, the rules all others."""
+    use_reply = (complexity_score(p) >= p.complexity_threshold) & F.coalesce(F.col("reply_valid"), F.lit(False))
+    return F.when(use_reply, _reply_decision()).otherwise(rule_decision())
+
+
+Policy = Callable[[], Column]
+POLICIES: dict[str, Policy] = {"rule": rule_decision, "model": model_decision, "hybrid": hybrid_decision}
+
+
+def decide_by_policies(context: DataFrame, replies: DataFrame, policies: dict[str, Policy]) -> DataFrame:
+    """Every policy's decision on every scenario, one row each, from a single pass over the scenarios.
+
+    A policy is a function that returns a struct column (action, priority, confidence,
+    reasoning) over the context columns.  A decision that fails a check counts as none: its
+    fields are NULL and ``errors`` lists the checks.
+    """
+    made = F.array(*[F.struct(F.lit(name).alias("policy"), policy().alias("made")) for name, policy in policies.items()])
+    rows = _with_replies(context, replies).withColumn("_p", F.explode(made)).select(*SCENARIO, *CONTEXT_COLUMNS, "_p.*")
+    rows = rows.withColumn("errors", decision_errors(F.col("made")))
+    return rows.select("policy", *SCENARIO, *CONTEXT_COLUMNS, "errors", *[
+        F.when(F.size("errors") == 0, F.col("made")[c]).alias(c) for c in ("action", "priority", "confidence", "reasoning")])
+
+
+def decide_with(context: DataFrame, replies: DataFrame, name: str, policy: Policy, p: Params = DEFAULT) -> DataFrame:
+    """Decisions of one policy of your own, in the shape of ``hybrid_decisions``; the rules decide where it fails."""
+    rows = _with_replies(context, replies).withColumn("complexity_score", complexity_score(p)).withColumn("_made", policy())
+    errors = decision_errors(F.col("_made"))
+    good = F.size(errors) == 0
+    return rows.withColumns({
+        "decision_engine": F.when(good, name).otherwise("rule_fallback"), "engine_status": F.when(good, "SUCCESS").otherwise("FAILED"),
+        "_d": F.when(good, F.col("_made")).otherwise(rule_decision()),
+        "fallback_reason": F.when(~good, F.concat(F.lit("decision rejected: "), F.array_join(errors, "; ")))}).drop("_made")
+
+
 DECISION_COLUMNS = ["item_id", "store_id", "supplier_code", "complexity_score", "decision_engine", "engine_status",
                     "action", "priority", "confidence", "reasoning"]
 
@@ -234,7 +291,7 @@ def compare_policies(context: DataFrame, replies: DataFrame) -> DataFrame:
         "reply_id", "reply_requested_at", "reply_latency_ms")
 
 
-def explain_decisions(decided: DataFrame, version: str) -> DataFrame:
+def explain_decisions(decided: DataFrame, version: str, keys: tuple[str, ...] = SCENARIO) -> DataFrame:
     """An explanation record per decision: source, status, version, facts used and fallback detail.
 
     ``decided`` is the hybrid output, which still carries every context column.
@@ -253,7 +310,7 @@ def explain_decisions(decided: DataFrame, version: str) -> DataFrame:
         F.when(F.col("open_po_count").isNotNull(), F.lit(TOOLS[4]))))
     src = F.coalesce(F.col("decision_engine"), F.lit("unknown"))
     return decided.select(
-        *SCENARIO, src.alias("decision_source"),
+        *keys, src.alias("decision_source"),
         F.coalesce(F.col("engine_status"), F.lit("unknown")).alias("engine_status"),
         F.lit(version).alias("decision_version"), "complexity_score", "action", "confidence",
         F.slice(F.coalesce(F.col("history_actions"), F.array().cast("array<string>")), 1, 3).alias("recent_actions"),
@@ -288,15 +345,50 @@ def render_prompts(context: DataFrame) -> DataFrame:
                           .alias("prompt"))
 
 
-SCORED_SCHEMA = "item_id string, store_id string, supplier_code string, reply_text string, error_message string, latency_ms double"
+SCORED_SCHEMA = "item_id string, store_id string, supplier_code string, prompt string, reply_text string, error_message string, latency_ms double"
+
+
+Model = Callable[[DataFrame], DataFrame]
+
+
+def replayed_model(replies: DataFrame) -> Model:
+    """A model that answers with the recorded newest reply of each series, and fails where there is none."""
+    known = newest_replies(replies).select("item_id", "store_id", "reply_text", "latency_ms", F.col("error_message").alias("_error"),
+                                           F.lit(True).alias("_known"))
+
+    def answer(prompts: DataFrame) -> DataFrame:
+        error = (F.when(F.col("_known").isNull(), "no recorded reply").when(F.col("_error").isNotNull(), F.col("_error"))
+                 .when(F.col("reply_text").isNull(), "the reply is empty"))
+        return prompts.join(known, ["item_id", "store_id"], "left").select(
+            *SCENARIO, "prompt", F.when(error.isNull(), F.col("reply_text")).alias("reply_text"), error.alias("error_message"),
+            F.greatest(F.coalesce("latency_ms", F.lit(0.0)), F.lit(0.0)).alias("latency_ms"))
+    return answer
+
+
+def called_model(call: Callable[..., str], temperature: float = 0.1, max_tokens: int = 500) -> Model:
+    """A model called on the executors, once per prompt: ``call(prompt, temperature=..., max_tokens=...) -> reply``."""
+    def predict(prompts: list[str]) -> list[str]:
+        return [call(prompt, temperature=temperature, max_tokens=max_tokens) for prompt in prompts]
+    return lambda prompts: score_with_model(prompts, predict, 1)
+
+
+def score_scenarios(context: DataFrame, model: Model, p: Params = DEFAULT) -> DataFrame:
+    """Ask ``model`` about every complex scenario; a failed call has an error and no reply, and spoils no other.
+
+    Calls may differ from one time to the next, so write the result before using it twice.
+    """
+    rows = model(render_prompts(context.filter(complexity_score(p) >= p.complexity_threshold)))
+    return rows.withColumn("failed", F.col("error_message").isNotNull()).select(
+        *SCENARIO, "prompt", "failed", "reply_text", "error_message", "latency_ms")
 
 
-def score_with_model(prompts: DataFrame, predict) -> DataFrame:
+def score_with_model(prompts: DataFrame, predict, batch_size: int | None = None) -> DataFrame:
     """Batch model inference: ``predict(list_of_prompts) -> list_of_replies`` per Arrow batch.
 
     Runs with ``mapInPandas`` so each executor calls the model once per batch.  A batch
     that fails, or returns another number of replies, is asked again prompt by prompt, so
-    only the failing prompts get an ``error_message``.
+    only the failing prompts get an ``error_message``.  ``batch_size`` limits the prompts of
+    one call, which also makes ``latency_ms`` that of fewer prompts.
     Calls are not pure, so callers should materialise the result before reusing it.
     """
     import time
@@ -310,6 +402,8 @@ def score_with_model(prompts: DataFrame, predict) -> DataFrame:
             replies, error = list(predict(texts)), None
             if len(replies) != len(texts):
                 raise ValueError(f"{len(replies)} replies to {len(texts)} prompts")
+            if len(texts) == 1 and replies[0] is None:
+                raise ValueError("the model returned nothing")
         except Exception as exc:  # a model failure is data, not a job failure
             if len(texts) > 1:
                 return [answer for text in texts for answer in ask([text])]
@@ -319,8 +413,10 @@ def score_with_model(prompts: DataFrame, predict) -> DataFrame:
 
     def run(batches):
         for pdf in batches:
-            answers = pd.DataFrame(ask(pdf["prompt"].tolist()), columns=["reply_text", "error_message", "latency_ms"], index=pdf.index)
-            yield pd.concat([pdf[list(SCENARIO)], answers], axis=1)
+            prompts, size = pdf["prompt"].tolist(), batch_size or max(1, len(pdf))
+            answers = [answer for at in range(0, len(prompts), size) for answer in ask(prompts[at : at + size])]
+            answers = pd.DataFrame(answers, columns=["reply_text", "error_message", "latency_ms"], index=pdf.index)
+            yield pd.concat([pdf[[*SCENARIO, "prompt"]], answers], axis=1)
 
     return prompts.mapInPandas(run, SCORED_SCHEMA)
 
@@ -330,7 +426,7 @@ def score_with_model(prompts: DataFrame, predict) -> DataFrame:
 def action_log_rows(decisions: DataFrame, run_id: str, recorded_at: Column) -> DataFrame:
     """One PENDING inventory action per decision, keyed by a deterministic action id."""
     return decisions.select(
-        F.xxhash64(F.lit(run_id), *SCENARIO).alias("action_id"),
+        *SCENARIO, F.xxhash64(F.lit(run_id), *SCENARIO).alias("action_id"),
         F.lit("inventory").alias("entity_type"), item_number("item_id").alias("entity_id"),
         F.col("action").alias("action_type"), F.col("reasoning").alias("recommendation_reason"),
         recorded_at.alias("recommendation_timestamp"), F.lit("PENDING").alias("action_status"),
@@ -342,7 +438,7 @@ def tool_log_rows(explanations: DataFrame, run_id: str, recorded_at: Column) ->
     rows = explanations.select(*SCENARIO, F.explode(F.array(*map(F.lit, TOOLS))).alias("tool_name"))
     supplier_tool = F.col("tool_name") == TOOLS[1]
     return rows.select(
-        F.xxhash64(F.lit(run_id), *SCENARIO, "tool_name").alias("tool_execution_id"),
+        *SCENARIO, F.xxhash64(F.lit(run_id), *SCENARIO, "tool_name").alias("tool_execution_id"),
         F.lit(run_id).alias("run_id"), "tool_name",
         F.when(supplier_tool, "supplier").otherwise("product").alias("entity_type"),
         F.when(supplier_tool, supplier_number("supplier_code"))
@@ -355,7 +451,7 @@ def tool_log_rows(explanations: DataFrame, run_id: str, recorded_at: Column) ->
 def explanation_rows(explanations: DataFrame, recorded_at: Column) -> DataFrame:
     """Explanations flattened for the append-only log: arrays and facts as JSON text."""
     return explanations.select(
-        "item_id", "store_id", "supplier_code", "decision_source", "engine_status", "decision_version",
+        "decision_date", "item_id", "store_id", "supplier_code", "decision_source", "engine_status", "decision_version",
         "complexity_score", "action", "confidence", "fallback_occurred", "fallback_reason",
         F.to_json("recent_actions").alias("recent_actions_json"), F.to_json("tools_used").alias("tools_used_json"),
         "facts_json", recorded_at.alias("recorded_at"))

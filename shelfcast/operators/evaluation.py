@@ -79,16 +79,24 @@ def agreement_trend(comparison: DataFrame, p: Params = DEFAULT) -> DataFrame:
 
 
 def business_impact(decisions: DataFrame, inventory_risk: DataFrame, p: Params = DEFAULT) -> DataFrame:
-    """One row: stockouts prevented, excess avoided, carrying cost, service level, fill rate, net value.
+    """The impact of bare decisions, with the stock and demand of their series looked up."""
+    inv = inventory_risk.select("item_id", "store_id", "inventory_qty", "forecast_7d", "projected_days_to_stockout",
+                                F.col("risk_level").alias("inventory_risk_level"))
+    return decision_impact(decisions.filter(F.col("action").isNotNull()).join(inv, ["item_id", "store_id"], "left"), p)
+
+
+def decision_impact(decided: DataFrame, p: Params = DEFAULT, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Stockouts prevented, excess avoided, carrying cost, service level, fill rate, net value, per ``keys``.
+
+    ``decided`` holds the context of each scenario and its action.  Without an action the
+    stock stays as it is and nothing is prevented, but the demand still counts.
 
     Net value sets revenue protected over one week against the annual change in
     carrying cost, and excess avoided only counts NO_ACTION rows at LOW risk; both
     are the defined business rules and are kept as such.
     """
-    inv = inventory_risk.select("item_id", "store_id", F.col("inventory_qty").alias("_stock"),
-                                F.col("forecast_7d").alias("_f7"), F.col("projected_days_to_stockout").alias("_days"),
-                                F.col("risk_level").alias("_risk"))
-    rows = decisions.filter(F.col("action").isNotNull()).join(inv, ["item_id", "store_id"], "left")
+    rows = decided.withColumns({"_stock": F.col("inventory_qty"), "_f7": F.col("forecast_7d"),
+                                "_days": F.col("projected_days_to_stockout"), "_risk": F.col("inventory_risk_level")})
     stock = F.coalesce(F.col("_stock").cast("double"), F.lit(0.0))
     f7 = F.coalesce(F.col("_f7"), F.lit(0.0))
     act = F.col("action")
@@ -99,7 +107,8 @@ def business_impact(decisions: DataFrame, inventory_risk: DataFrame, p: Params =
     after = F.when(act == "REORDER", stock + 2 * f7).when(act == "EXPEDITE_PO", stock + f7).otherwise(stock)
     urgent = F.coalesce(F.col("_days") < 14, F.lit(False))
     uv, cr = float(p.unit_value), float(p.carrying_rate)
-    agg = rows.agg(
+    agg = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("scenarios"), F.count("action").alias("decisions"),
         F.count_if(prevented).alias("stockouts_prevented"),
         F.coalesce(F.sum(F.when(prevented, f7 * uv)), F.lit(0.0)).alias("revenue_protected"),
         F.coalesce(F.sum(F.when((act == "NO_ACTION") & (F.col("_risk") == "LOW"),
@@ -112,7 +121,7 @@ def business_impact(decisions: DataFrame, inventory_risk: DataFrame, p: Params =
     after_cost = F.col("_stock_after") * uv * cr / 52.0
     annual = 52.0 * (after_cost - before)
     return agg.select(
-        "stockouts_prevented", "revenue_protected", "excess_units_avoided",
+        *keys, *(["scenarios", "decisions"] if keys else []), "stockouts_prevented", "revenue_protected", "excess_units_avoided",
         (F.col("excess_units_avoided") * uv).alias("excess_value_avoided"),
         before.alias("weekly_cost_before"), after_cost.alias("weekly_cost_after"), annual.alias("annual_cost_change"),
         F.coalesce(F.try_divide(F.col("_urgent_served").cast("double"), F.col("_urgent").cast("double")),

@@ -7,7 +7,7 @@ pipeline, an output root and explicit run identifiers; they never read the clock
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import decisions as dec
@@ -16,6 +16,7 @@ from shelfcast.operators import forecast as fc
 from shelfcast.operators import normalize as norm
 from shelfcast.operators import evaluation, quality, reports, risk
 from shelfcast.operators import warehouse as wh
+from shelfcast.plans.materialize import materialize
 from shelfcast.plans.pipeline import RetailPipeline, past_warnings
 from shelfcast.sources.sinks import list_versions, path_exists, version_path, write_table
 
@@ -54,6 +55,7 @@ def write_star_schema(p: RetailPipeline, root: str) -> list[str]:
         "fact_sales": wh.sales_fact(p.daily, p.prices), "fact_inventory": wh.inventory_fact(p.stock, p.wide),
         "fact_purchase_orders": wh.purchase_order_fact(p.po_current),
         "fact_disruptions": wh.disruption_fact(p.disruptions, p.feed, p.as_of),
+        "fact_supplier_performance": wh.supplier_performance(p.po_current),
         "fact_actions": wh.action_fact(p.actions)}, root)
 
 
@@ -155,7 +157,17 @@ def write_run_state(p: RetailPipeline, root: str) -> list[str]:
     return _write({"agent_run_state": p.run_state}, root)
 
 
-def _append_missing(rows: DataFrame, path: str, run_id: str, key: tuple[str, ...]) -> None:
+def write_policy_decisions(p: RetailPipeline, root: str, policies: dict[str, dec.Policy] | None = None) -> list[str]:
+    """Every policy's decision per scenario, with the checks it failed."""
+    return _write({"policy_decisions": p.policy_decisions(policies)}, root)
+
+
+def write_model_replies(p: RetailPipeline, root: str, model: dec.Model | None = None) -> list[str]:
+    """Ask a model about every complex scenario and keep each reply, error and latency."""
+    return _write({"model_replies": dec.score_scenarios(p.context, model or dec.replayed_model(p.replies), p.p)}, root)
+
+
+def _append_missing(rows: DataFrame, path: str, run_id: str, key: tuple[str, ...], partition_by: list[str] | None = None) -> None:
     """Append this run's ``rows`` to a log, without those whose key (NULLs included) it already has."""
     rows = rows.withColumn("run_id", F.lit(run_id))
     if path_exists(rows.sparkSession, path):
@@ -163,36 +175,78 @@ def _append_missing(rows: DataFrame, path: str, run_id: str, key: tuple[str, ...
         done = done.select(*(F.col(k).alias(f"done_{k}") for k in key)).distinct()
         same = [F.col(k).eqNullSafe(F.col(f"done_{k}")) for k in key]
         rows = rows.join(done, same, "left_anti")
-    write_table(rows, path, mode="append")
+    write_table(rows, path, mode="append", partition_by=partition_by)
+
 
+def write_decision_history(p: RetailPipeline, root: str, run_id: str, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+    """Append the explanations of every stock date's decisions to a log kept by date, and return this run's rows.
 
-def write_decision_run(p: RetailPipeline, root: str, run_id: str, run_at: str, version: str = "v1") -> DataFrame:
+    A rerun adds only what is missing.  Readers that filter on ``decision_date`` open the files of those days only.
+    """
+    path = f"{root.rstrip('/')}/decision_history"
+    rows = materialize(dec.explanation_rows(p.decision_history(start_date, end_date), p.run_at), "decision_history")
+    _append_missing(rows, path, run_id, ("decision_date", *dec.SCENARIO), ["decision_date"])
+    return p.spark.read.parquet(path).filter(F.col("run_id") == run_id)
+
+
+def write_decision_run(p: RetailPipeline, root: str, run_id: str, run_at: str | None = None, version: str = "v1",
+                       policy: tuple[str, dec.Policy] | None = None) -> DataFrame:
     """Decide every scenario and append the run, action, tool-call and explanation logs.
 
+    Scenarios are decided once, by the hybrid policy or by ``policy`` (its name and rule).
     Each log is compared with its own rows of ``run_id``, so a rerun after a stop adds
     what is missing and nothing else.  The run log gets a RUNNING row at the start and a
-    SUCCESS row with the number of decisions at the end.
+    SUCCESS row with the number of decisions at the end; if anything fails, a FAILED row
+    with the error, which is then raised again.
     """
     spark = p.spark
-    at = F.lit(run_at).cast("timestamp")
+    at = F.lit(run_at).cast("timestamp") if run_at else p.run_at
     base = root.rstrip("/")
+    agent = f"{policy[0]}_agent" if policy else "hybrid_agent"
     run_cols = "run_id string, agent_name string, trigger_type string, run_timestamp timestamp, " \
                "event_timestamp timestamp, run_status string, execution_duration_ms double, " \
                "recommendations_generated int, recommendations_accepted int, recommendations_rejected int, " \
                "error_message string"
 
-    def log_run(status: str, decided: int | None) -> None:
+    def log_run(status: str, decided: int | None = None, error: str | None = None) -> None:
         settled = None if decided is None else 0
-        row = (run_id, "hybrid_agent", "batch", None, None, status, None, decided, settled, settled, None)
+        row = (run_id, agent, "batch", None, None, status, None, decided, settled, settled, error)
         rows = spark.createDataFrame([row], run_cols).withColumns({"run_timestamp": at, "event_timestamp": at})
-        _append_missing(rows, f"{base}/agent_run_log", run_id, ("run_status",))
-
-    log_run("RUNNING", None)
-    explained = p.explanations(version)
-    log_path = f"{base}/decision_explanations"
-    _append_missing(dec.explanation_rows(explained, at), log_path, run_id, dec.SCENARIO)
-    _append_missing(dec.action_log_rows(p.decisions, run_id, at), f"{base}/agent_action_log", run_id, ("action_id",))
-    _append_missing(dec.tool_log_rows(explained, run_id, at), f"{base}/agent_tool_log", run_id, ("tool_execution_id",))
-    logged = spark.read.parquet(log_path).filter(F.col("run_id") == run_id)
-    log_run("SUCCESS", logged.count())
+        _append_missing(rows, f"{base}/agent_run_log", run_id, ("run_status", "error_message"))
+
+    log_run("RUNNING")
+    try:
+        decided = p.hybrid if policy is None else dec.flatten_decisions(dec.decide_with(p.context, p.latest_replies, *policy, p.p))
+        decided = materialize(decided, "decisions")
+        explained = dec.explain_decisions(decided, version)
+        log_path = f"{base}/decision_explanations"
+        _append_missing(dec.explanation_rows(explained.withColumn("decision_date", p.as_of), at), log_path, run_id, dec.SCENARIO)
+        _append_missing(dec.action_log_rows(decided, run_id, at), f"{base}/agent_action_log", run_id, ("action_id",))
+        _append_missing(dec.tool_log_rows(explained, run_id, at), f"{base}/agent_tool_log", run_id, ("tool_execution_id",))
+        logged = spark.read.parquet(log_path).filter(F.col("run_id") == run_id)
+        log_run("SUCCESS", logged.count())
+    except Exception as error:
+        log_run("FAILED", error=f"{type(error).__name__}: {error}"[:2000])
+        raise
     return logged
+
+
+def read_decision_logs(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """The action, tool-call and run log rows of one run in one shape; failures that a later success settled are left out."""
+    def log(name: str) -> DataFrame:
+        return spark.read.parquet(f"{root.rstrip('/')}/{name}").filter(F.col("run_id") == run_id)
+
+    none = F.lit(None).cast("string")
+    runs = log("agent_run_log")
+    succeeded = runs.filter("run_status = 'SUCCESS'").select(F.count(F.lit(1)) > 0).scalar()
+    actions = log("agent_action_log").select(
+        F.lit("action").alias("log"), F.col("action_id").alias("log_id"), *dec.SCENARIO, F.col("action_type").alias("name"),
+        F.col("action_status").alias("status"), "entity_type", "entity_id")
+    tools = log("agent_tool_log").select(
+        F.lit("tool_call").alias("log"), F.col("tool_execution_id").alias("log_id"), *dec.SCENARIO, F.col("tool_name").alias("name"),
+        F.when(F.col("success_flag"), "SUCCESS").otherwise("FAILED").alias("status"), "entity_type", "entity_id")
+    runs = runs.filter((F.col("run_status") != "FAILED") | ~succeeded).select(
+        F.lit("run").alias("log"), F.xxhash64("run_id", "run_status", "error_message").alias("log_id"), *[none.alias(c) for c in dec.SCENARIO],
+        F.col("agent_name").alias("name"), F.col("run_status").alias("status"), none.alias("entity_type"),
+        F.lit(None).cast("bigint").alias("entity_id"), "recommendations_generated")
+    return actions.unionByName(tools).withColumn("recommendations_generated", F.lit(None).cast("int")).unionByName(runs)

@@ -260,6 +260,24 @@ class RetailPipeline:
     def explanations(self, version: str = "v1") -> DataFrame:
         return dec.explain_decisions(self.hybrid, version)
 
+    def explanation_log(self, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+        """This run's explanations dated by its reporting day, if that lies in the range."""
+        return audit.dated_between(self.explanations().withColumn("decision_date", self.as_of), start_date, end_date)
+
+    def decision_history(self, start_date: str | None = None, end_date: str | None = None, version: str = "v1") -> DataFrame:
+        """Explanations of the decisions that each stock snapshot day would have led to, all days in one plan."""
+        keys = ("decision_date", *dec.SCENARIO)
+        stock = wh.stock_by_date(self.stock, self.last_sales_date, start_date, end_date)
+        inventory = risk.inventory_risk(stock, self.outlook, self.p, ("decision_date", "item_id", "store_id"))
+        recommended = risk.recommendations(inventory, risk.item_suppliers_from_orders(self.orders), self.supplier_risk)
+        context = dec.decision_context(recommended, self.open_pos, self.history, keys)
+        decided = dec.flatten_decisions(dec.hybrid_decisions(context, self.latest_replies, self.p))
+        return dec.explain_decisions(decided, version, keys)
+
+    def policy_decisions(self, policies: dict[str, dec.Policy] | None = None) -> DataFrame:
+        """Every scenario decided by the rule, model and hybrid policies and by any further ``policies``."""
+        return dec.decide_by_policies(self.context, self.latest_replies, dec.POLICIES | (policies or {}))
+
     # ------------------------------------------------------------ audit logs
     @cached_property
     def run_state(self) -> DataFrame:

@@ -8,6 +8,8 @@ inside the cluster's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from shelfcast.operators import audit, evaluation, features as feat, forecast as
 from shelfcast.operators import decisions as dec
 from shelfcast.operators import quality, reports, risk, warehouse as wh
 from shelfcast.operators.features import FEATURE_STORE_COLUMNS
+from shelfcast.plans import jobs
 from shelfcast.plans.materialize import materialize, scratch_path
 from shelfcast.plans.pipeline import RetailPipeline, past_warnings
 from shelfcast.sources.bronze import bronze_ingest as ingest_bronze
@@ -23,8 +26,9 @@ from shelfcast.sources.tables import RetailTables
 from shelfcast.streaming import upserts
 
 
-def pipeline(spark: SparkSession, data_dir: str, **kw) -> RetailPipeline:
-    return RetailPipeline(RetailTables(spark, data_dir), **kw)
+def pipeline(spark: SparkSession, data_dir: str | RetailPipeline, **kw) -> RetailPipeline:
+    """The stages over one data folder; a pipeline given instead of a folder is used as it is, so queries can share stages."""
+    return data_dir if isinstance(data_dir, RetailPipeline) else RetailPipeline(RetailTables(spark, data_dir), **kw)
 
 
 def _work_dir(spark: SparkSession, name: str) -> str:
@@ -352,21 +356,21 @@ def explain_decisions(spark: SparkSession, data_dir: str, decision_version: str
 
 def search_explanations(spark: SparkSession, data_dir: str, item_id: str | None = None,
                         store_id: str | None = None, decision_source: str | None = None,
-                        limit: int = 100) -> DataFrame:
-    log = pipeline(spark, data_dir).explanations()
+                        limit: int = 100, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+    log = pipeline(spark, data_dir).explanation_log(start_date, end_date)
     return audit.search_explanations(log, item_id, store_id, decision_source, limit)
 
 
-def engine_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.engine_usage(pipeline(spark, data_dir).explanations())
+def engine_usage(spark: SparkSession, data_dir: str, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+    return audit.engine_usage(pipeline(spark, data_dir).explanation_log(start_date, end_date))
 
 
-def complexity_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.complexity_by_action(pipeline(spark, data_dir).explanations())
+def complexity_by_action(spark: SparkSession, data_dir: str, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+    return audit.complexity_by_action(pipeline(spark, data_dir).explanation_log(start_date, end_date))
 
 
-def fallback_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.fallback_rate(pipeline(spark, data_dir).explanations())
+def fallback_rate(spark: SparkSession, data_dir: str, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+    return audit.fallback_rate(pipeline(spark, data_dir).explanation_log(start_date, end_date))
 
 
 def policy_comparison_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,9 +394,35 @@ def agreement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.agreement_trend(pipeline(spark, data_dir).comparison)
 
 
-def business_impact_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_impact_run(spark: SparkSession, data_dir: str, unit_value: float = DEFAULT.unit_value,
+                        carrying_rate: float = DEFAULT.carrying_rate) -> DataFrame:
+    return evaluation.decision_impact(pipeline(spark, data_dir).hybrid, replace(DEFAULT, unit_value=unit_value, carrying_rate=carrying_rate))
+
+
+def policy_impact_comparison(spark: SparkSession, data_dir: str, policies: dict[str, dec.Policy] | None = None) -> DataFrame:
+    """Business impact of the rule, model and hybrid policies, and of any further ones, on the same scenarios."""
+    decided = pipeline(spark, data_dir).policy_decisions(policies)
+    return evaluation.decision_impact(decided, keys=("policy",)).select(
+        "policy", "scenarios", "decisions", "stockouts_prevented", "revenue_protected", "excess_units_avoided", "annual_cost_change",
+        "service_level", "fill_rate", "net_value")
+
+
+def model_scoring_run(spark: SparkSession, data_dir: str, model: dec.Model | None = None) -> DataFrame:
+    """Reply, error and latency of a model on every complex scenario; by default the recorded replies answer."""
     p = pipeline(spark, data_dir)
-    return evaluation.business_impact(p.decisions, p.inventory_risk)
+    return materialize(dec.score_scenarios(p.context, model or dec.replayed_model(p.replies), p.p), "model_replies")
+
+
+def decision_history(spark: SparkSession, data_dir: str, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+    """Engine use, complexity and confidence of the decisions on every weekly stock date in the range."""
+    return audit.decision_summary(pipeline(spark, data_dir).decision_history(start_date, end_date))
+
+
+def decision_log_rows(spark: SparkSession, data_dir: str, run_id: str = "run-0001", root: str | None = None) -> DataFrame:
+    """The log rows of one decision run, written below ``root`` (default: a new folder)."""
+    root = root or _work_dir(spark, "decision_logs")
+    jobs.write_decision_run(pipeline(spark, data_dir), root, run_id)
+    return jobs.read_decision_logs(spark, root, run_id)
 
 
 # ---------------------------------------------------------------- audit logs
@@ -456,7 +486,7 @@ def supplier_item_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     work = _work_dir(spark, "purchase_order_upsert")
-    t = RetailTables(spark, data_dir)
+    t = pipeline(spark, data_dir).t
     q = upserts.start_purchase_order_upsert(spark, t.path("purchase_orders"), f"{work}/table", f"{work}/checkpoint")
     upserts.run_to_completion(q)
     return upserts.read_purchase_orders(spark, f"{work}/table")
