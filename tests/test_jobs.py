@@ -78,7 +78,7 @@ def test_decision_run_logs_each_scenario_once(spark, small_dir):
     root = tempfile.mkdtemp(prefix="decide-")
     first = jobs.write_decision_run(p, root, "run-7", "2026-01-31 06:00:00").count()
     again = jobs.write_decision_run(p, root, "run-7", "2026-01-31 06:00:00").count()
-    n = p.scenarios.count()
+    n = p.replenishment.count()
     assert first == again == n
     assert spark.read.parquet(f"{root}/agent_action_log").filter("run_id = 'run-7'").count() == n
     runs = audit.run_state(spark.read.parquet(f"{root}/agent_run_log")).collect()
