@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.piece_encoding import ragged
-from shelfcast.llm.text_arrays import slices, words
+from shelfcast.llm.text_arrays import SLICE_BYTES, slices, words
 
 SAMPLE = 5000  # distinct texts learnt from in each language
 LONGEST = 32  # bytes: longer words are scored in runs of this length, which keeps products in range
@@ -90,7 +90,7 @@ def _predict(model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, languages, chances = model.value
         trie = _trie(file)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES // max(4, len(languages))):
             found = words(batch.column("text"))
             distinct, example, each = np.unique(found.hash, return_index=True, return_inverse=True)
             start, size = found.start[example], (found.end - found.start)[example] + 1
@@ -107,8 +107,8 @@ def _predict(model) -> Callable:
             score /= score.sum(1, keepdims=True)
             best, lettered = score.argmax(1), batch.column("lettered").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("rest"), pa.array(np.where(lettered, np.array(languages, object)[best], UNKNOWN), pa.string()),
-                 pa.array(np.where(lettered, score[np.arange(len(best)), best], 0.0))], names=["rest", "lang_pred", "score"])
+                [batch.column("rest"), batch.column("text"), pa.array(np.where(lettered, np.array(languages, object)[best], UNKNOWN), pa.string()),
+                 pa.array(np.where(lettered, score[np.arange(len(best)), best], 0.0))], names=["rest", "text", "lang_pred", "score"])
     return run
 
 
@@ -157,11 +157,12 @@ def predict_language(docs: DataFrame, labelled: DataFrame, vocabulary_file: str
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not languages:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.when(~lettered, 0.0)})
-    rest = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    rows = docs.select(F.struct(*rest).alias("rest"), "text", lettered.alias("lettered"))
-    schema = rows.select("rest").schema.add("lang_pred", "string").add("score", "double")
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    rest = F.struct(F.lit(0).alias("text"), *[c for c in kept if c != "text"])  # the text itself travels once, beside it
+    rows = docs.select(rest.alias("rest"), "text", lettered.alias("lettered"))
+    schema = rows.select("rest", "text").schema.add("lang_pred", "string").add("score", "double")
     model = docs.sparkSession.sparkContext.broadcast((file, languages, chances))
-    return rows.mapInArrow(_predict(model), schema).select("rest.*", "lang_pred", "score")
+    return rows.mapInArrow(_predict(model), schema).select(*["text" if c == "text" else F.col("rest")[c].alias(c) for c in kept], "lang_pred", "score")
 
 
 def held_out(id_column: str = "doc_id"):
