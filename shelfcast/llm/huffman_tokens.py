@@ -30,6 +30,8 @@ END_ID = 2
 def code_lengths(counts: np.ndarray, limit: int = LIMIT) -> np.ndarray:
     """Optimal code lengths of at most `limit` bits for positive counts (package-merge)."""
     n = len(counts)
+    if n > 1 << limit:
+        raise ValueError(f"{n} ids do not fit codes of {limit} bits")
     if n < 2:
         return np.ones(n, np.int64)
     order = np.argsort(counts, kind="stable")
@@ -134,6 +136,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     spark.createDataFrame([(int(i), int(n)) for i, n in zip(counts[:, 0], lengths)], "id long, length int").coalesce(1).write.parquet(f"{path}/codes")
     kind = docs.schema[id_column].dataType.simpleString()
     book = spark.sparkContext.broadcast((code, length))
+    # a table read back comes in any order of its files
+    table = table.repartitionByRange(shuffle_parts(spark), "part", "before").sortWithinPartitions("part", "before")
     table.mapInArrow(_write_runs(book, starts, id_column),
                      f"start long, docs array<struct<id: {kind}, n: long>>, checkpoints binary, bits binary").write.parquet(f"{path}/ids")
 

@@ -154,6 +154,20 @@ def test_token_files_and_packing(spark, docs, empty):
     assert pack_documents(empty, read_tokenizer("byte_bpe_50k.json")).count() == 0
 
 
+def test_token_files_hold_the_ids_in_order(spark):
+    rows = [(i, f"word{i} " * (i * 37 % 400)) for i in range(400)]
+    path = stage_path(spark, "token-order")
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(7, "text"), path, read_tokenizer("word_bpe_49k.json"))
+    files = spark.read.parquet(f"{path}/ids").selectExpr("_metadata.file_name AS file", "start", "docs.id AS ids").collect()
+    by_file = {name: [r for r in files if r.file == name] for name in sorted({r.file for r in files})}
+    assert len(by_file) > 3 and [i for found in by_file.values() for r in found for i in r.ids] == list(range(400))
+
+
+def test_too_many_ids_for_the_code_are_refused():
+    with pytest.raises(ValueError):
+        code_lengths(np.ones(70_000, np.int64))
+
+
 def test_code_lengths_fill_the_code_and_keep_the_limit():
     lengths = code_lengths(np.array([1, 1, 2, 3, 5, 8, 13, 21, 34, 55, 89]), 5)
     assert lengths.max() == 5 and (0.5**lengths).sum() == 1 and (np.diff(lengths) <= 0).all()
