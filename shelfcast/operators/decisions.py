@@ -283,9 +283,9 @@ def compare_policies(context: DataFrame, replies: DataFrame) -> DataFrame:
     valid = F.coalesce(F.col("reply_valid"), F.lit(False))
     return ctx.select(
         *SCENARIO, a.action.alias("action_a"), a.priority.alias("priority_a"),
-        a.confidence.alias("confidence_a"),
+        a.confidence.alias("confidence_a"), a.reasoning.alias("reasoning_a"),
         F.when(valid, F.col("r_action")).alias("action_b"), F.when(valid, F.col("r_priority")).alias("priority_b"),
-        F.when(valid, F.col("r_confidence")).alias("confidence_b"),
+        F.when(valid, F.col("r_confidence")).alias("confidence_b"), F.when(valid, F.col("r_reasoning")).alias("reasoning_b"),
         (~valid).alias("b_failed"),
         F.coalesce(valid & (a.action == F.col("r_action")), F.lit(False)).alias("agree"),
         "reply_id", "reply_requested_at", "reply_latency_ms")

@@ -82,6 +82,21 @@ def long_sales(wide: DataFrame, calendar: DataFrame, day_cols: Sequence[str],
     return single.unionByName(merged)
 
 
+def packed_series(wide: DataFrame, calendar: DataFrame, day_cols: Sequence[str]) -> DataFrame:
+    """One row per series with its daily quantities in date order as one ``days`` array, NULL read as 0.
+
+    Holds the days and quantities of ``long_sales`` without unpivoting them, for work that
+    needs a whole series at once.
+    """
+    numbers = ", ".join(map(str, day_numbers(day_cols)))
+    position = F.expr(f"CAST(array_position(array({numbers}), day_num) AS INT)")
+    dated = clean_calendar(calendar).select("date", position.alias("position")).filter("position > 0")
+    order = dated.agg(F.sort_array(F.collect_list(F.struct("date", "position"))).alias("days")).select("days.position").scalar()
+    rows = pack_days(wide, day_cols).repartition(*SERIES).dropDuplicates().groupBy(*SERIES).agg(F.collect_list("days").alias("_rows"))
+    quantity = F.transform("_order", lambda i: F.aggregate("_rows", F.lit(0), lambda total, row: total + F.coalesce(F.get(row, i - 1), F.lit(0))))
+    return rows.withColumn("_order", order).select(*SERIES, quantity.alias("days"))
+
+
 def series_keys(wide: DataFrame) -> DataFrame:
     """Distinct (item_id, store_id) series of the wide sales table."""
     return wide.select(*SERIES).distinct()

@@ -14,7 +14,7 @@ from shelfcast.operators import decisions as dec
 from shelfcast.operators import features as feat
 from shelfcast.operators import forecast as fc
 from shelfcast.operators import normalize as norm
-from shelfcast.operators import evaluation, quality, reports, risk
+from shelfcast.operators import evaluation, hindsight, quality, reorder_simulation, reports, risk, stock_moves
 from shelfcast.operators import warehouse as wh
 from shelfcast.plans.materialize import materialize
 from shelfcast.plans.pipeline import RetailPipeline, past_warnings
@@ -133,6 +133,26 @@ def write_reports(p: RetailPipeline, root: str) -> list[str]:
                    "report_daily_status": p.daily_status}, root)
 
 
+def write_stock_plans(p: RetailPipeline, root: str) -> list[str]:
+    """Transfers between stores, and open orders with whether to expedite them."""
+    return _write({"plan_store_transfers": stock_moves.transfer_plan(p.served_risk),
+                   "plan_expedited_orders": stock_moves.orders_to_expedite(p.po_current, p.served_risk, p.as_of)}, root)
+
+
+def write_reorder_simulation(p: RetailPipeline, root: str) -> list[str]:
+    """Every series replayed under each reorder rule, and each rule's totals from the written rows."""
+    names = _write({"reorder_simulation": p.reorder_simulation()}, root)
+    written = p.spark.read.parquet(f"{root.rstrip('/')}/reorder_simulation")
+    return names + _write({"reorder_policy_totals": reorder_simulation.policy_totals(written)}, root)
+
+
+def write_hindsight(p: RetailPipeline, root: str) -> list[str]:
+    """Sales lost to empty shelves, what disruptions did to orders, and how accurate logged actions were."""
+    facts = wh.disruption_fact(p.disruptions, p.feed, p.as_of)
+    return _write({"lost_sales": p.lost_sales(), "disruption_impact": hindsight.disruption_impact(facts, p.po_current),
+                   "recommendation_accuracy": hindsight.action_outcomes(wh.action_fact(p.actions), p.stock, p.po_current)}, root)
+
+
 def write_quality(p: RetailPipeline, root: str) -> list[str]:
     """The data-quality report, clean rows per table and failed rows with the checks they failed."""
     report, flagged = quality.quality_audit(p.wide, p.t.sell_prices, p.stock, p.orders, p.disruptions, p.feed,

@@ -19,7 +19,7 @@ from shelfcast.operators import decisions as dec
 from shelfcast.operators import features as feat
 from shelfcast.operators import forecast as fc
 from shelfcast.operators import normalize as norm
-from shelfcast.operators import reports, risk
+from shelfcast.operators import hindsight, reorder_simulation, reports, risk, stock_moves
 from shelfcast.operators import warehouse as wh
 from shelfcast.plans.materialize import materialize
 from shelfcast.sources.tables import RetailTables
@@ -94,6 +94,16 @@ class RetailPipeline:
     def training(self) -> DataFrame:
         return feat.training_set(self.features)
 
+    def lost_sales(self, min_days: int = 7, min_units: float = 10.0) -> DataFrame:
+        weeks = norm.clean_calendar(self.calendar).select("date", "wm_yr_wk")
+        features = self.features.select("item_id", "store_id", "date", "sales_qty", "rolling_30d_avg")
+        return hindsight.lost_sales(features, self.prices, weeks, self.last_sales_date, min_days, min_units, self.p)
+
+    def reorder_simulation(self, cover_days: int = DEFAULT.reorder_lead_time_buffer_days, service_factor: float = 1.65) -> DataFrame:
+        series = norm.packed_series(self.wide, self.calendar, self.day_columns)
+        lead_times = reorder_simulation.series_lead_times(self.products, self.suppliers)
+        return reorder_simulation.reorder_simulation(series, lead_times, cover_days, service_factor, self.p)
+
     @cached_property
     def master_features(self) -> DataFrame:
         return feat.master_features(self.daily, norm.sales_days(self.day_columns, self.calendar), wh.calendar_features(self.calendar),
@@ -170,6 +180,10 @@ class RetailPipeline:
     def inventory_risk(self) -> DataFrame:
         return risk.inventory_risk(self.latest_stock, self.outlook, self.p)
 
+    @cached_property
+    def served_risk(self) -> DataFrame:
+        return stock_moves.served_risk(self.inventory_risk, self.stores)
+
     @cached_property
     def recommendations(self) -> DataFrame:
         pairs = risk.item_suppliers_from_orders(self.orders)

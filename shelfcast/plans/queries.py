@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import DEFAULT
 from shelfcast.operators import audit, evaluation, features as feat, forecast as fc, normalize as norm
 from shelfcast.operators import decisions as dec
-from shelfcast.operators import quality, reports, risk, warehouse as wh
+from shelfcast.operators import hindsight, quality, reports, risk, stock_moves, warehouse as wh
 from shelfcast.operators.features import FEATURE_STORE_COLUMNS
 from shelfcast.plans import jobs
 from shelfcast.plans.materialize import materialize, scratch_path
@@ -263,6 +263,23 @@ def dc_buffer_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.dc_buffer_stock(p.latest_stock, p.stores)
 
 
+def reorder_policy_simulation(spark: SparkSession, data_dir: str, cover_days: int = DEFAULT.reorder_lead_time_buffer_days,
+                              service_factor: float = 1.65) -> DataFrame:
+    """Demand met, orders and stock held had every series followed each of two reorder rules."""
+    return pipeline(spark, data_dir).reorder_simulation(cover_days, service_factor)
+
+
+def store_transfer_plan(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Units to move from stores with surplus to stores of the same distribution centre that run out soon."""
+    return stock_moves.transfer_plan(pipeline(spark, data_dir, as_of=as_of).served_risk)
+
+
+def expedite_orders(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Every open order with the days until its stores run out and whether it comes too late."""
+    p = pipeline(spark, data_dir, as_of=as_of)
+    return stock_moves.orders_to_expedite(p.po_current, p.served_risk, p.as_of)
+
+
 def latest_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline(spark, data_dir).latest_recommendation
 
@@ -278,6 +295,26 @@ def top_risk_suppliers(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "supplier_code", "risk_score")
 
 
+# ---------------------------------------------------------------- looking back
+
+def lost_sales_estimate(spark: SparkSession, data_dir: str, min_days: int = 7, min_units: float = 10.0) -> DataFrame:
+    """Stretches without sales of series that sold before, with the units and revenue lost."""
+    return pipeline(spark, data_dir).lost_sales(min_days, min_units)
+
+
+def disruption_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each disruption did to its supplier's orders, against the orders that none affected."""
+    p = pipeline(spark, data_dir)
+    any_day = F.lit(None).cast("date")
+    return hindsight.disruption_impact(wh.disruption_fact(p.disruptions, p.feed, any_day), p.po_current)
+
+
+def action_outcome_check(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """Every logged action judged by the shelves or deliveries of the ``days`` after it."""
+    p = pipeline(spark, data_dir)
+    return hindsight.action_outcomes(wh.action_fact(p.actions), p.stock, p.po_current, days)
+
+
 # ---------------------------------------------------------------- reports
 
 def forecast_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,6 +419,12 @@ def policy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.policy_metrics(pipeline(spark, data_dir).comparison)
 
 
+def disagreement_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenarios on which the rule and model policies differ, with both actions and reasons."""
+    return pipeline(spark, data_dir).comparison.filter(~F.col("agree")).select(
+        "item_id", "store_id", "supplier_code", "action_a", "reasoning_a", "action_b", "reasoning_b", "b_failed")
+
+
 def disagreement_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.disagreements(pipeline(spark, data_dir).comparison)
 

@@ -602,8 +602,84 @@ levels AS (SELECT risk_level, COUNT(*) AS series_count, COUNT(*) FILTER (WHERE r
 SELECT *, stockouts / series_count AS stockout_rate, stockouts / NULLIF(SUM(stockouts) OVER (), 0) AS stockout_share FROM levels"""
 
 
+SERVED_CTES = """
+dc AS (SELECT store_id, dc_code FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY store_id ORDER BY snapshot_date DESC, loaded_at DESC, dc_code) AS rn
+                                      FROM store_stock WHERE dc_code IS NOT NULL) WHERE rn = 1 AND store_id IN (SELECT store_id FROM sales_wide)),
+served AS (SELECT r.*, d.dc_code FROM inv_risk r JOIN dc d USING (store_id))
+"""
+SERVED = _with(SILVER_SALES_CTES, FEATURE_CTES, STOCK_CTES, SUPPLY_CTES, RISK_CTES, SERVED_CTES)
+
+STORE_TRANSFER_SQL = SERVED + """, b AS (SELECT *, ROUND(inventory_qty - forecast_30d - safety_stock, 9) AS balance FROM served),
+give AS (SELECT *, SUM(units) OVER (PARTITION BY dc_code, item_id ORDER BY units DESC, store_id ROWS UNBOUNDED PRECEDING) AS upto
+         FROM (SELECT dc_code, item_id, store_id, FLOOR(balance) AS units FROM b WHERE balance >= 1)),
+need AS (SELECT *, SUM(units) OVER (PARTITION BY dc_code, item_id ORDER BY days, store_id ROWS UNBOUNDED PRECEDING) AS upto
+         FROM (SELECT dc_code, item_id, store_id, CEIL(-balance) AS units, ROUND(projected_days_to_stockout, 9) AS days
+               FROM b WHERE balance < 0 AND risk_level IN ('CRITICAL', 'HIGH')))
+SELECT dc_code, item_id, g.store_id AS from_store_id, n.store_id AS to_store_id,
+  CAST(LEAST(g.upto, n.upto) - GREATEST(g.upto - g.units, n.upto - n.units) AS BIGINT) AS transfer_qty
+FROM give g JOIN need n USING (dc_code, item_id) WHERE LEAST(g.upto, n.upto) > GREATEST(g.upto - g.units, n.upto - n.units)"""
+
+EXPEDITE_ORDERS_SQL = SERVED + """, o AS (SELECT *, expected_delivery_date <= (SELECT as_of FROM as_of) AS is_overdue FROM po WHERE is_open),
+supplied AS (SELECT item_id, dc_code, SUM(inventory_qty) AS stock, SUM(forecast_daily_demand) AS demand FROM served GROUP BY item_id, dc_code),
+r AS (SELECT o.*, (SELECT COALESCE(SUM(e.ordered_qty), 0) FROM o e WHERE e.item_id = o.item_id AND e.dc_code = o.dc_code AND NOT e.is_overdue
+                   AND e.expected_delivery_date < o.expected_delivery_date) AS inbound_before FROM o),
+t AS (SELECT r.*, ROUND((s.stock + r.inbound_before) / NULLIF(s.demand, 0), 9) AS days_to_run_out,
+        CASE WHEN is_overdue THEN 7 ELSE expected_delivery_date - (SELECT as_of FROM as_of) END AS days_until_due
+      FROM r LEFT JOIN supplied s USING (item_id, dc_code))
+SELECT po_number, supplier_code, dc_code, item_id, expected_delivery_date, is_overdue, CAST(inbound_before AS BIGINT) AS inbound_before,
+  days_to_run_out, CAST(days_until_due AS INTEGER) AS days_until_due, COALESCE(days_to_run_out < days_until_due, FALSE) AS expedite FROM t"""
+
+LOST_SALES_SQL = _with(SILVER_SALES_CTES, FEATURE_CTES, "prices AS (" + PRICE_NORMALIZE_SQL + ")") + """,
+f AS (SELECT feat.*, wm_yr_wk, feat.sales_qty <= 0 AS empty, ROW_NUMBER() OVER w AS n, LAG(rolling_30d_avg) OVER w AS rate_before
+      FROM feat JOIN daily USING (item_id, store_id, date) WINDOW w AS (PARTITION BY item_id, store_id ORDER BY date)),
+g AS (SELECT *, n - ROW_NUMBER() OVER (PARTITION BY item_id, store_id ORDER BY date) AS stretch FROM f WHERE empty),
+s AS (SELECT item_id, store_id, MIN(date) AS start_date, MAX(date) AS end_date, CAST(COUNT(*) AS INTEGER) AS days, FIRST(rate_before ORDER BY date) AS daily_rate,
+        SUM(sell_price) AS price_sum
+      FROM g LEFT JOIN prices USING (item_id, store_id, wm_yr_wk) GROUP BY item_id, store_id, stretch)
+SELECT item_id, store_id, start_date, end_date, days, daily_rate, days * daily_rate AS lost_units, daily_rate * price_sum AS lost_revenue,
+  end_date = (SELECT as_of FROM as_of) AS is_open
+FROM s WHERE days >= 7 AND ROUND(days * daily_rate, 9) >= 10"""
+
+DISRUPTION_IMPACT_SQL = SUPPLY + """, fact AS (SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY disruption_id ORDER BY reported_at DESC, severity_score DESC, delay_days DESC, supplier_code) AS rn
+    FROM supplier_disruptions WHERE supplier_code IN (SELECT supplier_code FROM supplier_feed)) WHERE rn = 1),
+o AS (SELECT * FROM po WHERE po_status <> 'CANCELLED'),
+hit AS (SELECT f.disruption_id, o.* FROM fact f JOIN o ON o.supplier_code = f.supplier_code AND o.expected_delivery_date >= f.disruption_start_date
+          AND (f.disruption_end_date IS NULL OR o.order_date <= f.disruption_end_date)),
+a AS (SELECT disruption_id, COUNT(*) AS n, COUNT(DISTINCT item_id) AS items, SUM(ordered_qty) AS qty,
+        COUNT(*) FILTER (WHERE actual_delivery_date IS NULL) AS undelivered, AVG(delay_days) AS delay FROM hit GROUP BY disruption_id),
+u AS (SELECT supplier_code, AVG(delay_days) AS delay FROM o WHERE po_number NOT IN (SELECT po_number FROM hit) GROUP BY supplier_code)
+SELECT f.disruption_id, f.supplier_code, COALESCE(a.n, 0) AS affected_orders, COALESCE(a.items, 0) AS affected_items,
+  CAST(COALESCE(a.qty, 0) AS BIGINT) AS affected_qty, COALESCE(a.undelivered, 0) AS undelivered_orders, a.delay AS avg_delay_days,
+  u.delay AS usual_delay_days, a.delay - u.delay AS extra_delay_days
+FROM fact f LEFT JOIN a USING (disruption_id) LEFT JOIN u ON u.supplier_code = f.supplier_code"""
+
+ACTION_OUTCOME_SQL = SUPPLY + """, acts AS (SELECT *, CAST(recommendation_timestamp AS DATE) AS day, action_type = 'SUPPLIER_ALERT' AS alert FROM agent_actions),
+counts AS (SELECT *, TRY_CAST(regexp_extract(item_id, '(\\d{8})$', 1) AS BIGINT) AS item_no FROM (SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY item_id, store_id, snapshot_date ORDER BY loaded_at DESC, inventory_qty DESC) AS rn FROM store_stock) WHERE rn = 1),
+due AS (SELECT *, TRY_CAST(regexp_extract(item_id, '(\\d{8})$', 1) AS BIGINT) AS item_no,
+          TRY_CAST(regexp_extract(supplier_code, '(\\d{6})$', 1) AS BIGINT) AS supplier_no FROM po WHERE actual_delivery_date IS NOT NULL),
+seen AS (
+  SELECT a.action_id, c.inventory_qty <= 0 AS problem FROM acts a JOIN counts c ON NOT a.alert AND a.entity_type = 'inventory' AND c.item_no = a.entity_id
+    AND c.snapshot_date > a.day AND c.snapshot_date <= a.day + 14
+  UNION ALL SELECT a.action_id, d.delay_days > 0 FROM acts a JOIN due d ON a.alert AND a.entity_type = 'inventory' AND d.item_no = a.entity_id
+    AND d.expected_delivery_date > a.day AND d.expected_delivery_date <= a.day + 14
+  UNION ALL SELECT a.action_id, d.delay_days > 0 FROM acts a JOIN due d ON a.alert AND a.entity_type = 'supplier' AND d.supplier_no = a.entity_id
+    AND d.expected_delivery_date > a.day AND d.expected_delivery_date <= a.day + 14),
+n AS (SELECT action_id, COUNT(*) AS observed, COUNT(*) FILTER (WHERE problem) AS problems FROM seen GROUP BY action_id)
+SELECT a.action_id, a.action_type, CASE WHEN UPPER(a.action_status) = 'APPROVED' THEN 'ACCEPTED' ELSE UPPER(a.action_status) END AS action_status,
+  COALESCE(n.observed, 0) AS observed, COALESCE(n.problems, 0) AS problems,
+  CASE WHEN a.alert THEN n.problems / n.observed ELSE 1 - n.problems / n.observed END AS evaluation_score
+FROM acts a LEFT JOIN n USING (action_id)"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "master_features": MASTER_FEATURES_SQL,
+    "store_transfer_plan": STORE_TRANSFER_SQL,
+    "expedite_orders": EXPEDITE_ORDERS_SQL,
+    "lost_sales_estimate": LOST_SALES_SQL,
+    "disruption_impact": DISRUPTION_IMPACT_SQL,
+    "action_outcome_check": ACTION_OUTCOME_SQL,
     "price_elasticity": PRICE_ELASTICITY_SQL,
     "forecast_backtest": FORECAST_BACKTEST_SQL,
     "stockout_warning_backtest": STOCKOUT_WARNING_SQL,
