@@ -20,7 +20,6 @@ from shelfcast.llm.repeated_windows import Windows, covered, repeated_spans, row
 from shelfcast.llm.text_arrays import slices, text_buffer
 
 WIDTH = 400
-GRAM = 16
 _FIRST = 4
 _PLACE = 21  # bits of a text position: shorter texts sort as one packed number for each suffix
 
@@ -148,7 +147,8 @@ def drop_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", width: int =
     made = ("n_bytes", "n_removed", "n_spans", "kept")
     rows = docs.select(F.struct(*(c for c in docs.columns if c not in ("text", *made))).alias("rest"), "text",
                        row_key(id_column, "text").alias("owner"))
-    marks = repeated_spans(rows.select("owner", "text"), Windows("byte", width, GRAM), indexed_strings)
+    gram = max(width // 4, 1)  # shorter minimisers repeat by chance and bring more text to be sorted
+    marks = repeated_spans(rows.select("owner", "text"), Windows("byte", width, gram), indexed_strings)
     joined = rows.join(marks, "owner", "left").select("rest", "text", "marks")
     schema = joined.select("rest").schema
     for name in made[:3]:

@@ -76,9 +76,10 @@ def test_a_passage_in_countless_documents_goes(spark):
 def test_repeated_bytes_match_brute_force(docs, empty):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     counts = Counter(tuple(w[i : i + 400]) for _, w in rows for i in range(len(w) - 399))
-    expected = Counter((d, len(w), sum(g), bytes(x for x, y in zip(w, g) if not y)) for d, w in rows for g in [covered(w, 400, counts)])
-    found = drop_repeated_bytes(docs).select("doc_id", "n_bytes", "n_removed", "kept").collect()
-    assert Counter((r[0], r[1], r[2], bytes(r[3])) for r in found) == expected
+    expected = Counter((d, len(w), sum(g), sum(x and not y for x, y in zip(g, [False, *g])), bytes(x for x, y in zip(w, g) if not y))
+                       for d, w in rows for g in [covered(w, 400, counts)])
+    found = drop_repeated_bytes(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
+    assert Counter((*r[:4], bytes(r[4])) for r in found) == expected
     assert drop_repeated_bytes(empty).count() == 0
 
 
