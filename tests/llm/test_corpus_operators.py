@@ -7,9 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import keep_known_languages, keep_one_of_each_group
 from shelfcast.llm.bpe_lexicon import decode_ids, encode_texts
 from shelfcast.llm.byte_window_dedup import drop_repeated_bytes, matching_statistics
 from shelfcast.llm.huffman_tokens import code_lengths, read_token_files, write_token_files
@@ -17,6 +18,7 @@ from shelfcast.llm.language_id import learn_languages, predict_language
 from shelfcast.llm.piece_encoding import read_tokenizer
 from shelfcast.llm.sequence_packing import pack_documents
 from shelfcast.llm.shingle_join import similar_documents
+from shelfcast.llm.stages import maybe_listed
 from shelfcast.llm.stages import stage_path
 from shelfcast.llm.vector_links import link_vectors
 from shelfcast.llm.warc import read_warc, write_pages
@@ -224,3 +226,19 @@ def test_rare_languages_are_learnt(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         languages, _ = learn_languages(spark.createDataFrame(rows, "text string, lang string"), f.read(), 20)
     assert languages == ["de", "en"]
+
+
+def test_only_rows_that_may_be_listed_are_shuffled(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("id"))
+    listed = spark.createDataFrame([(None,), (7,), (19_999,)], "id long")
+    marked = maybe_listed(rows, listed, "id")
+    maybe = {r.id for r in marked.where("maybe").collect()}
+    assert {None, 7, 19_999} <= maybe and len(maybe) < 20
+    assert marked.count() == 20_000 and maybe_listed(rows, listed.limit(0), "id").where("maybe").count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, "null id"), (1, text), (1, text), (2, text + " end"), (3, "alone here"), (4, None), (4, None), (5, "one id"), (5, "two texts")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[4], rows[5], rows[7], rows[8]], key=str)
