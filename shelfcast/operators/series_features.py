@@ -1,0 +1,123 @@
+"""Demand features of whole series at once, from rows that hold all days of a series.
+
+The daily rows are the largest table by far.  Here they are neither shuffled nor sorted:
+a task reads its packed series, computes every day of some of them together, and only then
+writes one row per day.  Values equal those of ``features`` on the unpivoted rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+SLICE = 64  # series computed together
+TYPES = dict.fromkeys(("sales_qty", "previous_day_sales_qty", "target", "lag_7", "lag_14", "lag_30", "lag_90", "min_7d", "max_7d", "min_30d", "max_30d"), "int")
+
+Feature = tuple[np.ndarray, np.ndarray | None]  # values by series and day, and where they are known (None: everywhere)
+
+
+def quantities(rows: pa.ListArray, positions: np.ndarray) -> np.ndarray:
+    """Units by series and day; the wide rows of a series are added up and NULL reads as 0."""
+    wide = rows.flatten()
+    units = wide.flatten().fill_null(0).to_numpy().astype(np.int64).reshape(len(wide), -1)[:, positions]
+    first = np.cumsum(np.r_[0, rows.value_lengths().to_numpy()])[:-1]
+    return units if len(wide) == len(rows) else np.add.reduceat(units, first, axis=0)
+
+
+def _back(values: np.ndarray, days: int) -> np.ndarray:
+    """Every series' value of so many days earlier, 0 before its first day."""
+    return np.pad(values, ((0, 0), (days, 0)))[:, : values.shape[1]]
+
+
+def _deviation(n: np.ndarray, total: np.ndarray, squares: np.ndarray) -> Feature:
+    spread = (n * squares - total * total).astype(float) / np.maximum(n * (n - 1), 1)
+    return np.sqrt(np.maximum(spread, 0.0)), np.broadcast_to(n > 1, total.shape)
+
+
+def demand(units: np.ndarray) -> dict[str, Callable[[], Feature]]:
+    """Velocity, 7 and 30-day and expanding statistics and the next day's units."""
+    n = np.arange(1, units.shape[1] + 1)
+    later = np.broadcast_to(n > 1, units.shape)
+    total, squares = np.cumsum(units, axis=1), np.cumsum(units * units, axis=1)
+    found = {"sales_qty": lambda: (units, None), "previous_day_sales_qty": lambda: (_back(units, 1), later),
+             "sales_velocity": lambda: ((units - _back(units, 1)).astype(float), later),
+             "target": lambda: (np.roll(units, -1, axis=1), np.broadcast_to(n < len(n), units.shape)),
+             "expanding_avg": lambda: (total / n, None), "expanding_stddev": lambda: _deviation(n, total, squares)}
+    for days in (7, 30):
+        m = np.minimum(n, days)
+        trailing = lambda values, days=days: values - _back(values, days)
+        found |= {f"rolling_{days}d_sales": lambda f=trailing: (f(total).astype(float), None),
+                  f"rolling_{days}d_avg": lambda f=trailing, m=m: (f(total) / m, None),
+                  f"rolling_{days}d_stddev": lambda f=trailing, m=m: _deviation(m, f(total), f(squares))}
+
+    def variation() -> Feature:
+        mean, (deviation, known) = total / n, _deviation(n, total, squares)
+        return deviation / np.where(mean != 0, mean, 1.0), known & (mean != 0)
+
+    return found | {"expanding_cv": variation}
+
+
+def _extreme(units: np.ndarray, days: int, pick: np.ufunc, none: int) -> np.ndarray:
+    """Rolling minimum or maximum; each step doubles the days covered."""
+    out, covered = units, 1
+    while covered < days:
+        step = min(covered, days - covered)
+        out = pick(out, np.pad(out, ((0, 0), (step, 0)), constant_values=none)[:, : out.shape[1]])
+        covered += step
+    return out
+
+
+def lag_trend(units: np.ndarray) -> dict[str, Callable[[], Feature]]:
+    """Lags, rolling minimum and maximum, 30-day least-squares slope and 7-day momentum."""
+    n = np.arange(1, units.shape[1] + 1)
+    from_day = lambda day: np.broadcast_to(n >= day, units.shape)
+    found = {f"lag_{k}": lambda k=k: (_back(units, k), from_day(k + 1)) for k in (7, 14, 30, 90)}
+    for days in (7, 30):
+        found[f"min_{days}d"] = lambda days=days: (_extreme(units, days, np.minimum, 2**62), None)
+        found[f"max_{days}d"] = lambda days=days: (_extreme(units, days, np.maximum, -(2**62)), None)
+    total = np.cumsum(units, axis=1)
+
+    def trend() -> Feature:
+        m, timed = np.minimum(n, 30), np.cumsum(units * n, axis=1)
+        t = (m * (2 * n - m + 1)) / 2.0
+        tt = (n * (n + 1) * (2 * n + 1) - (n - m) * (n - m + 1) * (2 * (n - m) + 1)) / 6.0
+        slope = (m * (timed - _back(timed, 30)).astype(float) - t * (total - _back(total, 30))) / np.where(m > 1, m * tt - t * t, 1.0)
+        return slope, from_day(2)
+
+    def momentum() -> Feature:
+        week = total - _back(total, 7)
+        return (week - _back(week, 7)) / 7.0, from_day(14)
+
+    return found | {"trend_30d": trend, "momentum_7d": momentum}
+
+
+def per_day(series: DataFrame, days: Sequence[tuple[date, int]], features: Callable[[np.ndarray], dict[str, Callable[[], Feature]]],
+            columns: Sequence[str]) -> DataFrame:
+    """One row per series and day with ``columns`` of ``features``.
+
+    ``series`` has one row per series with its wide ``rows``; its other columns are repeated
+    on every day.  ``days`` are the dates in order, each with its position in a wide row.
+    """
+    same = [f for f in series.schema if f.name != "rows"]
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in same), "date date", *(f"{c} {TYPES.get(c, 'double')}" for c in columns)])
+    dates, positions = pa.array([d for d, _ in days], pa.date32()), np.array([p for _, p in days], int)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows if days else 0, SLICE):
+                batch = whole.slice(start, SLICE)
+                found = features(quantities(batch["rows"], positions))
+                owner = pa.array(np.repeat(np.arange(batch.num_rows), len(days)))
+                out = {f.name: batch[f.name].take(owner) for f in same}
+                out["date"] = dates.take(pa.array(np.tile(np.arange(len(days)), batch.num_rows)))
+                for c in columns:
+                    values, known = found[c]()
+                    kind = np.int32 if TYPES.get(c) else np.float64
+                    out[c] = pa.array(values.astype(kind, copy=False).ravel(), mask=None if known is None else ~known.ravel())
+                yield pa.RecordBatch.from_pydict(out)
+
+    return series.mapInArrow(run, schema)

@@ -1,0 +1,48 @@
+"""Features computed from whole series equal those of the windows over daily rows."""
+
+import random
+from datetime import date, timedelta
+
+import pytest
+
+from shelfcast.operators import features as feat
+from shelfcast.operators import normalize as norm
+from shelfcast.operators.series_features import demand, lag_trend, per_day
+
+DAYS = [f"d_{i}" for i in range(1, 101) if i != 40]
+
+
+@pytest.fixture(scope="module")
+def sales(spark):
+    """Made-up wide sales with missing days, a repeated row, two rows of one series, and a day column without a date."""
+    pick = random.Random(3)
+    units = lambda: [pick.choice([None, 0, 0, 1, 3, 250]) for _ in DAYS]
+    rows = [(f"{item}_{store}", item, "dept", "cat", store, "CA", *units()) for item in ("a", "b") for store in ("s1", "s2")]
+    rows += [rows[0], ("other", *rows[1][1:6], *units()), ("none", "c", "dept", "cat", "s1", "CA", *[0] * len(DAYS))]
+    wide = spark.createDataFrame(rows, "id string, item_id string, dept_id string, cat_id string, store_id string, state_id string, " + ", ".join(f"{d} int" for d in DAYS))
+    calendar = spark.createDataFrame([(f"d_{i}", date(2024, 1, 1) + timedelta(i), 100 + i // 7, i % 7) for i in range(1, 110) if i != 70],
+                                     "d string, date date, wm_yr_wk int, wday int")
+    return wide, calendar
+
+
+@pytest.mark.parametrize("kind", ["demand", "lag_trend"])
+def test_whole_series_equal_daily_windows(sales, kind):
+    wide, calendar = sales
+    daily = norm.long_sales(wide, calendar, DAYS, 2)
+    if kind == "demand":
+        compute, columns = demand, list(dict.fromkeys([*feat.FEATURE_STORE_COLUMNS[3:], *feat.TRAINING_FEATURES, "target"]))
+        wanted = feat.daily_features(daily)
+    else:
+        compute, columns, wanted = lag_trend, feat.LAG_TREND_COLUMNS, feat.lag_trend_features(daily)
+    found = per_day(norm.series_rows(wide, DAYS), norm.day_positions(calendar, DAYS), compute, columns)
+    wanted = wanted.select("item_id", "store_id", "date", *columns)
+    assert found.dtypes == wanted.dtypes
+    order = ("item_id", "store_id", "date")
+    assert found.orderBy(*order).collect() == wanted.orderBy(*order).collect() and found.count() == 5 * 98
+
+
+def test_series_plans_neither_shuffle_nor_sort_daily_rows(sales):
+    wide, calendar = sales
+    found = per_day(norm.series_rows(wide, DAYS), norm.day_positions(calendar, DAYS), demand, ["target"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "MapInArrow" in plan.split("Exchange")[0]
