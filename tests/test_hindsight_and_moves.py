@@ -64,3 +64,10 @@ def test_plans_and_looks_back_are_written(spark, odd_dir, tmp_path):
     totals = spark.read.parquet(f"{tmp_path}/reorder_policy_totals").collect()
     assert {r.policy for r in totals} == {"FIXED_COVER", "SAFETY_STOCK"} and all(0 <= r.demand_met <= 1 for r in totals)
     assert spark.read.parquet(f"{tmp_path}/recommendation_accuracy").count() == stages.actions.count()
+
+
+def test_lost_sales_never_broadcast_the_prices(spark, small_dir):
+    """The price files are small on disk, but one row a series and week fills the driver's memory."""
+    plan = queries.lost_sales_estimate(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [" in line and "wm_yr_wk" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
