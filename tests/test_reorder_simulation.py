@@ -75,3 +75,10 @@ def test_simulation_covers_the_demand_of_the_daily_sales(spark, small_dir):
     assert len(rows) and not rows.duplicated(["item_id", "store_id", "policy"]).any()
     for r in rows.itertuples():
         assert r.demand_units == later[r.item_id, r.store_id] and 0 <= r.lost_units <= r.demand_units
+
+
+def test_series_are_never_broadcast(spark):
+    """One array column holds all days of a series, far more than a planner expects of it."""
+    lead_times = spark.createDataFrame([("I0", 3)], "item_id string, lead_time_days int")
+    plan = reorder_simulation(series_of(spark, {"next": [5] * 31}), lead_times)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastExchange" not in plan
