@@ -22,7 +22,7 @@ from shelfcast.llm.stages import maybe_listed
 from shelfcast.llm.stages import stage_path
 from shelfcast.llm.vector_links import link_vectors
 from shelfcast.llm.warc import read_warc, write_pages
-from shelfcast.llm.weighted_fingerprints import fingerprint_documents
+from shelfcast.llm.weighted_fingerprints import fingerprint_documents, xxhash64
 from shelfcast.llm.word_window_dedup import drop_repeated_words
 
 SCHEMA = "doc_id long, text string, n_words long, owner string"
@@ -242,3 +242,15 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(None, "null id"), (1, text), (1, text), (2, text + " end"), (3, "alone here"), (4, None), (4, None), (5, "one id"), (5, "two texts")]
     kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[4], rows[5], rows[7], rows[8]], key=str)
+
+
+def test_words_are_hashed_as_spark_hashes_them(spark):
+    texts = ["a", "word", "seven77", "exactly8", "thirteenchars", "häuser", "x" * 31, "y" * 32, "z" * 77]
+    found = [xxhash64(np.frombuffer(t.encode(), np.uint8)[None], np.array([42], np.uint64)).view(np.int64)[0] for t in texts]
+    assert found == [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("xxhash64(text)").collect()]
+
+
+def test_fingerprints_shuffle_each_text_once(docs):
+    """Signatures are drawn and compared where the texts lie; nothing is dealt out after them."""
+    plan = fingerprint_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "Exchange" not in plan[:plan.index("MapInArrow")]
