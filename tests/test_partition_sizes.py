@@ -19,3 +19,11 @@ def test_maps_of_a_series_are_never_broadcast(spark, small_dir):
     for query in (queries.master_features, queries.star_schema_build, queries.price_elasticity):
         maps = [line for line in _joins(query(spark, small_dir)) if "LeftSemi" not in line]
         assert maps and all("ShuffledHashJoin" in line for line in maps), query.__name__
+
+
+def test_more_tasks_for_daily_rows_keep_them_in_place(spark, small_dir, monkeypatch):
+    """The prices move to the partitions of the daily rows, not the other way round."""
+    monkeypatch.setattr(norm, "DAYS_PER_TASK", 5_000)
+    plan = queries.star_schema_build(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    daily = plan[plan.index("ShuffledHashJoin"):plan.index("Union")]
+    assert "Exchange" not in daily
