@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT, Params
@@ -107,16 +107,20 @@ def decision_impact(decided: DataFrame, p: Params = DEFAULT, keys: tuple[str, ..
     after = F.when(act == "REORDER", stock + 2 * f7).when(act == "EXPEDITE_PO", stock + f7).otherwise(stock)
     urgent = F.coalesce(F.col("_days") < 14, F.lit(False))
     uv, cr = float(p.unit_value), float(p.carrying_rate)
+
+    def total(value: Column) -> Column:  # in decimals, so that the order of the rows does not change the last digits
+        return F.sum(value.cast("decimal(28,9)")).cast("double")
+
     agg = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("scenarios"), F.count("action").alias("decisions"),
         F.count_if(prevented).alias("stockouts_prevented"),
-        F.coalesce(F.sum(F.when(prevented, f7 * uv)), F.lit(0.0)).alias("revenue_protected"),
-        F.coalesce(F.sum(F.when((act == "NO_ACTION") & (F.col("_risk") == "LOW"),
+        F.coalesce(total(F.when(prevented, f7 * uv)), F.lit(0.0)).alias("revenue_protected"),
+        F.coalesce(total(F.when((act == "NO_ACTION") & (F.col("_risk") == "LOW"),
                                 F.greatest(F.lit(0.0), 2 * f7 - stock))), F.lit(0.0)).alias("excess_units_avoided"),
-        F.coalesce(F.sum(stock), F.lit(0.0)).alias("_stock_before"),
-        F.coalesce(F.sum(after), F.lit(0.0)).alias("_stock_after"),
+        F.coalesce(total(stock), F.lit(0.0)).alias("_stock_before"),
+        F.coalesce(total(after), F.lit(0.0)).alias("_stock_after"),
         F.count_if(urgent).alias("_urgent"), F.count_if(urgent & ordering).alias("_urgent_served"),
-        F.sum(F.when(f7 > 0, F.least(after, f7))).alias("_filled"), F.sum(F.when(f7 > 0, f7)).alias("_demand"))
+        total(F.when(f7 > 0, F.least(after, f7))).alias("_filled"), total(F.when(f7 > 0, f7)).alias("_demand"))
     before = F.col("_stock_before") * uv * cr / 52.0
     after_cost = F.col("_stock_after") * uv * cr / 52.0
     annual = 52.0 * (after_cost - before)
