@@ -115,3 +115,22 @@ def test_a_refresh_goes_on_after_a_stop(spark, odd_dir, monkeypatch):
     assert first == again and first[("silver", "price_normalize", str(queries.price_normalize(spark, odd_dir).count()))] == 1 and len(first) == 7
     log = spark.read.parquet(f"{root}/stage_runs")
     assert Counter((r.stage, r.status) for r in log.collect()) == {("bronze", "SUCCESS"): 1, ("silver", "SUCCESS"): 1, ("gold", "FAILED"): 1, ("gold", "SUCCESS"): 1}
+
+
+def test_a_refresh_reads_the_wide_sales_once_and_forecasts_from_the_written_training_set(spark, odd_dir, monkeypatch):
+    read = {}
+
+    def watched(build):
+        def run(spark, stages):
+            table = build(spark, stages)
+            read[build.__name__] = " ".join(table.inputFiles())
+            return table
+        run.__name__ = build.__name__
+        return run
+
+    built = (queries.silver_sales_normalize, queries.store_dimension, queries.training_set_build, queries.forecast_run)
+    monkeypatch.setattr(refresh, "LAYERS", {"all": tuple(watched(b) for b in built)})
+    counts = {r.table_name: r.row_count for r in refresh.layered_refresh(spark, odd_dir, "b1", tempfile.mkdtemp(prefix="layers-")).collect()}
+    assert all(counts[b.__name__] == b(spark, odd_dir).count() for b in built)
+    assert not any("sales_wide" in files for files in read.values())
+    assert "training_set_build" in read["forecast_run"] and "packed_sales" not in read["forecast_run"]
